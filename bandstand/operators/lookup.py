@@ -93,8 +93,9 @@ def decode_codes(
         ).otherwise(F.col("_label"))
         return j.withColumn(label_name, out.cast("string")).drop("_code", "_label")
     if unknown == "fallback":
-        fb = labels.where(F.col("code") == F.lit(fallback_code)).select(F.max("label").alias("_fb"))
-        # a one-row aggregate: the join key is constant, so it is a broadcast of one row
-        j = j.withColumn("_one", F.lit(1)).join(F.broadcast(fb.withColumn("_one", F.lit(1))), "_one", "left")
-        return j.withColumn(label_name, F.coalesce(F.col("_label"), F.col("_fb"))).drop("_code", "_label", "_fb", "_one")
+        # Unmatched rows look up the fallback code in the same small, broadcast label table.
+        fb = lab.select(F.col("_code").alias("_fb_code"), F.col("_label").alias("_fb_label"))
+        j = j.join(fb, F.when(F.col("_code").isNull(), F.lit(fallback_code)) == fb["_fb_code"], "left")
+        out = F.coalesce(F.col("_label"), F.col("_fb_label"))
+        return j.withColumn(label_name, out).drop("_code", "_label", "_fb_code", "_fb_label")
     raise ValueError("unknown must be 'raise' or 'fallback'")
