@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_millis(ms: Column) -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz`` that keeps the milliseconds."""
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH)
+    return F.timestamp_add("MILLISECOND", ms, _epoch())
 
 
 def epoch_seconds(ms: Column) -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz`` truncated to whole seconds (``ms div 1000``)."""
-    return F.timestamp_add("SECOND", F.floor(ms / F.lit(1000)), _EPOCH)
+    return F.timestamp_add("SECOND", F.floor(ms / F.lit(1000)), _epoch())
 
 
 # How the four star loads number weekdays.
