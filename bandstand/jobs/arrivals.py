@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.operators import quality
+from bandstand.pipelines.mart import build_mart, mart_checks
 from bandstand.plans import arrivals as A
 from bandstand.plans import codes as C
 from bandstand.sources.tables import read_table
@@ -92,24 +93,11 @@ def decode_address_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four mart tables built from the raw tables."""
-    monthly = arrivals_monthly_dim(spark, tables_dir)
-    cities = city_population_dim(spark, tables_dir)
-    airports = A.airport_city_dim(clean_airports(spark, tables_dir), cities)
-    fact = A.airport_visits_fact(monthly, airports)
-    return {
-        "airport_visits_fact": fact,
-        "airport_city_dim": airports,
-        "city_population_dim": cities,
-        "arrivals_monthly_dim": monthly,
-    }
-
-
-def mart_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every mart table has a state in each row; the fact has no missing value."""
-    checks = [quality.null_count(tables[n], "us_state", n, "us_state_not_null") for n in
-              ("airport_visits_fact", "airport_city_dim", "city_population_dim", "arrivals_monthly_dim")]
-    checks.append(quality.incomplete_rows(tables["airport_visits_fact"], "airport_visits_fact"))
-    return quality.combine(checks)
+    return build_mart(
+        read_table(spark, tables_dir, "arrivals"),
+        read_table(spark, tables_dir, "city_demographics"),
+        read_table(spark, tables_dir, "airport_codes"),
+    )
 
 
 def arrivals_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,33 @@ def song_listeners(spark: SparkSession, tables_dir: str, title: str | None = Non
 def event_row_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of delimited event records that fail typing, with file and line."""
     return keyed.event_row_rejects(_rows(spark, tables_dir))
+
+
+def session_items_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert each day's extract into the (session_id, item_in_session) table, in date order,
+    later rows replacing earlier ones; returns the final table."""
+    from bandstand.operators.merges import last_per_key, upsert_last_wins
+    from bandstand.pipelines.batches import apply_batches, date_in_name
+
+    typed = keyed.typed_extract(keyed.event_extract(_rows(spark, tables_dir), keep_order=True))
+    spec = keyed.KEYED_TABLES["plays_by_session"]
+    key = spec["partition"] + spec["clustering"]
+    typed = typed.withColumn("_batch", date_in_name())
+    reduced = last_per_key(typed, ["_batch", *key], keyed.WRITE_ORDER, [*spec["values"], *keyed.WRITE_ORDER])
+    reduced = reduced.checkpoint(eager=True)
+    empty = spark.createDataFrame(
+        [], "session_id bigint, item_in_session int, artist_name string, song_title string, song_length float"
+    )
+
+    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
+        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER)
+
+    return apply_batches(empty, reduced, "_batch", merge)
+
+
+def extract_csv_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the event extract as fully quoted CSV with a header and read it back."""
+    from bandstand.pipelines.keyed_load import extract_round_trip
+    from bandstand.session import work_dir
+
+    return extract_round_trip(keyed.event_extract(_rows(spark, tables_dir)), output or work_dir(spark, "extract"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.plans import star
+from bandstand.schemas import TIME_COLUMNS
 from bandstand.sources.tables import read_table
 
 
@@ -95,3 +96,101 @@ def plays_by_weekday(spark: SparkSession, tables_dir: str, below_user: int = 20)
 def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays that found both a song and an artist."""
     return star.matched_plays(songplays_first_match(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- batch merges and keys
+
+def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each day's plays into the user table in date order: new users inserted from their
+    first play of the day, existing users take only the level of their last play."""
+    from pyspark.sql import functions as F
+
+    from bandstand.operators.merges import upsert_columns
+    from bandstand.pipelines.batches import apply_batches, date_in_name
+
+    p = star.plays(_events(spark, tables_dir)).withColumn("user_id", star.user_id()).where(F.col("user_id").isNotNull())
+    order = F.struct(*[F.col(c) for c in star.ARRIVAL_ORDER])
+    # One row per (day, user): the first play's names and the last play's level, with the
+    # order values the merge needs to pick them again.
+    reduced = (
+        p.withColumn("_batch", date_in_name())
+        .groupBy("_batch", "user_id")
+        .agg(
+            F.min_by(F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender"), order).alias("_f"),
+            F.max_by(F.col("level"), order).alias("level"),
+        )
+        .select("_batch", "user_id", "_f.first_name", "_f.last_name", "_f.gender", "level", F.lit(0).alias("_o"))
+        .checkpoint(eager=True)
+    )
+    empty = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")
+
+    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
+        return upsert_columns(table, batch, ["user_id"], ["level"], ["_o"])
+
+    return apply_batches(empty, reduced, "_batch", merge)
+
+
+SONG_BATCHES = list("0123456789ABCDEF")
+
+
+def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge sixteen batches of song files (by the character after 'song_data/', 0-9 then A-F)
+    into the song table, inserting only song ids not already present."""
+    from pyspark.sql import functions as F
+
+    from bandstand.operators.merges import first_per_key, insert_if_absent
+    from bandstand.pipelines.batches import apply_batches
+
+    recs = star.first_song_records(_songs(spark, tables_dir)).select(*star.SONG_COLUMNS, *star.CATALOG_ORDER)
+    recs = recs.withColumn("year", F.col("year").cast("int")).withColumn(
+        "_batch", F.substring(F.substring_index(F.col("file_name"), "song_data/", -1), 1, 1)
+    )
+    reduced = first_per_key(recs, ["_batch", "song_id"], star.CATALOG_ORDER, [*star.SONG_COLUMNS[1:], *star.CATALOG_ORDER])
+    reduced = reduced.checkpoint(eager=True)
+    empty = spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double")
+
+    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
+        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER)
+
+    labels = SONG_BATCHES + sorted(
+        r[0] for r in reduced.select("_batch").distinct().collect() if r[0] not in SONG_BATCHES
+    )
+    return apply_batches(empty, reduced, "_batch", merge, labels)
+
+
+def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense play numbers over (load date, arrival order), continuing across daily loads,
+    computed with range partitions and per-partition offsets rather than one ordered task."""
+    from bandstand.operators.keys import serial_key
+    from bandstand.pipelines.batches import date_in_name
+
+    p = star.plays(_events(spark, tables_dir)).select(*star.ARRIVAL_ORDER).withColumn("_load", date_in_name())
+    keyed = serial_key(p, ["_load", *star.ARRIVAL_ORDER], "songplay_id")
+    return keyed.select("file_name", "line_no", "songplay_id")
+
+
+def time_lake(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Calendar of distinct whole-second play instants (Sunday = 1), overwritten as a Parquet
+    dataset split by year and month; returns the rows written."""
+    from bandstand.operators.sinks import write_parquet
+    from bandstand.session import work_dir
+
+    out = output or work_dir(spark, "time")
+    write_parquet(star.time_lake(_events(spark, tables_dir)), out, partition_by=["year", "month"])
+    return spark.read.parquet(out).select(*TIME_COLUMNS)
+
+
+def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Insert the refresh song rows into a typed table that refuses NULL ids and text over 256
+    characters; refused rows are written aside with the rule they break. Returns accepted rows."""
+    from bandstand.operators.sinks import conform_to_table
+    from bandstand.session import work_dir
+
+    out = (output or work_dir(spark, "songs")).rstrip("/")
+    rows = star.songs_whole_seconds(_songs(spark, tables_dir)).checkpoint(eager=True)
+    accepted, refused = conform_to_table(
+        rows, not_null=["song_id"], max_chars={"song_id": 256, "title": 256, "artist_id": 256}
+    )
+    refused.write.mode("overwrite").parquet(f"{out}/songs_refused")
+    accepted.write.mode("overwrite").parquet(f"{out}/songs")
+    return spark.read.parquet(f"{out}/songs")

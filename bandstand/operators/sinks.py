@@ -100,3 +100,25 @@ def conform_to_table(
     accepted = tagged.where(F.col("violated").isNull()).drop("violated")
     refused = tagged.where(F.col("violated").isNotNull())
     return accepted, refused
+
+
+def namespace_reset(spark, database: str, location: str, drop: bool = False) -> None:
+    """Create (optionally after dropping) a catalog database stored at ``location``."""
+    if drop:
+        spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
+def tables_reset(spark, database: str, location: str, ddl: Mapping[str, str], drop: bool = False) -> None:
+    """Create each typed Parquet table of ``ddl`` (name -> column list) if it is absent.
+
+    Tables are external, at ``location/<name>``, so a later session re-registers the same data.
+    """
+    namespace_reset(spark, database, location)
+    for name, cols in ddl.items():
+        if drop:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )

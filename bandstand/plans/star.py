@@ -71,8 +71,9 @@ def first_song_records(song_files: DataFrame) -> DataFrame:
 
 def _song_cols(song_files: DataFrame, whole_seconds: bool = False) -> DataFrame:
     dur = whole_decimal(F.col("duration")) if whole_seconds else F.col("duration")
+    order = [c for c in CATALOG_ORDER if c in song_files.columns]
     return song_files.select(
-        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), dur.alias("duration"), *CATALOG_ORDER
+        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), dur.alias("duration"), *order
     )
 
 
@@ -86,7 +87,7 @@ def _artist_cols(song_files: DataFrame, whole_degrees: bool = False) -> DataFram
         F.col("artist_location").alias("location"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        *CATALOG_ORDER,
+        *[c for c in CATALOG_ORDER if c in song_files.columns],
     )
 
 
