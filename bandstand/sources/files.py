@@ -36,10 +36,11 @@ def relative_name(file_path: Column, root: str) -> Column:
 
 
 def _numbered_lines(spark: SparkSession, root: str, glob: str, base: str | None = None) -> DataFrame:
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if glob:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    raw = reader.text(root).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
+    # text() sets wholetext itself, so it must be passed here rather than as an option.
+    raw = reader.text(root, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
     lines = raw.select(
         relative_name(F.col("_path"), base or root).alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
