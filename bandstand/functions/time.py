@@ -20,7 +20,8 @@ def epoch_millis(ms: Column) -> Column:
 
 def epoch_seconds(ms: Column) -> Column:
     """Epoch milliseconds to a UTC ``timestamp_ntz`` truncated to whole seconds (``ms div 1000``)."""
-    return F.timestamp_add("SECOND", F.floor(ms / F.lit(1000)), _epoch())
+    whole = ms - F.pmod(ms, F.lit(1000))  # integer arithmetic, floor toward earlier seconds
+    return F.timestamp_add("MILLISECOND", whole, _epoch())
 
 
 # How the four star loads number weekdays.
@@ -68,4 +69,11 @@ def play_hash_key(session_id: Column, start_time: Column) -> Column:
 
     It repeats for plays of one session in one second; NULL if either input is NULL.
     """
-    return F.md5(F.concat(session_id.cast("string"), F.date_format(start_time, "yyyy-MM-dd HH:mm:ss")))
+    # The text is assembled from calendar fields of the wall-clock time, so no session time
+    # zone is involved (a DST gap of the session zone cannot shift it).
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(start_time), F.month(start_time), F.dayofmonth(start_time),
+        F.hour(start_time), F.minute(start_time), F.second(start_time),
+    )
+    return F.md5(F.concat(session_id.cast("string"), text))

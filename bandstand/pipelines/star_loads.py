@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from bandstand.pipelines.storage import append_table, read_or_empty, replace_tab
 from bandstand.operators.sinks import tables_reset, write_parquet
 from bandstand.plans import star
 from bandstand.schemas import STAGED_EVENT_COLUMNS
-from bandstand.sources.files import list_files, read_json_lines, read_json_tree
+from bandstand.sources.files import read_json_lines, read_json_tree
 
 log = logging.getLogger("bandstand")
 
@@ -54,12 +55,16 @@ def star_upsert_load(
     Returns the songplays table after the load and a report of the files read.
     """
     w = warehouse.rstrip("/")
-    n_song_files = list_files(spark, song_root, "*.json").count()
-    n_log_files = list_files(spark, log_root, "*.json").count()
+    # Each input is parsed once: the records feed several tables, so they are persisted for
+    # the load (memory first, spilling to disk) and released at the end.
+    records = song_records(spark, song_root).persist(StorageLevel.MEMORY_AND_DISK)
+    events = read_json_lines(spark, log_root, LOG_RECORD).drop("_line").persist(StorageLevel.MEMORY_AND_DISK)
+    n_song_files = records.select("file_name").distinct().count()
+    n_log_files = events.select("file_name").distinct().count()
     log.info("merging load: %d song files, %d log files", n_song_files, n_log_files)
 
     # Songs and artists first: line 1 of each file, first by (file_name, line_no).
-    first = star.first_song_records(song_records(spark, song_root))
+    first = star.first_song_records(records)
     song_rows = first.select(*star.SONG_COLUMNS, *star.CATALOG_ORDER).withColumn("year", F.col("year").cast("int"))
     artist_rows = first.select(
         "artist_id",
@@ -75,7 +80,6 @@ def star_upsert_load(
     artists = replace_table(insert_if_absent(artists0, artist_rows, ["artist_id"], star.CATALOG_ORDER), f"{w}/artists")
 
     # Then the log.
-    events = read_json_lines(spark, log_root, LOG_RECORD).drop("_line")
     plays = star.plays(events)
     user_rows = (
         plays.withColumn("user_id", star.user_id())
@@ -94,6 +98,8 @@ def star_upsert_load(
     next_id = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("_next")).first()["_next"] + 1
     fact = star.songplays_first_match(events, None, songs=songs, artists=artists, start=next_id)
     append_table(fact, f"{w}/songplays")
+    records.unpersist()
+    events.unpersist()
     return spark.read.parquet(f"{w}/songplays"), LoadReport(n_song_files, n_log_files)
 
 

@@ -92,3 +92,15 @@ def test_text_helpers_and_ratio_and_age(spark):
         approx_age(F.col("y"), F.col("by")).alias("age"),
     ).collect()
     assert [tuple(r) for r in got] == [("CA-", "-162.3", " 36.9", None, 36.0), ("NY", "12", None, 0.75, None)]
+
+
+def test_hash_key_text_is_the_same_in_a_session_zone_with_a_dst_gap(spark):
+    # 2026-03-08 02:30 does not exist as wall-clock time in Los Angeles
+    ts = _ms(2026, 3, 8, 2, 30, 5)
+    df = spark.createDataFrame([(1, ts)], "s long, ts long")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = df.select(play_hash_key(F.col("s"), epoch_seconds(F.col("ts")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == hashlib.md5(b"12026-03-08 02:30:05").hexdigest()
