@@ -93,6 +93,14 @@ def plays_by_weekday(spark: SparkSession, tables_dir: str, below_user: int = 20)
     return star.plays_by_weekday(fact, star.time_of_plays(events), below_user)
 
 
+def top_played_songs(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The twenty most played songs of the merging load's fact, with title and artist name."""
+    events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
+    song_dim, artist_dim = star.songs_first_per_id(songs), star.artists_first_per_id(songs)
+    fact = star.songplays_first_match(events, songs, songs=song_dim, artists=artist_dim, with_ids=False)
+    return star.top_played_songs(fact, song_dim, artist_dim, k)
+
+
 def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays that found both a song and an artist."""
     return star.matched_plays(songplays_first_match(spark, tables_dir))
@@ -181,16 +189,25 @@ def time_lake(spark: SparkSession, tables_dir: str, output: str | None = None) -
 
 
 def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Insert the refresh song rows into a typed table that refuses NULL ids and text over 256
-    characters; refused rows are written aside with the rule they break. Returns accepted rows."""
-    from bandstand.operators.sinks import conform_to_table
+    """Insert the refresh song rows into a typed table (VARCHAR(256) text, NOT NULL id) that
+    refuses NULL ids and text over 256 characters; refused rows are written aside with the
+    rule they break. Returns the rows the table accepted."""
+    from bandstand.operators.sinks import conform_to_table, tables_reset
     from bandstand.session import work_dir
 
     out = (output or work_dir(spark, "songs")).rstrip("/")
+    db = "conform_" + out.rsplit("-", 1)[-1].replace("/", "_")
+    tables_reset(spark, db, out, {"songs": SONGS_TYPED_DDL})
     rows = star.songs_whole_seconds(_songs(spark, tables_dir)).checkpoint(eager=True)
     accepted, refused = conform_to_table(
         rows, not_null=["song_id"], max_chars={"song_id": 256, "title": 256, "artist_id": 256}
     )
     refused.write.mode("overwrite").parquet(f"{out}/songs_refused")
-    accepted.write.mode("overwrite").parquet(f"{out}/songs")
-    return spark.read.parquet(f"{out}/songs")
+    accepted.write.insertInto(f"`{db}`.`songs`", overwrite=True)
+    return spark.table(f"`{db}`.`songs`")
+
+
+# The typed song table of the scheduled refresh.
+SONGS_TYPED_DDL = (
+    "song_id varchar(256) NOT NULL, title varchar(256), artist_id varchar(256), year int, duration decimal(18,0)"
+)

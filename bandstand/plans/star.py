@@ -237,7 +237,10 @@ def songplays_first_match(
     """
     songs = songs if songs is not None else songs_first_per_id(song_files)
     artists = artists if artists is not None else artists_first_per_id(song_files)
-    matched = first_match_lookup(plays(events), songs, artists)
+    needed = ["userId", "level", "location", "userAgent", "song", "artist", "length",
+              *[c for c in ARRIVAL_ORDER if c not in ("ts", "sessionId")], "ts", "sessionId"]
+    p = plays(events).select(*dict.fromkeys(needed))
+    matched = first_match_lookup(p, songs, artists).drop("song", "artist", "length")
     if with_ids:
         keyed = serial_key(matched, ARRIVAL_ORDER, "_id", start)
         return _fact_columns(keyed, F.col("_id"), "millis")
@@ -303,3 +306,24 @@ def plays_by_weekday(songplays: DataFrame, time: DataFrame, below_user: int = 20
 def matched_plays(songplays: DataFrame) -> DataFrame:
     """Plays that found both a song and an artist."""
     return songplays.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
+
+
+def top_played_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most played matched songs with title, artist name and play count.
+
+    Plays are counted per song id first (partial aggregation map-side, so a hit song costs
+    one row per input partition), then the few counted rows are joined to the dimensions.
+    """
+    counts = (
+        songplays.where(F.col("song_id").isNotNull())
+        .groupBy("song_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    named = counts.join(songs.select("song_id", "title", "artist_id"), "song_id").join(
+        artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left"
+    )
+    return (
+        named.select("song_id", "title", "artist_name", "plays")
+        .orderBy(F.col("plays").desc(), F.col("song_id").asc())
+        .limit(k)
+    )
