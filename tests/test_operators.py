@@ -107,7 +107,7 @@ def test_decode_codes_raise_and_fallback(spark):
     df = spark.createDataFrame([(1.0, "NY"), (2.0, "ny"), (3.0, "ZZ")], "id double, st string")
     fb = {r.id: r.name for r in decode_codes(df, "st", labels, "name", unknown="fallback", fallback_code="99").collect()}
     assert fb == {1.0: "New York", 2.0: "All Other Codes", 3.0: "All Other Codes"}
-    with pytest.raises(Exception, match="ny"):
+    with pytest.raises(Exception, match="unknown st code: (ny|ZZ)"):
         decode_codes(df, "st", labels, "name", unknown="raise").collect()
     ok = df.where(F.col("st") == "NY")
     assert decode_codes(ok, "st", labels, "name").first().name == "New York"
