@@ -127,3 +127,39 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str)
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
+
+
+def read_json_by_name(
+    spark: SparkSession, root: str, columns: list[tuple[str, str]], glob: str = "*.json"
+) -> DataFrame:
+    """Bulk load matching JSON keys to column names exactly, then casting to column types.
+
+    Every key is read as text first, so a number sent as a string (or '') does not make the
+    record corrupt; the cast afterwards turns text that does not parse into NULL.
+    """
+    text_schema = ", ".join(f"`{c}` string" for c, _ in columns)
+    lines = _numbered_lines(spark, root, glob).where(F.trim(F.col("line")) != "")
+    parsed = lines.select("file_name", "line_no", F.from_json("line", text_schema).alias("_r"))
+    return parsed.select(
+        "file_name", "line_no", *[F.col("_r")[c].try_cast(t).alias(c) for c, t in columns]
+    )
+
+
+def read_json_by_paths(
+    spark: SparkSession, root: str, columns: list[tuple[str, str]], paths: list[str], glob: str = "*.json"
+) -> DataFrame:
+    """Bulk load where the nth JSONPath (for example ``$.artist`` or ``$.meta.id``) feeds the
+    nth column, whatever the key names; values are cast to the column types."""
+    if len(paths) != len(columns):
+        raise ValueError(f"{len(paths)} JSONPaths for {len(columns)} columns")
+    lines = _numbered_lines(spark, root, glob).where(F.trim(F.col("line")) != "")
+    return lines.select(
+        "file_name",
+        "line_no",
+        *[F.get_json_object(F.col("line"), p).try_cast(t).alias(c) for (c, t), p in zip(columns, paths)],
+    )
+
+
+def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file (or folder of files) as (line_no, line), for code-list files."""
+    return _numbered_lines(spark, path, "", None).select("line_no", "line")

@@ -4,12 +4,19 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bandstand.operators.sinks import read_quoted_csv, write_quoted_csv
 from bandstand.pipelines.staging import split_event_rejects, typed_events
 from bandstand.schemas import LOG_RECORD, SONG_RECORD
-from bandstand.sources.files import list_files, read_csv_lines, read_json_lines, read_json_tree
-from pyspark.sql.types import StringType, StructField, StructType
+from bandstand.sources.files import (
+    list_files,
+    read_csv_lines,
+    read_json_by_name,
+    read_json_by_paths,
+    read_json_lines,
+    read_json_tree,
+)
 
 
 def _write(path, text):
@@ -74,3 +81,24 @@ def test_quoted_csv_round_trip_is_exact(spark, scratch_dir):
     back = read_quoted_csv(spark, path, schema)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     assert back.where(F.col("a").isNull()).count() == 0
+
+
+def test_load_by_name_and_by_paths(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "stage")
+    _write(f"{root}/a/1.json", '{"userId": "7", "ts": 5, "x": {"y": "deep"}}\n{"userId": "", "ts": "6"}\n')
+    cols = [("userId", "int"), ("ts", "bigint")]
+    by_name = sorted((r.line_no, r.userId, r.ts) for r in read_json_by_name(spark, root, cols).collect())
+    assert by_name == [(1, 7, 5), (2, None, 6)]
+    got = read_json_by_paths(spark, root, [("who", "string"), ("when", "bigint")], ["$.x.y", "$.ts"]).collect()
+    assert sorted(((r.who, r.when) for r in got), key=repr) == sorted([("deep", 5), (None, 6)], key=repr)
+
+
+def test_code_list_text_file(spark, scratch_dir):
+    from bandstand.plans.codes import code_label_table
+    from bandstand.sources.files import read_numbered_text
+
+    path = os.path.join(scratch_dir, "labels.txt")
+    # made-up code list for the test
+    _write(path, "/* ports */\nvalue $portl\n\t'AAA'\t=\t'ALPHA, XX   '\n\t'BBB'\t=\t'BETA, YY'\n;\n")
+    lines = read_numbered_text(spark, path)
+    assert sorted(map(tuple, code_label_table(lines).collect())) == [("portl", "AAA", "ALPHA, XX"), ("portl", "BBB", "BETA, YY")]
