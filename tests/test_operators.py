@@ -125,3 +125,14 @@ def test_quality_checks_pass_fail_nan_and_empty(spark):
     with pytest.raises(quality.DataQualityError, match="empty"):
         quality.raise_on_failure(counts)
     assert quality.raise_on_failure(quality.null_count(df.where("s is not null"), "s", "t")).count() == 1
+
+
+def test_expected_value_checks_compare_null_safely(spark):
+    spark.createDataFrame([(1, None), (2, "a")], "k int, v string").createOrReplaceTempView("dq_t")
+    res = quality.expected_values(spark, [
+        ("null_v", "dq_t", "SELECT count(*) FROM dq_t WHERE v IS NULL", 0),
+        ("rows", "dq_t", "SELECT count(*) FROM dq_t", 2),
+        ("max_missing", "dq_t", "SELECT max(k) FROM dq_t WHERE k > 5", None),
+    ])
+    got = {r.check: r.passed for r in res.collect()}
+    assert got == {"null_v": False, "rows": True, "max_missing": True}
