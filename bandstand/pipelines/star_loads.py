@@ -22,11 +22,11 @@ from pyspark.sql.types import StructType
 
 from bandstand.operators import quality
 from bandstand.operators.merges import insert_if_absent, upsert_columns
-from bandstand.pipelines.staging import LOG_RECORD, SONG_RECORD, song_records, typed_events, typed_song_stage
-from bandstand.pipelines.storage import append_table, read_or_empty, replace_table
 from bandstand.operators.sinks import tables_reset, write_parquet
+from bandstand.pipelines.staging import song_records, typed_events, typed_song_stage
+from bandstand.pipelines.storage import append_table, read_or_empty, replace_table
 from bandstand.plans import star
-from bandstand.schemas import STAGED_EVENT_COLUMNS
+from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
 from bandstand.sources.files import read_json_lines, read_json_tree
 
 log = logging.getLogger("bandstand")
@@ -36,13 +36,10 @@ STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
 
 @dataclass
 class LoadReport:
+    """Files read by a load."""
+
     song_files: int
     log_files: int
-    plays: int | None = None
-
-
-def _schema(df: DataFrame) -> StructType:
-    return df.schema
 
 
 # ---------------------------------------------------------------- merging load
@@ -74,9 +71,9 @@ def star_upsert_load(
         F.col("artist_longitude").alias("longitude"),
         *star.CATALOG_ORDER,
     )
-    songs0 = read_or_empty(spark, f"{w}/songs", _schema(song_rows.select(*star.SONG_COLUMNS)))
+    songs0 = read_or_empty(spark, f"{w}/songs", song_rows.select(*star.SONG_COLUMNS).schema)
     songs = replace_table(insert_if_absent(songs0, song_rows, ["song_id"], star.CATALOG_ORDER), f"{w}/songs")
-    artists0 = read_or_empty(spark, f"{w}/artists", _schema(artist_rows.select(*star.ARTIST_COLUMNS)))
+    artists0 = read_or_empty(spark, f"{w}/artists", artist_rows.select(*star.ARTIST_COLUMNS).schema)
     artists = replace_table(insert_if_absent(artists0, artist_rows, ["artist_id"], star.CATALOG_ORDER), f"{w}/artists")
 
     # Then the log.
@@ -87,14 +84,14 @@ def star_upsert_load(
         .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
                 "gender", "level", *star.ARRIVAL_ORDER)
     )
-    users0 = read_or_empty(spark, f"{w}/users", _schema(user_rows.select(*star.USER_COLUMNS)))
+    users0 = read_or_empty(spark, f"{w}/users", user_rows.select(*star.USER_COLUMNS).schema)
     replace_table(upsert_columns(users0, user_rows, ["user_id"], ["level"], star.ARRIVAL_ORDER), f"{w}/users")
 
     time_rows = star.time_of_plays(events)
-    time0 = read_or_empty(spark, f"{w}/time", _schema(time_rows))
+    time0 = read_or_empty(spark, f"{w}/time", time_rows.schema)
     replace_table(time0.unionByName(time_rows.join(time0.select("start_time"), "start_time", "left_anti")), f"{w}/time")
 
-    existing = read_or_empty(spark, f"{w}/songplays", _fact_schema(spark))
+    existing = read_or_empty(spark, f"{w}/songplays", _fact_schema())
     next_id = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("_next")).first()["_next"] + 1
     fact = star.songplays_first_match(events, None, songs=songs, artists=artists, start=next_id)
     append_table(fact, f"{w}/songplays")
@@ -103,7 +100,7 @@ def star_upsert_load(
     return spark.read.parquet(f"{w}/songplays"), LoadReport(n_song_files, n_log_files)
 
 
-def _fact_schema(spark: SparkSession) -> StructType:
+def _fact_schema() -> StructType:
     return StructType.fromDDL(
         "songplay_id bigint, start_time timestamp_ntz, user_id int, level string, song_id string, "
         "artist_id string, session_id bigint, location string, user_agent string"
@@ -154,9 +151,7 @@ def star_staged_load(spark: SparkSession, song_root: str, log_root: str, db: str
 
     ev = spark.read.parquet(f"{d}/staging_events").withColumn("userId", F.col("userId").cast("string"))
     cat = spark.read.parquet(f"{d}/staging_songs")
-    existing = read_or_empty(spark, f"{d}/songplays", StructType.fromDDL(
-        "songplay_id bigint, start_time timestamp_ntz, user_id int, level string, song_id string, "
-        "artist_id string, session_id bigint, location string, user_agent string"))
+    existing = read_or_empty(spark, f"{d}/songplays", _fact_schema())
     base = existing.agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0)).alias("_b")).first()["_b"]
     fact = star.songplays_staged(ev, cat).withColumn("songplay_id", F.col("songplay_id") + F.lit(base))
     run_path = f"{d}/_runs/songplays-{base}"
