@@ -63,7 +63,6 @@ def session_items_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     key = spec["partition"] + spec["clustering"]
     typed = typed.withColumn("_batch", date_in_name())
     reduced = last_per_key(typed, ["_batch", *key], keyed.WRITE_ORDER, [*spec["values"], *keyed.WRITE_ORDER])
-    reduced = reduced.checkpoint(eager=True)
     empty = spark.createDataFrame(
         [], "session_id bigint, item_in_session int, artist_name string, song_title string, song_length float"
     )

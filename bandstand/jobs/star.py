@@ -128,7 +128,6 @@ def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max_by(F.col("level"), order).alias("level"),
         )
         .select("_batch", "user_id", "_f.first_name", "_f.last_name", "_f.gender", "level", F.lit(0).alias("_o"))
-        .checkpoint(eager=True)
     )
     empty = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")
 
@@ -138,9 +137,6 @@ def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_batches(empty, reduced, "_batch", merge)
 
 
-SONG_BATCHES = list("0123456789ABCDEF")
-
-
 def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge sixteen batches of song files (by the character after 'song_data/', 0-9 then A-F)
     into the song table, inserting only song ids not already present."""
@@ -154,16 +150,13 @@ def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_batch", F.substring(F.substring_index(F.col("file_name"), "song_data/", -1), 1, 1)
     )
     reduced = first_per_key(recs, ["_batch", "song_id"], star.CATALOG_ORDER, [*star.SONG_COLUMNS[1:], *star.CATALOG_ORDER])
-    reduced = reduced.checkpoint(eager=True)
     empty = spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double")
 
     def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
         return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER)
 
-    labels = SONG_BATCHES + sorted(
-        r[0] for r in reduced.select("_batch").distinct().collect() if r[0] not in SONG_BATCHES
-    )
-    return apply_batches(empty, reduced, "_batch", merge, labels)
+    # text order of the labels is the batch order: 0-9, then A-F
+    return apply_batches(empty, reduced, "_batch", merge)
 
 
 def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Apply keyed merges batch by batch, as a recurring load does.
 
 The input is first reduced, in one aggregation over all batches, to at most one row per
-(batch, key) - the only row a merge can use from a batch - and that reduced input is
-checkpointed. The loop then merges one small batch at a time into the table; each step's
+(batch, key) - the only row a merge can use from a batch - and that reduced input is written
+once, split into one folder per batch, so each step reads only its own folder. The loop then
+merges one small batch at a time into the table; each step's
 table is checkpointed to the session's checkpoint folder, so lineage stays short and a lost
 executor recomputes one step, not the whole history. Only the batch labels (one per day or
 file group, not per row) reach the driver, to order the steps.
@@ -15,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandstand.session import work_dir
+
 
 def batch_labels(batches: DataFrame, batch_col: str) -> list:
     """The distinct batch labels in order (a short list: one per batch)."""
@@ -28,10 +31,18 @@ def apply_batches(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     labels: Sequence | None = None,
 ) -> DataFrame:
-    """Fold ``merge`` over the batches in label order, starting from ``table``."""
-    labels = batch_labels(batches, batch_col) if labels is None else labels
+    """Fold ``merge`` over the batches in label order, starting from ``table``.
+
+    ``batches`` holds every batch's rows with their label in ``batch_col`` (text).
+    """
+    spark = batches.sparkSession
+    staged = work_dir(spark, "batches")
+    batches.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
+    # the declared schema keeps the labels as text (no partition type inference)
+    by_batch = spark.read.schema(batches.schema).parquet(staged)
+    labels = batch_labels(by_batch, batch_col) if labels is None else labels
     for label in labels:
-        batch = batches.where(F.col(batch_col) == F.lit(label)).drop(batch_col)
+        batch = by_batch.where(F.col(batch_col) == F.lit(label)).drop(batch_col)
         table = merge(table, batch).checkpoint(eager=True)
     return table
 
