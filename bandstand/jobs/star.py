@@ -185,7 +185,7 @@ def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None
     """Insert the refresh song rows into a typed table (VARCHAR(256) text, NOT NULL id) that
     refuses NULL ids and text over 256 characters; refused rows are written aside with the
     rule they break. Returns the rows the table accepted."""
-    from bandstand.operators.sinks import conform_to_table, tables_reset
+    from bandstand.operators.sinks import conform_to_table, tables_reset, write_parquet
     from bandstand.session import work_dir
 
     out = (output or work_dir(spark, "songs")).rstrip("/")
@@ -195,7 +195,7 @@ def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None
     accepted, refused = conform_to_table(
         rows, not_null=["song_id"], max_chars={"song_id": 256, "title": 256, "artist_id": 256}
     )
-    refused.write.mode("overwrite").parquet(f"{out}/songs_refused")
+    write_parquet(refused, f"{out}/songs_refused")
     accepted.write.insertInto(f"`{db}`.`songs`", overwrite=True)
     return spark.table(f"`{db}`.`songs`")
 

@@ -1,12 +1,42 @@
-"""Writers: Parquet datasets, query-keyed tables, quoted CSV, and typed-table conformance."""
+"""Writers: Parquet datasets, query-keyed tables, quoted CSV, and typed-table conformance.
+
+Every writer that replaces data first checks the target folder: it must be absent or hold
+only files Spark writes for a dataset (``part-*`` files, commit markers, ``key=value``
+partition folders). A folder with anything else is refused, so a mistyped location can never
+be emptied by an overwrite.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file name Spark writes inside a dataset folder, below any key=value partition folders.
+_DATASET_FILE = re.compile(r"^(?:[^/]+=[^/]*/)*(?:part-[^/]*|_SUCCESS|_committed_[^/]*|_started_[^/]*|\.[^/]*\.crc)$")
+
+
+class UnsafeOverwriteError(RuntimeError):
+    """Raised instead of replacing a folder that does not hold a Spark dataset."""
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace ``path`` unless it is absent or holds only Spark dataset files."""
+    from bandstand.sources.files import list_files
+
+    try:
+        names = [r.file_name for r in list_files(spark, path).select("file_name").collect()]
+    except AnalysisException:
+        return  # nothing there yet
+    foreign = [n for n in names if not _DATASET_FILE.match(n)]
+    if foreign:
+        raise UnsafeOverwriteError(
+            f"refusing to replace {path}: it holds files that are not part of a dataset, e.g. {foreign[:3]}"
+        )
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet dataset, optionally split into folders by ``partition_by``.
@@ -14,12 +44,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     Partitioned writes go through a rebalance on the partition columns: rows of one folder
     meet in few tasks (few files), while adaptive execution splits a folder holding most rows.
     """
-    w = df
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path)
     if partition_by:
-        w = df.hint("rebalance", *partition_by)
-        w.write.mode(mode).partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
-        w.write.mode(mode).parquet(path)
+        df.write.mode(mode).parquet(path)
 
 
 def write_keyed_table(
@@ -31,6 +61,8 @@ def write_keyed_table(
     each file covers a narrow key range and Parquet min/max statistics let a key filter skip
     most files and row groups; within a partition key rows come back in clustering order.
     """
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path)
     (
         df.repartitionByRange(*cluster_by)
         .sortWithinPartitions(*cluster_by, *sort_by)
@@ -67,6 +99,8 @@ QUOTED_CSV_READ = {
 
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a header line and rows with every field in double quotes."""
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path)
     df.write.mode(mode).options(**QUOTED_CSV_WRITE).csv(path)
 
 
@@ -116,6 +150,7 @@ def tables_reset(spark, database: str, location: str, ddl: Mapping[str, str], dr
     """
     namespace_reset(spark, database, location)
     for name, cols in ddl.items():
+        check_replaceable(spark, f"{location.rstrip('/')}/{name}")
         if drop:
             spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(

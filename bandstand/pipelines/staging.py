@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandstand.operators.sinks import write_parquet
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
 from bandstand.sources.files import list_files, read_json_lines
 
@@ -42,7 +43,7 @@ def stage_song_catalog(spark: SparkSession, song_root: str, staging_path: str) -
     records = song_records(spark, song_root)
     files = list_files(spark, song_root, "*.json").count()
     log.info("song catalog: %d files read from %s", files, song_root)
-    typed_song_stage(records).write.mode("overwrite").parquet(staging_path)
+    write_parquet(typed_song_stage(records), staging_path)
     return spark.read.parquet(staging_path), StageReport(files, staging_path)
 
 
@@ -81,8 +82,8 @@ def stage_event_log(
     files = raw.select("file_name").distinct().count()
     log.info("event log: %d files read from %s", files, log_root)
     accepted, rejects = split_event_rejects(raw)
-    rejects.write.mode("overwrite").parquet(rejects_path)
-    typed_events(accepted).write.mode("overwrite").parquet(staging_path)
+    write_parquet(rejects, rejects_path)
+    write_parquet(typed_events(accepted), staging_path)
     return spark.read.parquet(staging_path), StageReport(files, staging_path, rejects_path)
 
 

@@ -155,7 +155,7 @@ def star_staged_load(spark: SparkSession, song_root: str, log_root: str, db: str
     base = existing.agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0)).alias("_b")).first()["_b"]
     fact = star.songplays_staged(ev, cat).withColumn("songplay_id", F.col("songplay_id") + F.lit(base))
     run_path = f"{d}/_runs/songplays-{base}"
-    fact.write.mode("overwrite").parquet(run_path)
+    write_parquet(fact, run_path)
     appended = spark.read.parquet(run_path)
     append_table(appended, f"{d}/songplays")
     append_table(star.users_distinct(ev), f"{d}/users")

@@ -102,3 +102,20 @@ def test_code_list_text_file(spark, scratch_dir):
     _write(path, "/* ports */\nvalue $portl\n\t'AAA'\t=\t'ALPHA, XX   '\n\t'BBB'\t=\t'BETA, YY'\n;\n")
     lines = read_numbered_text(spark, path)
     assert sorted(map(tuple, code_label_table(lines).collect())) == [("portl", "AAA", "ALPHA, XX"), ("portl", "BBB", "BETA, YY")]
+
+
+def test_overwrite_refuses_a_folder_that_is_not_a_dataset(spark, scratch_dir):
+    import pytest
+
+    from bandstand.operators.sinks import UnsafeOverwriteError, write_parquet
+
+    target = os.path.join(scratch_dir, "notes")
+    _write(f"{target}/todo.txt", "keep me\n")
+    df = spark.createDataFrame([(1, "a")], "x int, y string")
+    with pytest.raises(UnsafeOverwriteError):
+        write_parquet(df, target)
+    assert os.path.exists(f"{target}/todo.txt")
+    ok = os.path.join(scratch_dir, "data")
+    write_parquet(df, ok, partition_by=["x"])
+    write_parquet(df, ok, partition_by=["x"])
+    assert spark.read.parquet(ok).count() == 1
