@@ -13,6 +13,7 @@ from bandstand.functions.text import not_blank, split_item, strip_pattern
 from bandstand.functions.time import (
     WEEKDAY_CONVENTIONS,
     calendar_parts,
+    epoch_hour,
     epoch_millis,
     epoch_seconds,
     play_hash_key,
@@ -24,6 +25,7 @@ __all__ = [
     "WEEKDAY_CONVENTIONS",
     "approx_age",
     "calendar_parts",
+    "epoch_hour",
     "epoch_millis",
     "epoch_seconds",
     "lenient_double",

@@ -24,6 +24,11 @@ def epoch_seconds(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", whole, _epoch())
 
 
+def epoch_hour(ms: Column) -> Column:
+    """Epoch milliseconds to the start of their UTC hour, as ``timestamp_ntz``."""
+    return F.timestamp_add("MILLISECOND", ms - F.pmod(ms, F.lit(3_600_000)), _epoch())
+
+
 # How the four star loads number weekdays.
 WEEKDAY_CONVENTIONS = ("monday0", "sunday0", "sunday1")
 

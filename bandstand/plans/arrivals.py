@@ -170,15 +170,13 @@ MONTHLY_KEY = ["us_state", "mode_transport", "visa_type", "year", "month"]
 
 def arrivals_monthly_dim(arrivals: DataFrame) -> DataFrame:
     """Visitors per (state, mode, visa type, year, month); codes as int, repeats counted."""
+    # try_cast: a NaN code becomes NULL (its own group) instead of failing the job
     typed = arrivals.select(
         "us_state",
-        F.col("mode_transport").cast("int").alias("mode_transport"),
-        F.col("visa_type").cast("int").alias("visa_type"),
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
+        *[F.col(c).try_cast("int").alias(c) for c in MONTHLY_KEY[1:]],
         "col_one",
     )
-    return typed.groupBy(*MONTHLY_KEY).agg(F.sum("col_one").cast("int").alias("total_visitors"))
+    return typed.groupBy(*MONTHLY_KEY).agg(F.sum("col_one").try_cast("int").alias("total_visitors"))
 
 
 FACT_COLUMNS = ["us_state", "mode_transport", "visa_type", "us_city_name", "airport_type", "airport_name"]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bandstand.functions import epoch_millis
+from bandstand.functions import epoch_hour
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD
 
@@ -70,7 +70,7 @@ def hourly_play_counts(
     """Maintain play counts per (UTC hour of event time, user) from arriving log files."""
     plays = star.plays(log_stream(spark, log_root, glob, max_files_per_trigger))
     counts = (
-        plays.select(F.date_trunc("HOUR", epoch_millis(F.col("ts"))).alias("hour_start"), "userId")
+        plays.select(epoch_hour(F.col("ts")).alias("hour_start"), "userId")
         .groupBy("hour_start", "userId")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
