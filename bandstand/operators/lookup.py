@@ -7,6 +7,7 @@ measures the built side at run time and splits skewed partitions of popular song
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,16 @@ def left_match_join(plays: DataFrame, catalog: DataFrame, whole_seconds: bool =
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows; else leave it to AQE."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows; else leave it to AQE.
+
+    The side is persisted while it is counted, so the check does not cost a second pass over
+    its inputs; a side that turns out too large is released and joined without a hint.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def decode_codes(
