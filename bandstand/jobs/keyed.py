@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bandstand.plans import keyed
 from bandstand.sources.tables import read_table
 
+# A daily batch of at most this many keys is broadcast into its merge (checked by count).
+BATCH_BROADCAST_KEYS = 2_000_000
+
 
 def _rows(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "event_rows")
@@ -68,7 +71,7 @@ def session_items_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
     def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER)
+        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER, max_broadcast_keys=BATCH_BROADCAST_KEYS)
 
     return apply_batches(empty, reduced, "_batch", merge)
 

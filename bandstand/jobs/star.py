@@ -8,6 +8,9 @@ from bandstand.plans import star
 from bandstand.schemas import TIME_COLUMNS
 from bandstand.sources.tables import read_table
 
+# A daily batch of at most this many keys is broadcast into its merge (checked by count).
+BATCH_BROADCAST_KEYS = 2_000_000
+
 
 def _songs(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "song_files")
@@ -153,7 +156,7 @@ def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double")
 
     def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
-        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER)
+        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER, max_broadcast_keys=BATCH_BROADCAST_KEYS)
 
     # text order of the labels is the batch order: 0-9, then A-F
     return apply_batches(empty, reduced, "_batch", merge)
