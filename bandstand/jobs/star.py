@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bandstand.operators.keys import serial_key
+from bandstand.operators.merges import first_per_key, insert_if_absent, upsert_columns
+from bandstand.operators.sinks import conform_to_table, tables_reset, write_parquet
+from bandstand.pipelines.batches import apply_batches, date_in_name
 from bandstand.plans import star
 from bandstand.schemas import TIME_COLUMNS
+from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
 # A daily batch of at most this many keys is broadcast into its merge (checked by count).
@@ -114,11 +120,6 @@ def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each day's plays into the user table in date order: new users inserted from their
     first play of the day, existing users take only the level of their last play."""
-    from pyspark.sql import functions as F
-
-    from bandstand.operators.merges import upsert_columns
-    from bandstand.pipelines.batches import apply_batches, date_in_name
-
     p = star.plays(_events(spark, tables_dir)).withColumn("user_id", star.user_id()).where(F.col("user_id").isNotNull())
     order = F.struct(*[F.col(c) for c in star.ARRIVAL_ORDER])
     # One row per (day, user): the first play's names and the last play's level, with the
@@ -143,11 +144,6 @@ def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge sixteen batches of song files (by the character after 'song_data/', 0-9 then A-F)
     into the song table, inserting only song ids not already present."""
-    from pyspark.sql import functions as F
-
-    from bandstand.operators.merges import first_per_key, insert_if_absent
-    from bandstand.pipelines.batches import apply_batches
-
     recs = star.first_song_records(_songs(spark, tables_dir)).select(*star.SONG_COLUMNS, *star.CATALOG_ORDER)
     recs = recs.withColumn("year", F.col("year").cast("int")).withColumn(
         "_batch", F.substring(F.substring_index(F.col("file_name"), "song_data/", -1), 1, 1)
@@ -165,9 +161,6 @@ def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense play numbers over (load date, arrival order), continuing across daily loads,
     computed with range partitions and per-partition offsets rather than one ordered task."""
-    from bandstand.operators.keys import serial_key
-    from bandstand.pipelines.batches import date_in_name
-
     p = star.plays(_events(spark, tables_dir)).select(*star.ARRIVAL_ORDER).withColumn("_load", date_in_name())
     keyed = serial_key(p, ["_load", *star.ARRIVAL_ORDER], "songplay_id")
     return keyed.select("file_name", "line_no", "songplay_id")
@@ -176,9 +169,6 @@ def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_lake(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Calendar of distinct whole-second play instants (Sunday = 1), overwritten as a Parquet
     dataset split by year and month; returns the rows written."""
-    from bandstand.operators.sinks import write_parquet
-    from bandstand.session import work_dir
-
     out = output or work_dir(spark, "time")
     write_parquet(star.time_lake(_events(spark, tables_dir)), out, partition_by=["year", "month"])
     return spark.read.parquet(out).select(*TIME_COLUMNS)
@@ -188,9 +178,6 @@ def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None
     """Insert the refresh song rows into a typed table (VARCHAR(256) text, NOT NULL id) that
     refuses NULL ids and text over 256 characters; refused rows are written aside with the
     rule they break. Returns the rows the table accepted."""
-    from bandstand.operators.sinks import conform_to_table, tables_reset, write_parquet
-    from bandstand.session import work_dir
-
     out = (output or work_dir(spark, "songs")).rstrip("/")
     db = "conform_" + out.rsplit("-", 1)[-1].replace("/", "_")
     tables_reset(spark, db, out, {"songs": SONGS_TYPED_DDL})
