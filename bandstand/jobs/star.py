@@ -110,6 +110,11 @@ def top_played_songs(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
     return star.top_played_songs(fact, song_dim, artist_dim, k)
 
 
+def daily_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, distinct listeners and paid share per UTC day of the event log."""
+    return star.daily_listening(_events(spark, tables_dir))
+
+
 def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays that found both a song and an artist."""
     return star.matched_plays(songplays_first_match(spark, tables_dir))

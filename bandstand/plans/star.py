@@ -327,3 +327,22 @@ def top_played_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame,
         .orderBy(F.col("plays").desc(), F.col("song_id").asc())
         .limit(k)
     )
+
+
+def daily_listening(events: DataFrame) -> DataFrame:
+    """Per UTC day of event time: plays, distinct listeners (non-empty user ids), paid plays
+    and their share of the day's plays.
+
+    The distinct count is planned as two aggregations (by day and user, then by day), both
+    partial map-side, so a day or a user holding most events is not one task.
+    """
+    p = plays(events).select(
+        F.to_date(epoch_millis(F.col("ts"))).alias("day"),
+        F.when(F.col("userId") != F.lit(""), F.col("userId")).alias("listener"),
+        (F.col("level") == F.lit("paid")).alias("paid"),
+    )
+    return p.groupBy("day").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("listener").alias("listeners"),
+        F.count_if(F.col("paid")).alias("paid_plays"),
+    ).withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
