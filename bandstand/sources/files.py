@@ -90,6 +90,16 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType, glob: str
     return df.select(*schema.fieldNames(), relative_name(F.col("_metadata.file_path"), root).alias("file_name"))
 
 
+def read_json_glob(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
+    """Read JSON lines from a fixed-depth path glob such as ``root/song_data/*/*/*/*.json``.
+
+    Without a schema Spark infers one, which costs a pass over the files; pass the declared
+    schema in production. ``file_path`` keeps each record's source file.
+    """
+    r = spark.read if schema is None else spark.read.schema(schema)
+    return r.json(pattern).withColumn("file_path", F.col("_metadata.file_path"))
+
+
 # Options of the raw delimited files: RFC-4180 quoting with doubled quotes, blanks kept.
 RAW_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

@@ -119,3 +119,15 @@ def test_overwrite_refuses_a_folder_that_is_not_a_dataset(spark, scratch_dir):
     write_parquet(df, ok, partition_by=["x"])
     write_parquet(df, ok, partition_by=["x"])
     assert spark.read.parquet(ok).count() == 1
+
+
+def test_fixed_depth_glob_with_and_without_schema(spark, scratch_dir):
+    from bandstand.sources.files import read_json_glob
+
+    root = os.path.join(scratch_dir, "g")
+    _write(f"{root}/song_data/A/B/C/TR1.json", json.dumps({"song_id": "S1", "year": 1999}) + "\n")
+    _write(f"{root}/song_data/A/B/TR0.json", json.dumps({"song_id": "S0", "year": 1}) + "\n")
+    inferred = read_json_glob(spark, f"{root}/song_data/*/*/*/*.json")
+    assert [(r.song_id, r.year) for r in inferred.collect()] == [("S1", 1999)]
+    declared = read_json_glob(spark, f"{root}/song_data/*/*/*/*.json", SONG_RECORD)
+    assert declared.first().title is None and declared.first().file_path.endswith("TR1.json")
