@@ -11,7 +11,7 @@ from bandstand.plans import keyed
 from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
-# A daily batch of at most this many keys is broadcast into its merge (checked by count).
+# A batch of at most this many keys (counted) is broadcast into its merge step.
 BATCH_BROADCAST_KEYS = 2_000_000
 
 
@@ -71,10 +71,10 @@ def session_items_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFram
         [], "session_id bigint, item_in_session int, artist_name string, song_title string, song_length float"
     )
 
-    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER, max_broadcast_keys=BATCH_BROADCAST_KEYS)
+    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
+        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER, broadcast_batch=small)
 
-    return apply_batches(empty, reduced, "_batch", merge)
+    return apply_batches(empty, reduced, "_batch", merge, BATCH_BROADCAST_KEYS)
 
 
 def extract_csv_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

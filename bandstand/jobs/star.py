@@ -14,7 +14,7 @@ from bandstand.schemas import TIME_COLUMNS
 from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
-# A daily batch of at most this many keys is broadcast into its merge (checked by count).
+# A batch of at most this many keys (counted) is broadcast into its merge step.
 BATCH_BROADCAST_KEYS = 2_000_000
 
 
@@ -140,7 +140,7 @@ def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     empty = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")
 
-    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
         return upsert_columns(table, batch, ["user_id"], ["level"], ["_o"])
 
     return apply_batches(empty, reduced, "_batch", merge)
@@ -156,11 +156,11 @@ def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     reduced = first_per_key(recs, ["_batch", "song_id"], star.CATALOG_ORDER, [*star.SONG_COLUMNS[1:], *star.CATALOG_ORDER])
     empty = spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double")
 
-    def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
-        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER, max_broadcast_keys=BATCH_BROADCAST_KEYS)
+    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
+        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER, broadcast_batch=small)
 
     # text order of the labels is the batch order: 0-9, then A-F
-    return apply_batches(empty, reduced, "_batch", merge)
+    return apply_batches(empty, reduced, "_batch", merge, BATCH_BROADCAST_KEYS)
 
 
 def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,35 +30,27 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], values
     return agg.select(*key, *[F.col("_v")[v].alias(v) for v in values])
 
 
-def _batch_keys(keys: DataFrame, max_broadcast_keys: int | None) -> DataFrame:
-    if max_broadcast_keys is None:
-        return keys
-    from bandstand.operators.lookup import bounded_broadcast
-
-    return bounded_broadcast(keys, max_broadcast_keys)
-
-
 def insert_if_absent(
     target: DataFrame,
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    max_broadcast_keys: int | None = None,
+    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Insert the first row per key of ``rows`` whose key is not yet in ``target``.
 
     Existing rows are never changed, so applying the same batch twice changes nothing.
-    With ``max_broadcast_keys``, a batch of at most that many keys is broadcast so the table
-    is only read, never shuffled, to find the absent keys.
+    ``broadcast_batch`` (for a batch whose size the caller has checked) broadcasts the batch
+    keys, so the table is only read, never shuffled, to find the absent keys.
     """
     values = [c for c in target.columns if c not in key]
     first = first_per_key(rows, key, order, values)
-    if max_broadcast_keys is None:
+    if not broadcast_batch:
         new = first.join(target.select(*key), list(key), "left_anti")
     else:
         # the table's keys are filtered against the broadcast batch keys in place; only the
         # few keys both hold meet the batch in the anti join
-        present = target.select(*key).join(_batch_keys(first.select(*key), max_broadcast_keys), list(key), "left_semi")
+        present = target.select(*key).join(F.broadcast(first.select(*key)), list(key), "left_semi")
         new = first.join(present, list(key), "left_anti")
     return target.unionByName(new.select(*target.columns))
 
@@ -99,14 +91,15 @@ def upsert_last_wins(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    max_broadcast_keys: int | None = None,
+    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Replace or insert each key with its last row in the batch (last write wins).
 
-    With ``max_broadcast_keys``, a batch of at most that many keys is broadcast, so the table
-    rows it replaces are filtered out in place instead of shuffling the table.
+    ``broadcast_batch`` (for a batch whose size the caller has checked) broadcasts the batch
+    keys, so the table rows it replaces are filtered out in place instead of shuffling the table.
     """
     values = [c for c in target.columns if c not in key]
     last = last_per_key(rows, key, order, values)
-    kept = target.join(_batch_keys(last.select(*key), max_broadcast_keys), list(key), "left_anti")
+    keys = F.broadcast(last.select(*key)) if broadcast_batch else last.select(*key)
+    kept = target.join(keys, list(key), "left_anti")
     return kept.unionByName(last.select(*target.columns))

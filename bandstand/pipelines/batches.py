@@ -11,7 +11,7 @@ file group, not per row) reach the driver, to order the steps.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +19,34 @@ from pyspark.sql import functions as F
 from bandstand.session import work_dir
 
 
-def batch_labels(batches: DataFrame, batch_col: str) -> list:
-    """The distinct batch labels in order (a short list: one per batch)."""
-    return [r[0] for r in batches.select(batch_col).distinct().orderBy(batch_col).collect()]
+def batch_sizes(batches: DataFrame, batch_col: str) -> list[tuple]:
+    """(label, rows) of every batch in label order - one short row per batch, one job."""
+    counted = batches.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(batch_col)
+    return [(r[0], r[1]) for r in counted.collect()]
 
 
 def apply_batches(
     table: DataFrame,
     batches: DataFrame,
     batch_col: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    labels: Sequence | None = None,
+    merge: Callable[[DataFrame, DataFrame, bool], DataFrame],
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Fold ``merge`` over the batches in label order, starting from ``table``.
+    """Fold ``merge(table, batch, small)`` over the batches in label order, from ``table``.
 
-    ``batches`` holds every batch's rows with their label in ``batch_col`` (text).
+    ``batches`` holds every batch's rows with their label in ``batch_col`` (text). ``small``
+    tells the merge that the batch has at most ``max_broadcast_rows`` rows (counted), so it may
+    broadcast the batch.
     """
     spark = batches.sparkSession
     staged = work_dir(spark, "batches")
     batches.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
     # the declared schema keeps the labels as text (no partition type inference)
     by_batch = spark.read.schema(batches.schema).parquet(staged)
-    labels = batch_labels(by_batch, batch_col) if labels is None else labels
-    for label in labels:
+    for label, rows in batch_sizes(by_batch, batch_col):
         batch = by_batch.where(F.col(batch_col) == F.lit(label)).drop(batch_col)
-        table = merge(table, batch).checkpoint(eager=True)
+        small = max_broadcast_rows is not None and rows <= max_broadcast_rows
+        table = merge(table, batch, small).checkpoint(eager=True)
     return table
 
 
