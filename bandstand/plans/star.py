@@ -207,6 +207,10 @@ def time_per_fact_row(songplays: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- songplays
 
+# Event columns the fact keeps besides the session and the time.
+FACT_SOURCE_COLUMNS = ["userId", "level", "location", "userAgent"]
+
+
 def _fact_columns(df: DataFrame, key_col, precision: str) -> DataFrame:
     return df.select(
         key_col.alias("songplay_id"),
@@ -237,9 +241,8 @@ def songplays_first_match(
     """
     songs = songs if songs is not None else songs_first_per_id(song_files)
     artists = artists if artists is not None else artists_first_per_id(song_files)
-    needed = ["userId", "level", "location", "userAgent", "song", "artist", "length",
-              *[c for c in ARRIVAL_ORDER if c not in ("ts", "sessionId")], "ts", "sessionId"]
-    p = plays(events).select(*dict.fromkeys(needed))
+    # Only the fact's columns, the match keys and the order travel through the numbering.
+    p = plays(events).select(*FACT_SOURCE_COLUMNS, "song", "artist", "length", *ARRIVAL_ORDER)
     matched = first_match_lookup(p, songs, artists).drop("song", "artist", "length")
     if with_ids:
         keyed = serial_key(matched, ARRIVAL_ORDER, "_id", start)
