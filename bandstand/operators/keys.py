@@ -22,13 +22,14 @@ def serial_key(
     df: DataFrame,
     order: Sequence[str | Column],
     name: str = "serial_id",
-    start: int | Column = 1,
+    start: int = 1,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: dense numbers ``start, start+1, ...`` following ``order``.
 
     ``order`` must be a total order over the rows (ties get an arbitrary but consistent order).
-    ``start`` may be a one-row aggregate column expression, such as the next free id of a table.
+    ``start`` continues a table (its largest id plus one). ``num_partitions`` defaults to the
+    session's shuffle partitions; size it so that one key range fits in a task.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
@@ -41,10 +42,9 @@ def serial_key(
     sizes = ranged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_sk_part", F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         ranged.join(F.broadcast(offsets), "_sk_part")
-        .withColumn(name, (F.col("_sk_off") + F.col("_sk_pos") + start_col).cast("bigint"))
+        .withColumn(name, (F.col("_sk_off") + F.col("_sk_pos") + F.lit(start)).cast("bigint"))
         .drop("_sk_part", "_sk_pos", "_sk_off")
     )
 

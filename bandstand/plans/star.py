@@ -230,13 +230,13 @@ def songplays_first_match(
     song_files: DataFrame,
     songs: DataFrame | None = None,
     artists: DataFrame | None = None,
-    start=1,
+    start: int = 1,
     with_ids: bool = True,
 ) -> DataFrame:
     """One row per play with a dense serial key in arrival order and at most one song match.
 
     ``songs`` and ``artists`` default to the first-record dimensions of ``song_files``.
-    ``start`` is the first id (a number or a one-row aggregate column, to continue a table).
+    ``start`` is the first id (the largest id of an existing table plus one, to continue it).
     With ``with_ids=False`` the key is left NULL, for queries whose result does not use it.
     """
     songs = songs if songs is not None else songs_first_per_id(song_files)
