@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +26,7 @@ from bandstand.pipelines.staging import song_records, typed_events, typed_song_s
 from bandstand.pipelines.storage import append_table, read_or_empty, replace_table
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
+from bandstand.session import work_dir
 from bandstand.sources.files import read_json_lines, read_json_tree
 
 log = logging.getLogger("bandstand")
@@ -52,10 +52,14 @@ def star_upsert_load(
     Returns the songplays table after the load and a report of the files read.
     """
     w = warehouse.rstrip("/")
-    # Each input is parsed once: the records feed several tables, so they are persisted for
-    # the load (memory first, spilling to disk) and released at the end.
-    records = song_records(spark, song_root).persist(StorageLevel.MEMORY_AND_DISK)
-    events = read_json_lines(spark, log_root, LOG_RECORD).drop("_line").persist(StorageLevel.MEMORY_AND_DISK)
+    # Each input is parsed once and staged as Parquet in the checkpoint folder: the records
+    # feed several tables, later reads prune columns, and a lost executor costs a re-read of
+    # staged blocks rather than a re-parse of the raw files.
+    parsed = work_dir(spark, "merge-input")
+    song_records(spark, song_root).write.parquet(f"{parsed}/songs")
+    read_json_lines(spark, log_root, LOG_RECORD).drop("_line").write.parquet(f"{parsed}/events")
+    records = spark.read.parquet(f"{parsed}/songs")
+    events = spark.read.parquet(f"{parsed}/events")
     n_song_files = records.select("file_name").distinct().count()
     n_log_files = events.select("file_name").distinct().count()
     log.info("merging load: %d song files, %d log files", n_song_files, n_log_files)
@@ -95,8 +99,6 @@ def star_upsert_load(
     next_id = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("_next")).first()["_next"] + 1
     fact = star.songplays_first_match(events, None, songs=songs, artists=artists, start=next_id)
     append_table(fact, f"{w}/songplays")
-    records.unpersist()
-    events.unpersist()
     return spark.read.parquet(f"{w}/songplays"), LoadReport(n_song_files, n_log_files)
 
 
