@@ -23,9 +23,11 @@ from bandstand.schemas import LOG_RECORD
 
 # Log files sit two folders below the log root (year, then month).
 LOG_GLOB = "log_data/*/*/*.json"
+# Files per micro-batch: a backlog after a long stop is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 500
 
 
-def log_stream(spark: SparkSession, log_root: str, glob: str = LOG_GLOB, max_files_per_trigger: int | None = None) -> DataFrame:
+def log_stream(spark: SparkSession, log_root: str, glob: str = LOG_GLOB, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Log records of arriving files, read with the declared schema."""
     r = spark.readStream.schema(LOG_RECORD)
     if max_files_per_trigger:
@@ -40,7 +42,7 @@ def incremental_play_load(
     output: str,
     checkpoint: str,
     glob: str = LOG_GLOB,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Append refresh song plays (hashed keys, whole-second matching) for new log files.
 
@@ -65,7 +67,7 @@ def hourly_play_counts(
     sink: str,
     checkpoint: str,
     glob: str = LOG_GLOB,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain play counts per (UTC hour of event time, user) from arriving log files."""
     plays = star.plays(log_stream(spark, log_root, glob, max_files_per_trigger))
