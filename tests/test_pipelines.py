@@ -80,3 +80,20 @@ def test_hourly_counts_stream_counts_late_events_once(spark, scratch_dir):
     got = sorted((r.hour_start.hour, r.plays, r.listeners) for r in streaming.hourly_totals(spark, sink).collect())
     # three plays in one hour of day 1 (one of them arrived a day late), one play on day 2
     assert [(p, n) for _, p, n in got] == [(1, 1), (3, 1)]
+
+
+def test_streams_one_file_per_batch_equal_one_batch(spark, scratch_dir):
+    songs, logs, day2 = _trees(scratch_dir)
+    _write(f"{logs}/log_data/2026/03/2026-03-02-events-000.json", day2)
+    _write(f"{logs}/log_data/2026/04/2026-04-01-events-000.json", [_play(1772330000900, 1, 2, "Tide", "Ana", 200.1, user="8")])
+    sink = f"{scratch_dir}/counts"
+    streaming.hourly_play_counts(spark, logs, sink, f"{scratch_dir}/ck1", max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(sink).select("batch_id").distinct().count() == 3
+    got = sorted((r.plays, r.listeners) for r in streaming.hourly_totals(spark, sink).collect())
+    assert got == [(1, 1), (4, 2)]
+    catalog = read_json_tree(spark, songs, SONG_RECORD)
+    out = f"{scratch_dir}/plays"
+    streaming.incremental_play_load(spark, logs, catalog, out, f"{scratch_dir}/ck2", max_files_per_trigger=1).awaitTermination()
+    batch_events = spark.read.schema(streaming.LOG_RECORD).json(f"{logs}/{streaming.LOG_GLOB}")
+    want = sorted(map(tuple, star.songplays_hashed_keys(batch_events, catalog).collect()), key=repr)
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=repr) == want
