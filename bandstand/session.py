@@ -60,3 +60,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/bandstand-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of input on ``total_cores`` cores.
+
+    Shuffles start with enough partitions for ~``target_partition_bytes`` each (and at least
+    three waves of tasks); adaptive execution then coalesces the small ones and splits skewed
+    ones, so one setting serves the small dimension builds and the full-fact shuffles alike.
+    File splits follow the same target size.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    initial = max(3 * total_cores, by_size)
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(target_partition_bytes, 256 << 20)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }

@@ -13,3 +13,13 @@ def test_list_names_every_table_job(capsys):
 
 def test_unknown_job_is_refused(capsys):
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_scale_conf_sizes_partitions_by_input():
+    from bandstand.session import scale_conf
+
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = scale_conf(100 << 40, 8000)  # 100 TiB on 8000 cores
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 << 20)
