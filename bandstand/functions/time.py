@@ -59,14 +59,15 @@ def calendar_parts(t: Column, convention: str = "monday0") -> list[Column]:
 def sas_date(days: Column, zero_is_null: bool = True) -> Column:
     """SAS day count (days since 1960-01-01) to an ISO 'yyyy-MM-dd' string.
 
-    The fraction is dropped with ``floor``. NULL gives NULL, and so does 0 unless
+    The fraction is dropped with ``floor``. NULL and NaN give NULL, and so does 0 unless
     ``zero_is_null`` is False (the arrivals load treats day 0 as missing).
     """
-    d = F.date_add(F.lit("1960-01-01").cast("date"), F.floor(days).cast("int"))
+    # try_cast: NaN or a count beyond the int range gives NULL instead of failing the job
+    d = F.date_add(F.lit("1960-01-01").cast("date"), F.floor(days).try_cast("int"))
     text = F.date_format(d, "yyyy-MM-dd")
     if zero_is_null:
-        return F.when(days.isNull() | (days == 0), F.lit(None).cast("string")).otherwise(text)
-    return text
+        return F.when(days.isNull() | F.isnan(days) | (days == 0), F.lit(None).cast("string")).otherwise(text)
+    return F.when(~F.isnan(days), text)
 
 
 def play_hash_key(session_id: Column, start_time: Column) -> Column:

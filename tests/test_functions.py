@@ -54,9 +54,9 @@ def test_calendar_parts_iso_week_calendar_year_and_weekdays(spark):
 
 
 def test_sas_date_nulls_zero_negative_and_fraction(spark):
-    df = spark.createDataFrame([(None,), (0.0,), (-1.0,), (20545.0,), (20545.9,)], "d double")
+    df = spark.createDataFrame([(None,), (0.0,), (-1.0,), (20545.0,), (20545.9,), (float("nan"),), (1e12,)], "d double")
     got = [r[0] for r in df.select(sas_date(F.col("d"))).collect()]
-    assert got == [None, None, "1959-12-31", "2016-04-01", "2016-04-01"]
+    assert got == [None, None, "1959-12-31", "2016-04-01", "2016-04-01", None, None]
     kept = [r[0] for r in df.select(sas_date(F.col("d"), zero_is_null=False)).collect()]
     assert kept[1] == "1960-01-01"
 
