@@ -30,8 +30,11 @@ def strict_int(text: Column, pattern: str = r"^[+-]?[0-9]+$") -> Column:
 
 
 def whole_decimal(x: Column) -> Column:
-    """Store a number at scale 0, rounding half away from zero (decimal(18,0))."""
-    return x.cast("decimal(18,0)")
+    """Store a number at scale 0, rounding half away from zero (decimal(18,0)).
+
+    NaN and values beyond 18 digits give NULL instead of failing the job.
+    """
+    return x.try_cast("decimal(18,0)")
 
 
 def safe_ratio(a: Column, b: Column) -> Column:

@@ -69,9 +69,9 @@ def test_lenient_int_truncates_and_nulls_bad_text(spark):
 
 
 def test_whole_decimal_rounds_half_away_from_zero(spark):
-    df = spark.createDataFrame([(200.4,), (200.5,), (-2.5,), (None,)], "x double")
+    df = spark.createDataFrame([(200.4,), (200.5,), (-2.5,), (None,), (float("nan"),), (1e30,)], "x double")
     got = [r[0] for r in df.select(whole_decimal(F.col("x"))).collect()]
-    assert got == [Decimal("200"), Decimal("201"), Decimal("-3"), None]
+    assert got == [Decimal("200"), Decimal("201"), Decimal("-3"), None, None, None]
 
 
 def test_play_hash_key_is_md5_of_session_and_second(spark):
