@@ -24,6 +24,7 @@ def spark():
         builder("local[8]", "bandstand-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
