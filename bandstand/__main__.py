@@ -4,8 +4,10 @@
     python -m bandstand run plays_by_weekday /data/raw --show 20
     python -m bandstand run songs_first_per_id /data/raw --output /lake/songs
 
-Jobs read the raw tables stored as ``<tables_dir>/<table>.parquet``. Pipelines over file trees
-take more locations; call them from Python (see ``bandstand.pipelines``).
+    python -m bandstand pipeline star-upsert --songs /raw/songs --logs /raw/logs --out /lake/warehouse
+
+Jobs read the raw tables stored as ``<tables_dir>/<table>.parquet``. Pipelines read file trees
+and write their tables under ``--out``.
 """
 
 from __future__ import annotations
@@ -30,6 +32,22 @@ def table_jobs() -> dict:
     return jobs
 
 
+def _pipelines():
+    from bandstand.pipelines import keyed_load, mart, star_loads
+
+    return {
+        "star-upsert": lambda spark, a: star_loads.star_upsert_load(spark, a.songs, a.logs, a.out)[0],
+        "star-staged": lambda spark, a: star_loads.star_staged_load(spark, a.songs, a.logs, a.out),
+        "star-lake": lambda spark, a: star_loads.star_lake_export(spark, a.songs, a.logs, a.out),
+        "star-refresh": lambda spark, a: star_loads.star_checked_refresh(spark, a.songs, a.logs, a.database, a.out),
+        "keyed-tables": lambda spark, a: keyed_load.keyed_tables_load(spark, a.events_csv, a.out),
+        "arrivals-mart": lambda spark, a: mart.arrivals_mart_build(spark, a.arrivals, a.demographics, a.airports, a.out),
+    }
+
+
+PIPELINE_NAMES = ("star-upsert", "star-staged", "star-lake", "star-refresh", "keyed-tables", "arrivals-mart")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="bandstand", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -40,7 +58,24 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if the session names none")
+    pipe = sub.add_parser("pipeline", help="run one pipeline over file trees")
+    pipe.add_argument("name", choices=PIPELINE_NAMES)
+    pipe.add_argument("--out", required=True, help="folder the pipeline writes its tables under")
+    for opt in ("songs", "logs", "events-csv", "arrivals", "demographics", "airports", "database"):
+        pipe.add_argument(f"--{opt}")
+    pipe.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if the session names none")
+    pipe.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    if args.cmd == "pipeline":
+        from bandstand.session import builder
+
+        b = builder()
+        if args.checkpoint_dir:
+            b = b.config("spark.checkpoint.dir", args.checkpoint_dir)
+        if args.name == "star-refresh" and not args.database:
+            parser.error("star-refresh needs --database")
+        _pipelines()[args.name](b.getOrCreate(), args).show(args.show, truncate=False)
+        return 0
     jobs = table_jobs()
     if args.cmd == "list":
         for name, fn in sorted(jobs.items()):
