@@ -115,6 +115,11 @@ def daily_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.daily_listening(_events(spark, tables_dir))
 
 
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, first and last play and seconds listened per listening session."""
+    return star.session_summary(_events(spark, tables_dir))
+
+
 def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays that found both a song and an artist."""
     return star.matched_plays(songplays_first_match(spark, tables_dir))

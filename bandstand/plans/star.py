@@ -349,3 +349,20 @@ def daily_listening(events: DataFrame) -> DataFrame:
         F.count_distinct("listener").alias("listeners"),
         F.count_if(F.col("paid")).alias("paid_plays"),
     ).withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
+
+
+def session_summary(events: DataFrame) -> DataFrame:
+    """Per listening session: its user (of the first play), number of plays, first and last
+    play time and seconds listened (sum of play lengths). One aggregation, partial map-side."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    p = plays(events).select(
+        F.col("sessionId").alias("session_id"), user_id().alias("user_id"),
+        epoch_millis(F.col("ts")).alias("t"), "length", order.alias("_o"),
+    )
+    return p.groupBy("session_id").agg(
+        F.min_by("user_id", "_o").alias("user_id"),
+        F.count(F.lit(1)).alias("plays"),
+        F.min("t").alias("first_play"),
+        F.max("t").alias("last_play"),
+        F.sum("length").alias("listened_seconds"),
+    )
