@@ -175,8 +175,13 @@ def star_lake_export(spark: SparkSession, song_root: str, log_root: str, output:
     songs are split by (year, artist_id), time and songplays by (year, month).
     """
     o = output.rstrip("/")
-    catalog = read_json_tree(spark, song_root, SONG_RECORD)
-    events = read_json_tree(spark, log_root, LOG_RECORD)
+    # Both inputs are parsed once, with their declared schemas, and staged as Parquet: the
+    # catalog feeds three datasets and the log two.
+    parsed = work_dir(spark, "lake-input")
+    read_json_tree(spark, song_root, SONG_RECORD).write.parquet(f"{parsed}/songs")
+    read_json_tree(spark, log_root, LOG_RECORD).write.parquet(f"{parsed}/events")
+    catalog = spark.read.parquet(f"{parsed}/songs")
+    events = spark.read.parquet(f"{parsed}/events")
     write_parquet(star.songs_distinct(catalog), f"{o}/songs", partition_by=["year", "artist_id"])
     write_parquet(star.artists_rows(catalog), f"{o}/artists")
     write_parquet(star.users_distinct(events), f"{o}/users")
