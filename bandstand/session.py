@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume. AQE re-plans joins at run time (a size-checked broadcast with a
 # sort-merge fallback), splits skewed join partitions and coalesces small shuffle outputs.
@@ -78,3 +78,27 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(target_partition_bytes, 256 << 20)),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
     }
+
+
+class WorkFolder:
+    """A folder for intermediate tables under the checkpoint folder, deleted when the block ends.
+
+    ``with WorkFolder(spark, "load") as work: parsed = work.stage(parsed)`` writes a table once and
+    reads it back, so later steps and redone tasks start from the same files.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.tables = spark, work_dir(spark, name), 0
+
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
