@@ -12,6 +12,7 @@ only where that leaves a bucket with several components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,9 @@ from bandstand.session import WorkFolder
 
 SHINGLE = 5
 BANDS, ROWS = 32, 6  # a pair at 0.85 shares no bucket in 3 of 10 million cases, at 0.8 in 6 of 100,000
-SAMPLES = BANDS * ROWS
-LONGS = 8  # 64-bit parts of a sketch
+SAMPLES = 2 * BANDS * ROWS  # half of them serve the sketch alone
+LONGS = 16  # 64-bit parts of a sketch
+BROADCAST_IDS = 5_000_000  # more candidates than this meet their texts by a shuffle
 GROUP_SHINGLES = 100_000
 CACHED_WORDS = 300_000
 
@@ -68,7 +70,7 @@ def fold_samples(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     salted = mix64(samples + np.arange(SAMPLES, dtype=np.uint64))
     keys = np.zeros((len(samples), BANDS), np.uint64)
     for r in range(ROWS):
-        keys = mix64(keys + salted[:, r::ROWS])
+        keys = mix64(keys + salted[:, r : BANDS * ROWS : ROWS])
     bits = 64 * LONGS
     at = (salted % np.uint64(bits)).astype(np.int64) + bits * np.arange(len(samples))[:, None]
     odd = (np.bincount(at.ravel(), minlength=bits * len(samples)) & 1).astype(np.uint8)
@@ -120,17 +122,22 @@ def differing_bits(a: str, b: str) -> Column:
 def may_link(similarity: float) -> Column:
     """Whether sizes and sketches of rows (n_a, sketch_a, n_b, sketch_b) allow ``similarity``.
 
-    Each differing sample flips two bits at most. The limit lies six standard deviations above the
-    expected number of differing samples, so that chance hides no link.
+    The limit lies four standard deviations above the number of bits in which sketches at that
+    similarity are expected to differ, so chance hides 3 of 100,000 links at the very threshold.
     """
-    differ = SAMPLES * (1 - similarity) + 6 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
+    bits, flips = 64 * LONGS, 2 * SAMPLES * (1 - similarity)
+    still = math.exp(-2 * flips / bits)  # a bit differs if an odd number of samples flip it
+    spread = still * 2 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
+    limit = bits * (1 - still) / 2 + 4 * (spread**2 + bits * (1 - still**2) / 4) ** 0.5
     sizes = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(similarity - 1e-9)
-    return sizes & (differing_bits("sketch_a", "sketch_b") <= int(2 * differ))
+    return sizes & (differing_bits("sketch_a", "sketch_b") <= int(limit))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, key: str, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, docs: DataFrame, key: str, percent: int, work: WorkFolder) -> DataFrame:
     """The pairs (a, b) whose full sets have 100 * intersection >= ``percent`` * union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = work.stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     slim = docs.select(F.col(key).cast("bigint").alias("doc"), "text").join(wanted, "doc", "left_semi")
 
     def make():
@@ -189,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         stars = stars.join(b, stars.hub == b.doc_b).join(a, F.col("doc") == a.doc_a).where(may_link(percent / 100))
         nearest = stars.groupBy("doc_a").agg(F.min(F.struct(differing_bits("sketch_a", "sketch_b"), "doc_b")).alias("hub"))
         pairs = work.stage(nearest.select(F.col("doc_a").alias("a"), F.col("hub.doc_b").alias("b")))
-        links = work.stage(confirm(pairs, docs, key, percent))
+        links = work.stage(confirm(pairs, docs, key, percent, work))
 
         # Then pairs in buckets that still hold several components: the likeliest pair of each two
         # components, and after that whatever has not been joined by then.
@@ -210,11 +217,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         )
         if not open_pairs.isEmpty():
             best = open_pairs.groupBy("component_a", "component_b").agg(F.min(F.struct("bits", "a", "b")).alias("p"))
-            links = work.stage(links.union(confirm(work.stage(best.select("p.a", "p.b")), docs, key, percent)))
+            links = work.stage(links.union(confirm(work.stage(best.select("p.a", "p.b")), docs, key, percent, work)))
             now = work.stage(labelled().select("doc", "component"))
             rest = open_pairs.select("a", "b").join(now.toDF("a", "to_a"), "a").join(now.toDF("b", "to_b"), "b")
             rest = work.stage(rest.where("to_a != to_b").select("a", "b"))
-            links = links.union(confirm(rest, docs, key, percent))
+            links = links.union(confirm(rest, docs, key, percent, work))
 
         found = components(links.union(same), work).toDF("doc", "component")
         label = F.coalesce("component", "doc")
