@@ -22,9 +22,9 @@ from bandstand.llm.common import per_batch
 
 SPACE = "▁"  # how pieces write a blank
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-CACHED_UNITS = 200_000
+CACHED_UNITS = 150_000
 SHORT = 32  # longer units go through an agenda of their own
-GROUP_CHARS = 4_000_000  # about so much text is encoded together
+GROUP_CHARS = 2_000_000  # about so much text is encoded together
 
 
 M32 = 0xFFFFFFFF

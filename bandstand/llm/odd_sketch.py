@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         sizes = entries.groupBy("bucket").agg(F.count("doc").alias("size")).where("size > 1")
         shared = work.stage(entries.join(sizes, "bucket"))
         central = shared.groupBy("doc").agg(F.sum(F.log("size")).alias("weight"))
-        nodes = work.stage(firsts.select("doc", F.col("n_shingles").alias("n"), "sketch").join(central, "doc"))
+        nodes = work.stage(firsts.select("doc", F.col("n_shingles").alias("n"), "sketch", "bands").join(central, "doc"))
 
         # First every document against the most central one of its buckets, the likeliest of them.
         placed = shared.join(nodes.select("doc", "weight"), "doc")
@@ -207,13 +207,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         placed = work.stage(shared.select("bucket", "doc").join(labelled().drop("weight"), "doc"))
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         placed = work.stage(placed.join(mixed.select("bucket"), "bucket"))
-        a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "sketch", "component"))) for s in "ab")
-        open_pairs = a.join(b, "bucket").where(F.col("component_a") < F.col("component_b")).where(may_link(percent / 100))
+        a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "sketch", "bands", "component"))) for s in "ab")
+        first = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")  # a pair comes from one bucket only
+        open_pairs = a.join(b, "bucket").where(F.col("component_a") < F.col("component_b")).where(may_link(percent / 100) & first)
         open_pairs = work.stage(
             open_pairs.select(
                 F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "component_a", "component_b",
                 differing_bits("sketch_a", "sketch_b").alias("bits"),
-            ).distinct()
+            )
         )
         if not open_pairs.isEmpty():
             best = open_pairs.groupBy("component_a", "component_b").agg(F.min(F.struct("bits", "a", "b")).alias("p"))
