@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def lenient_double(text: Column) -> Column:
-    """Text to double; blanks around the number are ignored, anything else gives NULL."""
-    return F.trim(text).try_cast("double")
+    """Decimal text to double; blanks around the number are ignored, anything else gives NULL."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
 
 
 def lenient_int(text: Column) -> Column:
@@ -21,7 +25,7 @@ def lenient_int(text: Column) -> Column:
     return F.when(ok, d.try_cast("int"))
 
 
-def strict_int(text: Column, pattern: str = r"^[+-]?[0-9]+$") -> Column:
+def strict_int(text: Column, pattern: str = r"^[+-]?[0-9]+\z") -> Column:
     """Whole-number text to int; '' and NULL give NULL, other non-integers give NULL too.
 
     Use together with a reject check when bad values must be reported rather than nulled.

@@ -103,3 +103,13 @@ def mart_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def arrivals_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the mart checks; raises DataQualityError when any fails, else returns the results."""
     return quality.raise_on_failure(mart_checks(mart_tables(spark, tables_dir)))
+
+
+def visa_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label of each cleaned arrival's visa category."""
+    return A.visa_labels(clean_arrivals(spark, tables_dir), read_table(spark, tables_dir, "visa_codes"))
+
+
+def daily_visitors_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors present in each state on each day, with that day's arrivals and departures."""
+    return A.daily_visitors_present(clean_arrivals(spark, tables_dir))

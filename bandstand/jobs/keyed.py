@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.operators.merges import last_per_key, upsert_last_wins
+from bandstand.operators.sinks import write_keyed_table
 from bandstand.pipelines.batches import apply_batches, date_in_name
 from bandstand.pipelines.keyed_load import extract_round_trip
 from bandstand.plans import keyed
@@ -24,19 +25,26 @@ def event_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.event_extract(_rows(spark, tables_dir))
 
 
+def stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a keyed table in the order of its full key and return it as stored; lookups prune on the key."""
+    spec, path = keyed.KEYED_TABLES[name], work_dir(spark, name)
+    write_keyed_table(table, path, spec["partition"], spec["clustering"])
+    return spark.read.parquet(path)
+
+
 def plays_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table keyed by (session_id; item_in_session)."""
-    return keyed.plays_by_session(_rows(spark, tables_dir))
+    """Table keyed by (session_id; item_in_session), stored in key order."""
+    return stored(spark, keyed.plays_by_session(_rows(spark, tables_dir)), "plays_by_session")
 
 
 def plays_by_user_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table keyed by (user_id, session_id; item_in_session)."""
-    return keyed.plays_by_user_session(_rows(spark, tables_dir))
+    """Table keyed by (user_id, session_id; item_in_session), stored in key order."""
+    return stored(spark, keyed.plays_by_user_session(_rows(spark, tables_dir)), "plays_by_user_session")
 
 
 def listeners_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table keyed by (song_title; user_id)."""
-    return keyed.listeners_by_song(_rows(spark, tables_dir))
+    """Table keyed by (song_title; user_id), stored in key order."""
+    return stored(spark, keyed.listeners_by_song(_rows(spark, tables_dir)), "listeners_by_song")
 
 
 def session_item_lookup(spark: SparkSession, tables_dir: str, session: int | None = None, item: int = 4) -> DataFrame:

@@ -9,7 +9,7 @@ from bandstand.operators.keys import serial_key
 from bandstand.operators.merges import first_per_key, insert_if_absent, upsert_columns
 from bandstand.operators.sinks import conform_to_table, tables_reset, write_parquet
 from bandstand.pipelines.batches import apply_batches, date_in_name
-from bandstand.plans import star
+from bandstand.plans import listening, star
 from bandstand.schemas import TIME_COLUMNS
 from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
@@ -204,3 +204,23 @@ def songs_conform_check(spark: SparkSession, tables_dir: str, output: str | None
 SONGS_TYPED_DDL = (
     "song_id varchar(256) NOT NULL, title varchar(256), artist_id varchar(256), year int, duration decimal(18,0)"
 )
+
+
+def event_log_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged event once, with its first place, number of deliveries and lateness in days."""
+    return listening.event_log_once(_events(spark, tables_dir))
+
+
+def user_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period that a user spent on one subscription level."""
+    return listening.user_level_history(_events(spark, tables_dir))
+
+
+def weekly_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists ranked by listeners per calendar week, with the week before."""
+    return listening.weekly_artist_chart(_events(spark, tables_dir))
+
+
+def catalog_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Played songs that the catalog does not match, with the reason and the plays lost."""
+    return listening.catalog_gap_report(_events(spark, tables_dir), _songs(spark, tables_dir))

@@ -70,7 +70,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     its inputs; a side that turns out too large is released and joined without a hint.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
+    if kept.count() <= max_rows:
         return F.broadcast(kept)
     kept.unpersist()
     return df
@@ -95,11 +95,10 @@ def decode_codes(
     lab = bounded_broadcast(lab, max_broadcast_rows)
     j = df.join(lab, df[code_col] == lab["_code"], "left")
     if unknown == "raise":
-        out = F.when(
-            F.col("_code").isNull(),
-            F.raise_error(F.concat(F.lit(f"unknown {code_col} code: "), F.coalesce(F.col(code_col).cast("string"), F.lit("NULL")))),
-        ).otherwise(F.col("_label"))
-        return j.withColumn(label_name, out.cast("string")).drop("_code", "_label")
+        # The check is a filter, so it also runs in a job that never reads the label.
+        message = F.concat(F.lit(f"unknown {code_col} code: "), F.coalesce(F.col(code_col).cast("string"), F.lit("NULL")))
+        known = F.when(F.col("_code").isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+        return j.where(known).withColumn(label_name, F.col("_label")).drop("_code", "_label")
     if unknown == "fallback":
         # Unmatched rows look up the fallback code in the same small, broadcast label table.
         fb = lab.select(F.col("_code").alias("_fb_code"), F.col("_label").alias("_fb_label"))

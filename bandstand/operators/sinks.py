@@ -8,7 +8,6 @@ be emptied by an overwrite.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A file name Spark writes inside a dataset folder, below any key=value partition folders.
-_DATASET_FILE = re.compile(r"^(?:[^/]+=[^/]*/)*(?:part-[^/]*|_SUCCESS|_committed_[^/]*|_started_[^/]*|\.[^/]*\.crc)$")
+_DATASET_FILE = r"^(?:[^/]+=[^/]*/)*(?:part-[^/]*|_SUCCESS|_committed_[^/]*|_started_[^/]*|\.[^/]*\.crc)\z"
 
 
 class UnsafeOverwriteError(RuntimeError):
@@ -28,13 +27,15 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     from bandstand.sources.files import list_files
 
     try:
-        names = [r.file_name for r in list_files(spark, path).select("file_name").collect()]
-    except AnalysisException:
+        files = list_files(spark, path).select("file_name")
+        foreign = [r.file_name for r in files.where(~F.col("file_name").rlike(_DATASET_FILE)).take(3)]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return  # nothing there yet
-    foreign = [n for n in names if not _DATASET_FILE.match(n)]
     if foreign:
         raise UnsafeOverwriteError(
-            f"refusing to replace {path}: it holds files that are not part of a dataset, e.g. {foreign[:3]}"
+            f"refusing to replace {path}: it holds files that are not part of a dataset, e.g. {foreign}"
         )
 
 
@@ -57,14 +58,14 @@ def write_keyed_table(
 ) -> None:
     """Lay a table out for lookups by its partition key.
 
-    Rows are range-partitioned on ``cluster_by`` and sorted by ``cluster_by + sort_by``, so
+    Rows are range-partitioned and sorted on ``cluster_by + sort_by``, so a hot key is split and
     each file covers a narrow key range and Parquet min/max statistics let a key filter skip
     most files and row groups; within a partition key rows come back in clustering order.
     """
     if mode == "overwrite":
         check_replaceable(df.sparkSession, path)
     (
-        df.repartitionByRange(*cluster_by)
+        df.repartitionByRange(*cluster_by, *sort_by)
         .sortWithinPartitions(*cluster_by, *sort_by)
         .write.mode(mode)
         .parquet(path)

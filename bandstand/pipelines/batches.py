@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandstand.session import work_dir
+from bandstand.session import WorkFolder
 
 
 def batch_sizes(batches: DataFrame, batch_col: str) -> list[tuple]:
@@ -39,14 +39,15 @@ def apply_batches(
     broadcast the batch.
     """
     spark = batches.sparkSession
-    staged = work_dir(spark, "batches")
-    batches.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
-    # the declared schema keeps the labels as text (no partition type inference)
-    by_batch = spark.read.schema(batches.schema).parquet(staged)
-    for label, rows in batch_sizes(by_batch, batch_col):
-        batch = by_batch.where(F.col(batch_col) == F.lit(label)).drop(batch_col)
-        small = max_broadcast_rows is not None and rows <= max_broadcast_rows
-        table = merge(table, batch, small).checkpoint(eager=True)
+    with WorkFolder(spark, "batches") as work:
+        batches.write.partitionBy(batch_col).parquet(f"{work.path}/rows")
+        # the declared schema keeps the labels as text (no partition type inference)
+        by_batch = spark.read.schema(batches.schema).parquet(f"{work.path}/rows")
+        for label, rows in batch_sizes(by_batch, batch_col):
+            # an empty label is stored as NULL; its rows are the first batch
+            batch = by_batch.where(F.col(batch_col).eqNullSafe(F.lit(label))).drop(batch_col)
+            small = max_broadcast_rows is not None and rows <= max_broadcast_rows
+            table = merge(table, batch, small).checkpoint(eager=True)
     return table
 
 

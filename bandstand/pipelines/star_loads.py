@@ -26,7 +26,7 @@ from bandstand.pipelines.staging import song_records, typed_events, typed_song_s
 from bandstand.pipelines.storage import append_table, read_or_empty, replace_table
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
-from bandstand.session import work_dir
+from bandstand.session import WorkFolder
 from bandstand.sources.files import read_json_lines, read_json_tree
 
 log = logging.getLogger("bandstand")
@@ -55,11 +55,13 @@ def star_upsert_load(
     # Each input is parsed once and staged as Parquet in the checkpoint folder: the records
     # feed several tables, later reads prune columns, and a lost executor costs a re-read of
     # staged blocks rather than a re-parse of the raw files.
-    parsed = work_dir(spark, "merge-input")
-    song_records(spark, song_root).write.parquet(f"{parsed}/songs")
-    read_json_lines(spark, log_root, LOG_RECORD).drop("_line").write.parquet(f"{parsed}/events")
-    records = spark.read.parquet(f"{parsed}/songs")
-    events = spark.read.parquet(f"{parsed}/events")
+    with WorkFolder(spark, "merge-input") as work:
+        records = work.stage(song_records(spark, song_root))
+        events = work.stage(read_json_lines(spark, log_root, LOG_RECORD).drop("_line"))
+        return _merge_into_star(spark, records, events, w)
+
+
+def _merge_into_star(spark: SparkSession, records: DataFrame, events: DataFrame, w: str) -> tuple[DataFrame, LoadReport]:
     n_song_files = records.select("file_name").distinct().count()
     n_log_files = events.select("file_name").distinct().count()
     log.info("merging load: %d song files, %d log files", n_song_files, n_log_files)
@@ -161,7 +163,7 @@ def star_staged_load(spark: SparkSession, song_root: str, log_root: str, db: str
     appended = spark.read.parquet(run_path)
     append_table(appended, f"{d}/songplays")
     append_table(star.users_distinct(ev), f"{d}/users")
-    append_table(star.songs_rows(cat, whole_seconds=True), f"{d}/songs")
+    append_table(star.songs_rows(cat), f"{d}/songs")
     append_table(star.artists_rows(cat), f"{d}/artists")
     append_table(star.time_of_all_events(ev), f"{d}/time")
     return appended
@@ -177,16 +179,16 @@ def star_lake_export(spark: SparkSession, song_root: str, log_root: str, output:
     o = output.rstrip("/")
     # Both inputs are parsed once, with their declared schemas, and staged as Parquet: the
     # catalog feeds three datasets and the log two.
-    parsed = work_dir(spark, "lake-input")
-    read_json_tree(spark, song_root, SONG_RECORD).write.parquet(f"{parsed}/songs")
-    read_json_tree(spark, log_root, LOG_RECORD).write.parquet(f"{parsed}/events")
-    catalog = spark.read.parquet(f"{parsed}/songs")
-    events = spark.read.parquet(f"{parsed}/events")
-    write_parquet(star.songs_distinct(catalog), f"{o}/songs", partition_by=["year", "artist_id"])
-    write_parquet(star.artists_rows(catalog), f"{o}/artists")
-    write_parquet(star.users_distinct(events), f"{o}/users")
-    write_parquet(star.time_lake(events), f"{o}/time", partition_by=["year", "month"])
-    write_parquet(star.songplays_lake(events, catalog), f"{o}/songplays", partition_by=["year", "month"])
+    with WorkFolder(spark, "lake-input") as work:
+        catalog = work.stage(read_json_tree(spark, song_root, SONG_RECORD))
+        events = work.stage(read_json_tree(spark, log_root, LOG_RECORD))
+        write_parquet(star.songs_distinct(catalog), f"{o}/songs", partition_by=["year", "artist_id"])
+        write_parquet(star.artists_rows(catalog), f"{o}/artists")
+        write_parquet(star.users_distinct(events, with_id=False), f"{o}/users")
+        write_parquet(star.time_lake(events), f"{o}/time", partition_by=["year", "month"])
+        # Ids are fixed before the shuffle of the partitioned write, so a redone task cannot repeat one.
+        fact = work.stage(star.songplays_lake(events, catalog))
+        write_parquet(fact, f"{o}/songplays", partition_by=["year", "month"])
     return spark.read.parquet(f"{o}/songplays")
 
 

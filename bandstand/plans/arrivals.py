@@ -10,7 +10,7 @@ Tables:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandstand.functions import (
@@ -169,14 +169,17 @@ MONTHLY_KEY = ["us_state", "mode_transport", "visa_type", "year", "month"]
 
 
 def arrivals_monthly_dim(arrivals: DataFrame) -> DataFrame:
-    """Visitors per (state, mode, visa type, year, month); codes as int, repeats counted."""
+    """Visitors per (state, mode, visa type, year, month); codes as int, repeats counted.
+
+    A total beyond the int range fails the job.
+    """
     # try_cast: a NaN code becomes NULL (its own group) instead of failing the job
     typed = arrivals.select(
         "us_state",
         *[F.col(c).try_cast("int").alias(c) for c in MONTHLY_KEY[1:]],
         "col_one",
     )
-    return typed.groupBy(*MONTHLY_KEY).agg(F.sum("col_one").try_cast("int").alias("total_visitors"))
+    return typed.groupBy(*MONTHLY_KEY).agg(F.sum("col_one").cast("int").alias("total_visitors"))
 
 
 FACT_COLUMNS = ["us_state", "mode_transport", "visa_type", "us_city_name", "airport_type", "airport_name"]
@@ -260,3 +263,27 @@ def state_visitor_mean_age(arrivals: DataFrame, year: int = 2016) -> DataFrame:
 def visitor_approx_age(raw: DataFrame) -> DataFrame:
     """Record year minus birth year when positive, else NULL, per raw arrival record."""
     return raw.select(F.col("cicid").alias("id"), approx_age(F.col("i94yr"), F.col("biryear")).alias("approx_age"))
+
+
+def visa_labels(arrivals: DataFrame, visa_codes: DataFrame) -> DataFrame:
+    """Visa category label of each arrival; a category without a code in the list gives NULL."""
+    codes = visa_codes.select(F.col("code").cast("double").alias("_code"), F.col("label").alias("visa_label"))
+    return arrivals.join(codes, F.col("visa_type") == F.col("_code"), "left").select("id", "visa_type", "visa_label")
+
+
+def daily_visitors_present(arrivals: DataFrame) -> DataFrame:
+    """Visitors present, arrived and departed per state and day; the days of both dates count as present.
+
+    Only days on which the number changes are summed up; the days between them are filled in afterwards,
+    so a stay costs three rows however long it is.
+    """
+    stays = arrivals.select("us_state", F.to_date("date_arrival").alias("come"), F.to_date("date_depart").alias("go")).where("go >= come")
+    names = ("day", "change", "arrived", "departed")
+    rows = ((F.col("come"), 1, 1, 0), (F.col("go"), 0, 0, 1), (F.date_add("go", 1), -1, 0, 0))
+    moves = F.array(*[F.struct(*[(v if n == "day" else F.lit(v)).alias(n) for n, v in zip(names, row)]) for row in rows])
+    days = stays.select("us_state", F.inline(moves)).groupBy("us_state", "day").agg(*(F.sum(c).alias(c) for c in ("change", "arrived", "departed")))
+    order = Window.partitionBy("us_state").orderBy("day")
+    days = days.withColumn("present", F.sum("change").over(order)).withColumn("next", F.lead("day").over(order)).where("present > 0")
+    filled = days.withColumn("first", F.col("day")).withColumn("day", F.explode(F.sequence("day", F.date_sub("next", 1))))
+    on_day = lambda c: F.when(F.col("day") == F.col("first"), F.col(c)).otherwise(F.lit(0).cast("bigint")).alias(c)
+    return filled.select("us_state", "day", "present", on_day("arrived"), on_day("departed"))

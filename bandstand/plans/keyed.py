@@ -132,8 +132,8 @@ def song_listeners(table: DataFrame, title: str | None = None) -> DataFrame:
 
 INT_FIELDS = {"itemInSession": "bigint", "sessionId": "bigint", "status": "bigint", "ts": "bigint", "userId": "int"}
 DECIMAL_FIELDS = ("length", "registration")
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def field_fails(name: str) -> F.Column:

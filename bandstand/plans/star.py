@@ -137,11 +137,11 @@ def artists_distinct(song_files: DataFrame, whole_degrees: bool = True) -> DataF
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def _user_plays(events: DataFrame) -> DataFrame:
+def _user_plays(events: DataFrame, with_id: bool = True) -> DataFrame:
     return (
         plays(events)
         .withColumn("user_id", user_id())
-        .where(F.col("user_id").isNotNull())
+        .where(F.col("user_id").isNotNull() | F.lit(not with_id))
         .withColumnsRenamed({"firstName": "first_name", "lastName": "last_name"})
     )
 
@@ -157,9 +157,12 @@ def users_last_level(events: DataFrame) -> DataFrame:
     return agg.select("user_id", "_f.first_name", "_f.last_name", "_f.gender", "level")
 
 
-def users_distinct(events: DataFrame) -> DataFrame:
-    """Distinct (user, names, gender, level) of plays; a level change gives a second row."""
-    return _user_plays(events).select(*USER_COLUMNS).distinct()
+def users_distinct(events: DataFrame, with_id: bool = True) -> DataFrame:
+    """Distinct (user, names, gender, level) of plays; a level change gives a second row.
+
+    ``with_id=False`` also keeps plays without a user id.
+    """
+    return _user_plays(events, with_id).select(*USER_COLUMNS).distinct()
 
 
 # ---------------------------------------------------------------- time
