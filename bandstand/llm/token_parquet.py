@@ -23,7 +23,7 @@ from bandstand.llm.common import per_batch
 LETTERS = "a-zß-öø-ÿ"
 #: Words, full stops and commas after them, and whatever else stands between blanks.
 CHUNK = re.compile(rf"(?<![^ \n])[{LETTERS}]+(?=[.,]?(?:[ \n]|\Z))|(?<=[{LETTERS}])[.,](?=[ \n]|\Z)|[^ \n]+")
-HELD_CHUNKS = 600_000
+HELD_CHUNKS = 900_000
 BREAK = "<|endoftext|>"  # a special token of the vocabulary, used to encode many chunks in one call
 
 
@@ -103,7 +103,7 @@ def write_tokens(
     tokens = slim.mapInArrow(per_batch(make), f"`{key}` {kind}, part int, part_start bigint, n_tokens bigint, token_ids array<int>")
     writer = tokens.write.option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows)
     writer = writer.option("parquet.writer.version", "PARQUET_2_0").option("parquet.enable.dictionary", str(not delta).lower())
-    writer.option("compression", "zstd").parquet(path)
+    writer.parquet(path)
 
 
 def with_starts(tokens: DataFrame) -> DataFrame:
