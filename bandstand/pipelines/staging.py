@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bandstand.operators.sinks import write_parquet
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
-from bandstand.sources.files import list_files, read_json_lines
+from bandstand.session import WorkFolder
+from bandstand.sources.files import list_files, read_json_by_name, read_json_by_paths, read_json_lines
 
 log = logging.getLogger("bandstand")
 
@@ -103,3 +104,51 @@ def stage_daily_log(
     """Stage only the files of one run date (late events inside them included)."""
     path = daily_source_path(log_root, run_date)
     return stage_event_log(spark, path, staging_path, rejects_path, glob="", base=log_root)
+
+
+# Columns of the bulk-loaded event table; the nth path of a load fills the nth of them.
+BULK_EVENT_COLUMNS = [
+    ("artist", "string"), ("auth", "string"), ("firstname", "string"), ("gender", "string"),
+    ("iteminsession", "int"), ("lastname", "string"), ("length", "decimal(18,0)"), ("level", "string"),
+    ("location", "string"), ("method", "string"), ("page", "string"), ("registration", "decimal(18,0)"),
+    ("sessionid", "int"), ("song", "string"), ("status", "int"), ("ts", "bigint"),
+    ("useragent", "string"), ("userid", "int"),
+]
+MAX_TEXT = 256  # characters a text column holds
+WHOLE_NUMBER = r"\A[+-]?[0-9]+(\.0*)?\z"
+NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def bulk_load(
+    spark: SparkSession, song_root: str, log_root: str, paths: list[str], staging: str
+) -> DataFrame:
+    """Replace ``staging_events`` and ``staging_songs`` under ``staging``; returns the staged events.
+
+    ``paths`` lists one JSONPath for each event column. Songs load by key name. An event record is
+    refused if it is not JSON, if a text is too long or if a number is unreadable or out of range;
+    ``refused_events`` tells file, line, column and value. An empty userid gives NULL, and decimals are
+    rounded half away from zero.
+    """
+    s = staging.rstrip("/")
+    write_parquet(read_json_by_name(spark, song_root, SONG_STAGE_COLUMNS).drop("file_name", "line_no"), f"{s}/staging_songs")
+
+    texts = [(c, "string") for c, _ in BULK_EVENT_COLUMNS]
+    typed, faults = [], [F.when(F.col("_record").isNull(), F.struct(F.lit("").alias("column"), F.lit(None).cast("string").alias("value")))]
+    for name, kind in BULK_EVENT_COLUMNS:
+        text = F.col(name)
+        if kind == "string":
+            value, bad = text, F.char_length(text) > MAX_TEXT
+        else:
+            if name == "userid":
+                text = F.nullif(text, F.lit(""))
+            value = text.try_cast(kind)
+            bad = text.isNotNull() & (value.isNull() | ~text.rlike(NUMBER if kind.startswith("decimal") else WHOLE_NUMBER))
+        typed.append(value.alias(name))
+        faults.append(F.when(bad, F.struct(F.lit(name).alias("column"), text.alias("value"))))
+    with WorkFolder(spark, "bulk-load") as work:
+        raw = read_json_by_paths(spark, log_root, [*texts, ("_record", "string")], [*paths, "$"])
+        checked = work.stage(raw.select("file_name", "line_no", *typed, F.array_compact(F.array(*faults)).alias("_faults")))
+        refused = checked.select("file_name", "line_no", F.explode("_faults").alias("f")).select("file_name", "line_no", "f.*")
+        write_parquet(refused, f"{s}/refused_events")
+        write_parquet(checked.where(F.size("_faults") == 0).drop("file_name", "line_no", "_faults"), f"{s}/staging_events")
+    return spark.read.parquet(f"{s}/staging_events")

@@ -203,11 +203,10 @@ REFRESH_CHECKS = [
 ]
 
 
-def star_checked_refresh(spark: SparkSession, song_root: str, log_root: str, database: str, location: str) -> DataFrame:
-    """Create tables if absent, replace staging, append the fact, reload dimensions, check.
+def refresh_tables(spark: SparkSession, song_root: str, log_root: str, database: str, location: str) -> None:
+    """Create tables if absent, replace staging, append the fact and reload the dimensions.
 
-    Tables live in catalog database ``database`` stored at ``location``. Returns the five
-    null-key check rows; raises DataQualityError if any check fails.
+    Tables live in catalog database ``database`` stored at ``location``.
     """
     tables_reset(spark, database, location, REFRESH_DDL)
 
@@ -225,12 +224,55 @@ def star_checked_refresh(spark: SparkSession, song_root: str, log_root: str, dat
     star.songs_whole_seconds(cat).write.insertInto(q("songs"), overwrite=True)
     star.artists_distinct(cat).write.insertInto(q("artists"), overwrite=True)
     star.time_per_fact_row(spark.table(q("songplays"))).write.insertInto(q("time"), overwrite=True)
+
+
+def star_checked_refresh(spark: SparkSession, song_root: str, log_root: str, database: str, location: str) -> DataFrame:
+    """Refresh the tables, then check their keys.
+
+    Returns the five null-key check rows; raises DataQualityError if any check fails.
+    """
+    refresh_tables(spark, song_root, log_root, database, location)
     checks = quality.combine(
-        quality.null_count(spark.table(q(t)), c, t, check=c) for c, t in REFRESH_CHECKS
+        quality.null_count(spark.table(f"`{database}`.`{t}`"), c, t, check=c) for c, t in REFRESH_CHECKS
     )
     return quality.raise_on_failure(checks)
 
 
+REFRESH_KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+
+
+def key_checks(database: str) -> dict[tuple[str, str, str], tuple[str, int]]:
+    """(check, table, column) with its SQL and expected value: repeated keys, and plays without a dimension row."""
+    checks = {}
+    for table, key in REFRESH_KEYS.items():
+        rows = f"SELECT count(*) AS n FROM `{database}`.`{table}` GROUP BY {key}"
+        checks["repeated_key", table, key] = f"SELECT coalesce(sum(n - 1), 0) FROM ({rows})", 0
+        if table != "songplays":
+            checks["missing_parent", "songplays", key] = (
+                f"SELECT count(*) FROM `{database}`.songplays f LEFT ANTI JOIN `{database}`.`{table}` d "
+                f"ON f.{key} = d.{key} WHERE f.{key} IS NOT NULL"
+            ), 0
+    return checks
+
+
+def refresh_key_audit(
+    spark: SparkSession, song_root: str, log_root: str, database: str, location: str, strict: bool = False
+) -> DataFrame:
+    """Refresh the tables and compare each of ``key_checks`` with its expected value.
+
+    Repeated keys are normal in these tables, so a mismatch is only reported, unless ``strict``
+    asks for a DataQualityError.
+    """
+    refresh_tables(spark, song_root, log_root, database, location)
+    results = quality.combine(
+        quality.expected_values(spark, [(check, table, sql, expected)]).select(
+            "check", "table_name", F.lit(column).alias("column_name"), "observed", "expected", "passed"
+        )
+        for (check, table, column), (sql, expected) in key_checks(database).items()
+    )
+    return quality.raise_on_failure(results) if strict else results
+
+
 REFRESH_DDL = {
     "staging_events": STAGED_EVENTS_DDL,
     "staging_songs": "num_songs int, artist_id string, artist_latitude double, artist_longitude double, "
