@@ -3,7 +3,9 @@
 A document is the set of its word windows. MinHash samples, grouped in bands, bring similar documents
 into common buckets. An odd sketch folds the same samples into a bitmap of parities: the bits in
 which two sketches differ tell how many samples differ, which is precise where similarity is high.
-Pairs that pass are confirmed on their full sets, and confirmed links are joined into components.
+A second odd sketch folds the whole set: sets differ in at least as many windows as these bits do, which
+rules out pairs of short documents for certain. Pairs that pass are confirmed on their full sets, and
+confirmed links are joined into components.
 
 Only components matter, not every pair inside them. Copies with equal sets are one candidate. In each
 bucket all documents are first held against the bucket's most central one; pairs of others are tried
@@ -71,14 +73,19 @@ def fold_samples(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.zeros((len(samples), BANDS), np.uint64)
     for r in range(ROWS):
         keys = mix64(keys + salted[:, r : BANDS * ROWS : ROWS])
+    return keys.view(np.int64), parities(salted.ravel(), np.repeat(np.arange(len(samples)), SAMPLES), len(samples))
+
+
+def parities(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """A bitmap for each row: whether an odd number of its values fall on a bit, as signed 64-bit integers."""
     bits = 64 * LONGS
-    at = (salted % np.uint64(bits)).astype(np.int64) + bits * np.arange(len(samples))[:, None]
-    odd = (np.bincount(at.ravel(), minlength=bits * len(samples)) & 1).astype(np.uint8)
-    return keys.view(np.int64), np.packbits(odd).view(np.int64).reshape(-1, LONGS)
+    at = (values % np.uint64(bits)).astype(np.int64) + bits * rows
+    odd = (np.bincount(at, minlength=bits * n_rows) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(-1, LONGS)
 
 
 def signatures(docs: DataFrame, key: str) -> DataFrame:
-    """Give ``doc``, ``n_shingles``, ``digest`` (of the whole set), ``bands`` and ``sketch`` of each row."""
+    """Give ``doc``, ``n_shingles``, ``digest`` and ``parity`` (of the whole set), ``bands`` and ``sketch`` of each row."""
     slim = docs.select(F.col(key).cast("bigint").alias("doc"), "text")
 
     def make():
@@ -86,12 +93,13 @@ def signatures(docs: DataFrame, key: str) -> DataFrame:
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             sizes, digests, group, held = [], [], [], 0
-            bands, sketches = np.zeros((batch.num_rows, BANDS), np.int64), np.zeros((batch.num_rows, LONGS), np.int64)
+            bands, sketches, whole = (np.zeros((batch.num_rows, n), np.int64) for n in (BANDS, LONGS, LONGS))
 
             def flush() -> None:
                 if group:
-                    own = [i for i, _ in group]
-                    bands[own], sketches[own] = fold_samples(sample([s for _, s in group]))
+                    own, sets = [i for i, _ in group], [s for _, s in group]
+                    bands[own], sketches[own] = fold_samples(sample(sets))
+                    whole[own] = parities(np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets))), len(sets))
                     group.clear()
 
             for i, text in enumerate(batch.column(1)):
@@ -105,13 +113,13 @@ def signatures(docs: DataFrame, key: str) -> DataFrame:
                     flush()
                     held = 0
             flush()
-            lists = [pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.int64())) for x in (bands, sketches)]
+            lists = [pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.int64())) for x in (bands, sketches, whole)]
             out = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *lists]
-            return pa.RecordBatch.from_arrays(out, ["doc", "n_shingles", "digest", "bands", "sketch"])
+            return pa.RecordBatch.from_arrays(out, ["doc", "n_shingles", "digest", "bands", "sketch", "parity"])
 
         return apply
 
-    schema = "doc bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"
+    schema = "doc bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>, parity array<bigint>"
     return slim.mapInArrow(per_batch(make), schema)
 
 
@@ -120,7 +128,7 @@ def differing_bits(a: str, b: str) -> Column:
 
 
 def may_link(similarity: float) -> Column:
-    """Whether sizes and sketches of rows (n_a, sketch_a, n_b, sketch_b) allow ``similarity``.
+    """Whether sizes, parities and sketches of rows (n_a, parity_a, sketch_a, n_b, ...) allow ``similarity``.
 
     The limit lies four standard deviations above the number of bits in which sketches at that
     similarity are expected to differ, so chance hides 3 of 100,000 links at the very threshold.
@@ -130,7 +138,8 @@ def may_link(similarity: float) -> Column:
     spread = still * 2 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
     limit = bits * (1 - still) / 2 + 4 * (spread**2 + bits * (1 - still**2) / 4) ** 0.5
     sizes = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(similarity - 1e-9)
-    return sizes & (differing_bits("sketch_a", "sketch_b") <= int(limit))
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6  # windows in one set only
+    return sizes & (differing_bits("parity_a", "parity_b") <= most) & (differing_bits("sketch_a", "sketch_b") <= int(limit))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, key: str, percent: int, work: WorkFolder) -> DataFrame:
@@ -184,14 +193,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         sizes = entries.groupBy("bucket").agg(F.count("doc").alias("size")).where("size > 1")
         shared = work.stage(entries.join(sizes, "bucket"))
         central = shared.groupBy("doc").agg(F.sum(F.log("size")).alias("weight"))
-        nodes = work.stage(firsts.select("doc", F.col("n_shingles").alias("n"), "sketch", "bands").join(central, "doc"))
+        nodes = work.stage(firsts.select("doc", F.col("n_shingles").alias("n"), "sketch", "parity", "bands").join(central, "doc"))
 
         # First every document against the most central one of its buckets, the likeliest of them.
         placed = shared.join(nodes.select("doc", "weight"), "doc")
         hubs = placed.groupBy("bucket").agg(F.max(F.struct("weight", "doc")).getField("doc").alias("hub"))
         stars = shared.join(hubs, "bucket").where("doc != hub").select("doc", "hub").distinct()
-        a, b = nodes.select(*(F.col(c).alias(f"{c}_a") for c in ("doc", "n", "sketch"))), nodes.select(
-            *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "sketch"))
+        a, b = nodes.select(*(F.col(c).alias(f"{c}_a") for c in ("doc", "n", "sketch", "parity"))), nodes.select(
+            *(F.col(c).alias(f"{c}_b") for c in ("doc", "n", "sketch", "parity"))
         )
         stars = stars.join(b, stars.hub == b.doc_b).join(a, F.col("doc") == a.doc_a).where(may_link(percent / 100))
         nearest = stars.groupBy("doc_a").agg(F.min(F.struct(differing_bits("sketch_a", "sketch_b"), "doc_b")).alias("hub"))
@@ -207,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         placed = work.stage(shared.select("bucket", "doc").join(labelled().drop("weight"), "doc"))
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         placed = work.stage(placed.join(mixed.select("bucket"), "bucket"))
-        a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "sketch", "bands", "component"))) for s in "ab")
+        a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "sketch", "parity", "bands", "component"))) for s in "ab")
         first = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")  # a pair comes from one bucket only
         open_pairs = a.join(b, "bucket").where(F.col("component_a") < F.col("component_b")).where(may_link(percent / 100) & first)
         open_pairs = work.stage(
