@@ -4,11 +4,10 @@
   file source records processed files in the checkpoint and the Parquet sink commits each
   micro-batch exactly once, so a stopped run resumes where it left off without losing or
   repeating rows. The catalog join is stream-static and stateless.
-* ``hourly_play_counts`` keeps, in the streaming state store, a play count per (UTC hour,
-  user). Each micro-batch writes the changed counts to a sink folder of its batch id
-  (replacing any partial earlier attempt of that batch), and the hourly totals are read from
-  the latest count per (hour, user). Late events update their own hour whenever they arrive,
-  so no watermark drops them; the state grows with (hour, user) pairs, not with events.
+* ``hourly_play_counts`` writes each micro-batch's own play count per (UTC hour, user) to a
+  folder of its batch id, replacing any partial earlier attempt of that batch; reading adds
+  the batches up. The stream keeps no state, and a late event counts in its own hour whenever
+  it arrives.
 """
 
 from __future__ import annotations
@@ -69,17 +68,13 @@ def hourly_play_counts(
     glob: str = LOG_GLOB,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Maintain play counts per (UTC hour of event time, user) from arriving log files."""
+    """Write play counts per (UTC hour of event time, user) of each batch of arriving log files."""
     plays = star.plays(log_stream(spark, log_root, glob, max_files_per_trigger))
-    counts = (
-        plays.select(epoch_hour(F.col("ts")).alias("hour_start"), "userId")
-        .groupBy("hour_start", "userId")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("hour_start", "userId").agg(F.count(F.lit(1)).alias("plays"))
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -87,8 +82,8 @@ def hourly_play_counts(
         )
 
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        plays.select(epoch_hour(F.col("ts")).alias("hour_start"), "userId")
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -98,8 +93,8 @@ def hourly_play_counts(
 def hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Plays and distinct non-empty listeners per hour from the counts sink."""
     counts = spark.read.parquet(sink)
-    latest = counts.groupBy("hour_start", "userId").agg(F.max_by("plays", "batch_id").alias("plays"))
-    return latest.groupBy("hour_start").agg(
+    by_user = counts.groupBy("hour_start", "userId").agg(F.sum("plays").alias("plays"))
+    return by_user.groupBy("hour_start").agg(
         F.sum("plays").cast("bigint").alias("plays"),
         F.count_if(F.col("userId").isNotNull() & (F.col("userId") != "")).cast("bigint").alias("listeners"),
     )
