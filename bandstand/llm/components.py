@@ -1,7 +1,7 @@
 """Connected components of a link table, as rounds of joins and aggregations.
 
 Each round points every node of a star at the star's smallest node. Large and small stars alternate
-until nothing changes, which takes a logarithmic number of rounds; no link leaves the cluster.
+until only separate stars are left, which takes a logarithmic number of rounds; no link leaves the cluster.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from bandstand.session import WorkFolder
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every larger node has one link, and leads to a node that leads nowhere."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or up = 1 and down = 1").count() == 0
 
 
 def components(links: DataFrame, work: WorkFolder) -> DataFrame:
@@ -23,9 +26,7 @@ def components(links: DataFrame, work: WorkFolder) -> DataFrame:
     """
     small, large = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
     links = work.stage(links.where("a != b").select(large, small).distinct())
-    before = None
-    while before != (now := _state(links)):
-        before = now
+    while not _only_stars(links):
         # Large star: larger neighbours of a node move to the smallest node next to it.
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))

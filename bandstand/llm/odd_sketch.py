@@ -207,15 +207,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
         pairs = work.stage(nearest.select(F.col("doc_a").alias("a"), F.col("hub.doc_b").alias("b")))
         links = work.stage(confirm(pairs, docs, key, percent, work))
 
-        # Then pairs in buckets that still hold several components: the likeliest pair of each two
-        # components, and after that whatever has not been joined by then.
-        def labelled() -> DataFrame:
-            found = components(links, work).toDF("doc", "component")
-            return nodes.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        # Then pairs of different components in buckets that hold several.
+        def labelled(found: DataFrame) -> DataFrame:
+            known = nodes.select("doc").join(found.toDF("doc", "component"), "doc", "left")
+            return known.select("doc", F.coalesce("component", "doc").alias("component"))
 
-        placed = work.stage(shared.select("bucket", "doc").join(labelled().drop("weight"), "doc"))
+        found = components(links, work)
+        placed = shared.select("bucket", "doc").join(labelled(found), "doc")
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        placed = work.stage(placed.join(mixed.select("bucket"), "bucket"))
+        placed = work.stage(placed.join(mixed.select("bucket"), "bucket").join(nodes.drop("weight"), "doc"))
         a, b = (placed.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "sketch", "parity", "bands", "component"))) for s in "ab")
         first = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")  # a pair comes from one bucket only
         open_pairs = a.join(b, "bucket").where(F.col("component_a") < F.col("component_b")).where(may_link(percent / 100) & first)
@@ -225,13 +225,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id") ->
                 differing_bits("sketch_a", "sketch_b").alias("bits"),
             )
         )
-        if not open_pairs.isEmpty():
+        links, rest = found.toDF("a", "b"), open_pairs.select("a", "b")
+        if open_pairs.count() > nodes.count():
+            # So many are mostly pairs of the same components: the likeliest of each two may join them.
             best = open_pairs.groupBy("component_a", "component_b").agg(F.min(F.struct("bits", "a", "b")).alias("p"))
-            links = work.stage(links.union(confirm(work.stage(best.select("p.a", "p.b")), docs, key, percent, work)))
-            now = work.stage(labelled().select("doc", "component"))
-            rest = open_pairs.select("a", "b").join(now.toDF("a", "to_a"), "a").join(now.toDF("b", "to_b"), "b")
+            links = links.union(confirm(work.stage(best.select("p.a", "p.b")), docs, key, percent, work))
+            now = components(links, work)
+            links, now = now.toDF("a", "b"), work.stage(labelled(now))
+            rest = rest.join(now.toDF("a", "to_a"), "a").join(now.toDF("b", "to_b"), "b")
             rest = work.stage(rest.where("to_a != to_b").select("a", "b"))
-            links = links.union(confirm(rest, docs, key, percent, work))
+        links = links.union(confirm(rest, docs, key, percent, work))
 
         found = components(links.union(same), work).toDF("doc", "component")
         label = F.coalesce("component", "doc")
