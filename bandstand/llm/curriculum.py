@@ -48,15 +48,21 @@ def position(done: Column, first: Column, last: Column) -> Column:
     return done * (first + last) / (first + root)
 
 
+def copies(max_repeats: int) -> Column:
+    """Where the copies of a document lie that begin before ``repeats``; ``place`` is where the first one lies, from 0 to 1."""
+    return F.filter(F.array(*[F.col("place") + k for k in range(max_repeats)]), lambda at: at < F.col("repeats"))
+
+
 def assign(docs: DataFrame, schedule: DataFrame, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Give ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``size`` is the number of words, ``taken`` the words that the mix takes of the document, and
     ``positions`` has one entry for each copy. ``schedule`` has a row (source, first, last) with positive
     weights for each source, NULL included; a source without one raises an error. Documents are drawn
-    by a keyed hash, so reruns agree. Those above a hundredth of their source come last in each
-    repeat, so that a take ends among small ones. NULL or empty text is never taken. One row comes
-    out for each row of ``docs``; other columns are ignored.
+    by a keyed hash, so reruns agree. Those above a hundredth of their source are drawn apart, up to
+    their share of the target, and the small ones fill what is left, so that a take ends among small
+    ones and long documents are as likely to be in it. Both kinds spread over the whole order. NULL or
+    empty text is never taken. One row comes out for each row of ``docs``; other columns are ignored.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -68,20 +74,34 @@ def assign(docs: DataFrame, schedule: DataFrame, max_repeats: int = 3, seed: int
         missing = F.raise_error(F.concat(F.lit("no schedule for source "), F.coalesce("source", F.lit("NULL")))).cast("double")
         totals = work.stage(share_out(totals.withColumn("weight", F.coalesce("weight", missing)), max_repeats)).withColumnRenamed("source", "of")
 
+        placed = sized.join(totals, F.col("source").eqNullSafe(F.col("of"))).drop("of")
         large = F.col("size") * 100 > F.col("source_size")
-        part = F.when(large, PARTS).otherwise(F.pmod("draw", F.lit(PARTS)))
-        placed = sized.join(totals, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("part", part)
-        parts = placed.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-        parts = parts.withColumn("before", running("part_size", Window.partitionBy("source").orderBy("part")))
-        parts = parts.select(F.col("source").alias("of"), F.col("part").alias("of_part"), "before")
-        inside = Window.partitionBy("source", "part").orderBy(F.when(large, F.col("size")), "draw", "doc_id")
-        placed = placed.withColumn("inside", running("size", inside))
-        placed = placed.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
-
-        middle = F.col("before") + F.col("inside") + F.col("size") / 2
-        ends = F.array(*[middle + F.col("source_size") * k for k in range(max_repeats)])
-        taken = F.when(F.col("size") > 0, F.filter(ends, lambda at: at < F.col("target"))).otherwise(F.array().cast("array<double>"))
-        positions = F.transform(taken, lambda at: position(at / F.col("target"), F.col("first"), F.col("last")))
+        columns = [*placed.columns, "place", "repeats"]
+
+        # Large documents, at most 99 of a source. A drawn point inside each decides on which side of the end it falls.
+        point = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("point")), F.lit(1 << 30)) / (1 << 30)
+        few = placed.where(large).withColumn("inside", running("size", Window.partitionBy("source").orderBy("draw", "doc_id")))
+        few = few.withColumn("place", (F.col("inside") + F.col("size") * point) / F.sum("size").over(Window.partitionBy("source")))
+        few = work.stage(few.withColumn("repeats", F.col("target") / F.col("source_size")).select(columns))
+        held = few.groupBy(F.col("source").alias("of")).agg(
+            F.sum("size").alias("large_size"), F.sum(F.col("size") * F.size(copies(max_repeats))).alias("large_taken")
+        )
+
+        # Small documents fill what the large ones leave of the target.
+        rest = placed.where(~large).withColumn("part", F.pmod("draw", F.lit(PARTS)))
+        parts = rest.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+        whole = Window.partitionBy("source")
+        parts = parts.withColumn("before", running("part_size", whole.orderBy("part"))).withColumn("small_size", F.sum("part_size").over(whole))
+        parts = parts.join(held, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+        parts = parts.select(F.col("source").alias("of"), F.col("part").alias("of_part"), "before", "small_size", F.coalesce("large_taken", F.lit(0)).alias("large_taken"))
+        rest = rest.withColumn("inside", running("size", Window.partitionBy("source", "part").orderBy("draw", "doc_id")))
+        rest = rest.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+        rest = rest.withColumn("place", F.try_divide(F.col("before") + F.col("inside") + F.col("size") / 2, "small_size"))
+        left = F.try_divide(F.col("target") - F.col("large_taken"), "small_size")
+        placed = rest.withColumn("repeats", F.least(left, F.lit(float(max_repeats)))).select(columns).unionByName(few)
+
+        taken = F.when(F.col("size") > 0, copies(max_repeats)).otherwise(F.array().cast("array<double>"))
+        positions = F.transform(taken, lambda at: position(at / F.col("repeats"), F.col("first"), F.col("last")))
         out = placed.withColumn("positions", positions).withColumn("taken", F.size("positions") * F.col("size"))
         return out.select("doc_id", "source", "size", "source_size", "target", F.col("taken").cast("bigint"), "positions").checkpoint()
 

@@ -62,6 +62,22 @@ def test_mix_meets_its_targets(spark):
     assert curriculum.mix(docs.where("false"), schedule).count() == 0
 
 
+def test_thinned_sources_give_long_documents_too(spark):
+    rows = [(i, "w " * (200 if i % 40 == 0 else 1 + i % 7), "a") for i in range(1200)] + [(2000 + i, "w " * 9, "b") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    schedule = spark.createDataFrame([("a", 1.0, 1.0), ("b", 2.0, 2.0)], "source string, first double, last double")
+    seen = set()
+    for seed in range(4):
+        found = curriculum.assign(docs, schedule, seed=seed).where("source = 'a'").collect()
+        long = [r for r in found if r.size == 200]
+        share = found[0].target / found[0].source_size
+        assert share < 0.7 and abs(sum(r.taken for r in found) - found[0].target) <= 8
+        assert abs(sum(r.taken for r in long) - share * 200 * len(long)) <= 200
+        assert min(p for r in long for p in r.positions) < 0.3
+        seen |= {r.doc_id for r in long if r.taken}
+    assert len(seen) > 20
+
+
 def test_positions_invert_the_weights():
     t = np.linspace(0, 1, 11)
     for first, last in ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5)):
