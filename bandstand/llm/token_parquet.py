@@ -43,7 +43,8 @@ class ChunkEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        chunks = [CHUNK.findall((t or "").encode().lower().decode()) for t in texts]
+        # Special tokens match in their own case only, so a text that may hold one keeps its case.
+        chunks = [CHUNK.findall(t if "<|" in t else t.encode().lower().decode()) if t else [] for t in texts]
         if len(self.known) > HELD_CHUNKS:
             self.known.clear()
         new = list(set().union(*chunks).difference(self.known))

@@ -174,10 +174,12 @@ def test_stored_tokens(spark, odd, scratch_dir):
     from tokenizers import Tokenizer
 
     path = tokenizer_file("word_bpe_49k.json")
+    marked = "Some WORDS. <|ENDOFTEXT|> <|EndOfText|>, a<|STARTOFTEXT|>B <|endoftext|>"  # made up
+    odd = odd.union(make_docs(spark, [marked]).withColumn("doc_id", F.lit(len(ODD)).cast("bigint")))
     token_parquet.write_tokens(odd, f"{scratch_dir}/t", path, end_id=1)
     rows = token_parquet.checksums(token_parquet.with_starts(spark.read.parquet(f"{scratch_dir}/t"))).orderBy("start").collect()
     tokenizer, start = Tokenizer.from_file(path), 0
-    for r, (i, text) in zip(rows, sorted([*enumerate(ODD), (5, "one"), (5, "one")], key=lambda x: x[0]), strict=True):
+    for r, (i, text) in zip(rows, sorted([*enumerate([*ODD, marked]), (5, "one"), (5, "one")], key=lambda x: x[0]), strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         assert tuple(r) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
