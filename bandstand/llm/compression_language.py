@@ -42,12 +42,15 @@ def letters(text: str | None) -> bytes:
 def learn_dictionaries(labelled: DataFrame, per_language: int = 400, sample_chars: int = 300) -> dict[str, bytes]:
     """Dictionary content for each value of ``lang``.
 
-    The sample is bounded: ``sample_chars`` characters of each of ``per_language`` texts, drawn in
-    the order of a hash of the text. Rows without language or text teach nothing.
+    The sample is bounded: ``sample_chars`` characters of each of ``per_language`` different texts,
+    drawn in the order of a hash of the text. The hash also picks the place of the characters, so that
+    headers which many texts share do not fill the sample. Rows without language or text teach nothing.
     """
+    draw = F.xxhash64("text")
+    start = F.pmod(draw, F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
     sample = labelled.where("lang is not null and text is not null").select(
-        "lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("draw")
-    )
+        "lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"), draw.alias("draw")
+    ).distinct()
     ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     texts: dict[str, list[bytes]] = {}
     for row in ranked.where(F.col("rank") <= per_language).orderBy("lang", "rank").collect():

@@ -136,6 +136,14 @@ def test_language_of_held_out_and_odd_documents(spark, odd):
     assert {r.lang_pred for r in compression_language.identify(odd, {}).collect()} == {"und"}
 
 
+def test_dictionaries_hold_each_text_once_and_more_than_headers(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(1000 + i))
+    texts = ["header " * 50 + f"{name(i)} " * 200 for i in range(60)]
+    docs = make_docs(spark, texts + texts[:20] * 50)
+    found = compression_language.learn_dictionaries(docs, per_language=60)["en"].decode()
+    assert sum(name(i) in found for i in range(60)) > 40
+
+
 def test_lattice_adds_up_all_segmentations():
     words = subword_lattice.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     lattice = subword_lattice.Lattice(words, words.scores[None])
