@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def number_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Add the place of each row in a table just read from Parquet files, in the order of the files' names.
+
+    It does not depend on how the rows were cut into files. Rows are not moved.
+    """
+    rows = stored.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = stored.groupBy(F.col("_metadata.file_name").alias("__file")).agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select("__file", F.coalesce(before, F.lit(0)).alias("__before"))  # one row for each file
+    placed = rows.join(F.broadcast(files), "__file")
+    return placed.select(*stored.columns, (F.col("__before") + F.col("__row")).alias(name))
+
+
 def per_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]):
     """A function for ``mapInArrow`` that applies ``make()``, built once per task, to each batch."""
 

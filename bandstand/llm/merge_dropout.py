@@ -2,8 +2,9 @@
 
 A byte-pair model normally splits a word the same way each time. Dropout skips some candidate
 merges, so that a model sees several segmentations of a word. Here a keyed hash of the candidate,
-its position and the seed decides what is skipped, so a rerun or a redone task gives the same ids,
-and another seed gives others. Every segmentation decodes to the text it came from.
+its position, the document, the place of the word in it and the seed decides what is skipped. So each
+occurrence of a word is split anew, yet a rerun or a redone task gives the same ids. Every segmentation
+decodes to the text it came from.
 """
 
 from __future__ import annotations
@@ -11,28 +12,35 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bandstand.llm.common import per_batch
+from bandstand.llm.common import mix64, per_batch
 
 SPACE = "▁"  # how pieces write a blank
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 CACHED_UNITS = 150_000
 SHORT = 32  # longer units go through an agenda of their own
-GROUP_CHARS = 2_000_000  # about so much text is encoded together
+GROUP_CHARS = 1_000_000  # about so much text is encoded together
 
 
 M32 = 0xFFFFFFFF
 
 
-def skip_draw(merged, position, key):
+def spot(merged, position):
+    """A candidate merge as one number; takes plain integers or arrays."""
+    return (merged * 0x9E3779B1 + position * 0x85EBCA77) & M32
+
+
+def skip_draw(spot, key):
     """A number in ``[0, 2**32)`` keyed by a candidate merge; takes plain integers or arrays."""
-    x = (merged * 0x9E3779B1 + position * 0x85EBCA77 + key) & M32
+    x = (spot + key) & M32
     x = ((x ^ (x >> 15)) * 0x2C1B3C6D) & M32
     return ((x ^ (x >> 12)) * 0x297A2D39) & M32
 
@@ -106,7 +114,7 @@ class PieceModel:
             j = after[i]
             if j >= n or parts[i] < 0 or pairs.get((parts[i], parts[j])) != m:
                 continue  # one side has been merged into another piece since
-            if skip_draw(m, i, key) < limit:
+            if skip_draw(spot(m, i), key) < limit:
                 continue
             parts[i], parts[j] = m, -1
             after[i] = k = after[j]
@@ -118,17 +126,18 @@ class PieceModel:
                 heappush(agenda, (cost[x], h, x))
         return [(i, p) for i, p in enumerate(parts) if p >= 0]
 
-    def merge_all(self, parts: np.ndarray, dropout: float, keys: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    def merge_all(self, parts: np.ndarray, dropout: float, keys: np.ndarray, made: list | None = None) -> list[tuple[np.ndarray, ...]]:
         """The same for many short units, one a row: each round takes every row's best merge.
 
-        Returns (rows, positions, pieces) of the rows that ended, round by round.
+        Returns (rows, positions, pieces) of the rows that ended, round by round. ``made`` collects the
+        (rows, spots) of the merges.
         """
         limit = int(dropout * 2**32)
 
         def candidates(left, right, position, key):
             m = self.merged(left, right)
             if limit:
-                m[skip_draw(m, position, key) < limit] = self.none
+                m[skip_draw(spot(m, position), key) < limit] = self.none
             return m
 
         rows, width, done = np.arange(len(parts)), parts.shape[1], []
@@ -142,6 +151,8 @@ class PieceModel:
                 done.append((rows[~go], at[~go], parts[~go]))
                 rows, keys, best, parts, at, merges = rows[go], keys[go], best[go], parts[go], at[go], merges[go]
             each, width = np.arange(len(rows)), width - 1
+            if made is not None:
+                made.append((rows, spot(merges[each, best], at[each, best])))
             parts[each, best] = merges[each, best]
             columns = np.arange(width) + (np.arange(width) > best[:, None])
             parts, at = np.take_along_axis(parts, columns, 1), np.take_along_axis(at, columns, 1)
@@ -151,8 +162,11 @@ class PieceModel:
                 merges[e, i] = candidates(parts[e, i], parts[e, i + 1], at[e, i], keys[e])
         return done
 
-    def segment(self, units: list[str], dropout: float, keys: list[int]) -> list[bytes]:
-        """Ids of each unit as 32-bit integers; characters without a piece become their bytes."""
+    def segment(self, units: list[str], dropout: float, keys: list[int], made: list | None = None) -> list[bytes]:
+        """Ids of each unit as 32-bit integers; characters without a piece become their bytes.
+
+        ``made`` collects the (units, spots) of the merges in short units.
+        """
         sizes = np.array([len(u) for u in units])
         points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
         starts, keys, out = np.cumsum(sizes) - sizes, np.array(keys, np.int64), [b""] * len(units)
@@ -170,7 +184,11 @@ class PieceModel:
         for size in range(1, SHORT + 1):
             own = order[cuts[size - 1] : cuts[size]]
             parts = self.chars[points[starts[own][:, None] + np.arange(size)]]
-            for rows, at, pieces in self.merge_all(parts, dropout, keys[own]) if len(own) else ():
+            merged: list | None = None if made is None else []
+            ended = self.merge_all(parts, dropout, keys[own], merged) if len(own) else []
+            if merged:
+                made += [(own[rows], spots) for rows, spots in merged]
+            for rows, at, pieces in ended:
                 plain = ~(pieces == self.none).any(1)
                 flat, width = pieces[plain].astype(np.int32).tobytes(), 4 * pieces.shape[1]
                 for n, unit in enumerate(own[rows[plain]].tolist()):
@@ -192,64 +210,98 @@ def load_model(path: str) -> PieceModel:
 
 
 class Encoder:
-    """Encodes texts in groups; remembers what units gave, since a unit has ``draws`` segmentations."""
-
-    def __init__(self, path: str, dropout: float, seed: int, draws: int):
-        self.model, self.dropout, self.draws = load_model(path), dropout, draws if dropout else 1
-        self.keys = [xxhash.xxh32_intdigest(f"{seed}:{k}") for k in range(self.draws)]
-        self.known: list[dict[str, bytes]] = [{} for _ in self.keys]
-
-    def encode(self, texts: list[str], starts: list[int]) -> list[np.ndarray]:
-        """Ids of each text; its units take the draws in turn, beginning at its number in ``starts``."""
-        units = [UNIT.findall(" " + t) if t else [] for t in texts]
-        missing: list[set[str]] = [set() for _ in self.keys]
-        for found, start in zip(units, starts):
-            for k in range(self.draws):
-                missing[(start + k) % self.draws].update(found[k :: self.draws])
-        for k, known in enumerate(self.known):
-            if len(known) > CACHED_UNITS // self.draws:
-                known.clear()
-            new = list(missing[k].difference(known))
-            known.update(zip(new, self.model.segment(new, self.dropout, [self.keys[k]] * len(new)) if new else ()))
-        out = []
-        for found, start in zip(units, starts):
-            ids = [b""] * len(found)
-            for k in range(self.draws):
-                ids[k :: self.draws] = map(self.known[(start + k) % self.draws].__getitem__, found[k :: self.draws])
-            out.append(np.frombuffer(b"".join(ids), np.int32))
+    """Encodes texts in groups. Each word of a text has its own key for what is skipped.
+
+    Of up to ``held`` units it remembers what no key changes: the ids without dropout, and the merges
+    that led there. Where a key skips none of these merges, the ids are the same. Number 0 stands for all
+    long units, which are always split anew under dropout.
+    """
+
+    def __init__(self, path: str, dropout: float, seed: int, held: int = CACHED_UNITS):
+        self.model, self.dropout, self.held = load_model(path), dropout, held
+        self.seed = np.uint64(xxhash.xxh64_intdigest(str(seed)))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.plain: list[bytes] = [b""]
+        self.spots, self.ends = np.zeros(0, np.int64), np.zeros(2, np.int64)
+
+    def meet(self, units: set[str]) -> None:
+        """Work out what to remember of all new units at once."""
+        if len(self.known) > self.held:
+            self.forget()
+        new, made = list(units.difference(self.known)), []
+        if self.dropout:
+            self.known.update((u, 0) for u in new if len(u) > SHORT)
+            new = [u for u in new if len(u) <= SHORT]
+        if not new:
+            return
+        self.known.update(zip(new, range(len(self.plain), len(self.plain) + len(new))))
+        self.plain += self.model.segment(new, 0, [0] * len(new), made)
+        own, spots = (np.concatenate(x) for x in zip(*made)) if made else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.bincount(own, minlength=len(new))))
+        self.spots = np.append(self.spots, spots[np.argsort(own, kind="stable")])
+
+    def touched(self, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Which of the known units ``at`` lose one of their merges under their keys."""
+        counts = self.ends[at + 1] - self.ends[at]
+        of = np.repeat(np.arange(len(at)), counts)
+        spots = self.spots[np.arange(len(of)) + np.repeat(self.ends[at] - (np.cumsum(counts) - counts), counts)]
+        out = np.zeros(len(at), bool)
+        out[of[skip_draw(spots, keys[of]) < int(self.dropout * 2**32)]] = True
         return out
 
+    def encode(self, texts: list[str | None], keys: list[int]) -> list[np.ndarray]:
+        """Ids of each text; its number in ``keys`` and the place of a word in it decide what is skipped there."""
+        found = [UNIT.findall(" " + t) if t else [] for t in texts]
+        units, sizes = list(chain.from_iterable(found)), np.array([len(x) for x in found], np.int64)
+        self.meet(set(units))
+        at = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        ids = list(map(self.plain.__getitem__, at.tolist()))
+        if self.dropout:
+            starts = np.cumsum(sizes) - sizes
+            place = np.arange(len(units)) - np.repeat(starts, sizes)
+            own = np.repeat(mix64(np.array(keys, np.uint64) ^ self.seed), sizes)
+            own = (mix64(own + place.astype(np.uint64)) & np.uint64(M32)).astype(np.int64)
+            anew = np.nonzero((at == 0) | self.touched(at, own))[0]
+            split = self.model.segment([units[i] for i in anew.tolist()], self.dropout, own[anew]) if len(anew) else ()
+            for i, x in zip(anew.tolist(), split):
+                ids[i] = x
+        ends = np.cumsum(sizes).tolist()
+        return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip([0, *ends], ends)]
+
 
 def encode(
     docs: DataFrame,
     model_path: str,
     dropout: float = 0.1,
     seed: int = 0,
-    draws: int = 2,
     key: str = "doc_id",
     verify: bool = False,
+    copy: str | None = None,
 ) -> DataFrame:
     """Give ``key`` and ``token_ids`` of every whole text, one row for each row of ``docs``.
 
-    ``draws`` bounds the segmentations one word takes under one seed; which comes first depends on
-    the row's key, so copies under other keys and repeats inside a text differ. Dropout 0 gives the
-    model's own segmentation. ``verify`` adds ``lossless``: whether the ids decode to the text. NULL
-    text gives NULL, empty text no ids. Repeated rows give equal rows, a NULL key is kept, and other
-    columns are ignored.
+    Each occurrence of a word is split on its own, by the row's key and the place in the text. Copies
+    under one key differ if the column ``copy`` numbers them. Dropout 0 gives the model's own
+    segmentation. ``verify`` adds ``lossless``: whether the ids decode to the text. NULL text gives
+    NULL, empty text no ids. Repeated rows give equal rows, a NULL key is kept, and other columns are
+    ignored.
     """
-    slim = docs.select(key, "text")
+    slim = docs.select(key, "text", (F.col(copy) if copy else F.lit(0)).cast("bigint").alias("__copy"))
 
     def make():
-        encoder = Encoder(model_path, dropout, seed, draws)
+        encoder = Encoder(model_path, dropout, seed)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, texts = batch.columns
-            starts = [xxhash.xxh32_intdigest(str(k)) for k in keys.to_pylist()]
+            keys, texts, copies = batch.columns
+            drawn = [xxhash.xxh64_intdigest(f"{n}:{k}") for k, n in zip(keys.to_pylist(), copies.to_pylist())]
             texts, ids = texts.to_pylist(), []
             ends = np.cumsum([len(t or "") for t in texts]) // GROUP_CHARS
             for own in np.split(np.arange(len(texts)), np.nonzero(np.diff(ends))[0] + 1):
                 group = slice(own[0], own[-1] + 1)
-                coded = encoder.encode(texts[group], starts[group])
+                coded = encoder.encode(texts[group], drawn[group])
                 ids += [None if t is None else x for t, x in zip(texts[group], coded)]
             out = [keys, pa.array(ids, pa.list_(pa.int32()))]
             if verify:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.llm import compression_language, curriculum, merge_dropout, odd_sketch, quality_trees
-from bandstand.llm.common import tokenizer_file
+from bandstand.llm.common import number_rows, tokenizer_file
 from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
@@ -35,8 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, one row for each copy in the mix."""
-    return merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Token ids of each document, one row for each copy in the mix.
+
+    The place in the training order tells copies apart, so that each is split in its own way.
+    """
+    return merge_dropout.encode(number_rows(docs, "place"), tokenizer_file("piece_bpe_32k.model"), copy="place")
 
 
 STAGES = [

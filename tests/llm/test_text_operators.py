@@ -51,6 +51,34 @@ def test_dropout_follows_the_seed_and_zero_is_the_models_own():
     assert encode(0.4, 1) == encode(0.4, 1) != encode(0.4, 2)
 
 
+def test_each_occurrence_is_split_anew():
+    path, word = tokenizer_file("piece_bpe_32k.model"), "internationalisation"
+    encoder = merge_dropout.Encoder(path, 0.3, 1)
+    alone = {tuple(encoder.encode([word], [k])[0].tolist()) for k in range(50)}
+    inside = encoder.encode([f"{word}\n" * 50], [0])[0].tolist()
+    line = inside[-1]
+    assert len(alone) > 10 and len({tuple(x.split()) for x in " ".join(map(str, inside)).split(f" {line}")}) > 10
+    text, model = "understandable words of some length " * 20, encoder.model
+    units = merge_dropout.UNIT.findall(" " + text)
+    keys = np.arange(len(units)) * 7919
+    encoder.meet(set(units))
+    at = np.array([encoder.known[u] for u in units])
+    split = model.segment(units, 0.3, keys)
+    assert all(s == encoder.plain[i] for s, i, t in zip(split, at, encoder.touched(at, keys)) if not t)
+
+
+def test_copies_are_split_by_their_place(spark, scratch_dir):
+    import corpus_pipeline
+
+    docs = make_docs(spark, ["understandable internationalisation of words"]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    found = []
+    for files in (1, 3):
+        docs.repartitionByRange(files, "n").write.parquet(f"{scratch_dir}/{files}")
+        rows = corpus_pipeline.encode_tokens(spark, spark.read.parquet(f"{scratch_dir}/{files}"), "")
+        found.append(sorted(tuple(r.token_ids) for r in rows.collect()))
+    assert found[0] == found[1] and len(set(found[0])) > 3
+
+
 def test_long_units_merge_like_short_ones():
     model = merge_dropout.load_model(tokenizer_file("piece_bpe_32k.model"))
     for word in [" understanding", " thonerestion", "a", " internationally."]:
