@@ -121,10 +121,11 @@ def read_back(windows: DataFrame) -> DataFrame:
     and ``loss_sha256`` (of all text under the loss mask) and ``formatted_chars``.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = pa.schema([(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names])
     slim = windows.select("conv_id", "window", "text", "n_repeated", "loss").repartition("conv_id").sortWithinPartitions("conv_id", "window")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, turns, loss, sums = None, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+        started, now, turns, loss, sums = False, None, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
 
         def row() -> tuple:
             return now, sums[0], turns.hexdigest(), sums[1], loss.hexdigest(), sums[2]
@@ -132,10 +133,10 @@ def read_back(windows: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             for conv_id, _, text, repeated, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                if conv_id != now:
-                    if now is not None:
+                if not started or conv_id != now:
+                    if started:
                         done.append(row())
-                    now, turns, loss, sums = conv_id, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+                    started, now, turns, loss, sums = True, conv_id, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
                 for role, said in MARKED.findall(text)[repeated:]:
                     turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
                     sums[0] += 1
@@ -145,9 +146,9 @@ def read_back(windows: DataFrame) -> DataFrame:
                     sums[1] += len(said)
                 sums[2] += len(text)
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
-        if now is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in row()], names)
+                yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, r)) for r in done], kinds)
+        if started:
+            yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, row()))], kinds)
 
     schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return slim.mapInArrow(run, schema)

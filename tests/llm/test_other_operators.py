@@ -40,6 +40,9 @@ def test_windows_hold_each_turn_once(spark):
     assert len(own) > 3 and all("be brief" in w.text and w.n_tokens <= 300 for w in own) and any(w.n_repeated > 1 for w in own)
     assert {r.conv_id: r.n_turns for r in chat_windows.read_back(windows).collect()} == {1: 60, 2: 4}
     assert chat_windows.read_back(windows.where("false")).count() == 0
+    unnamed = rows.withColumn("conv_id", F.when(F.col("conv_id") == 1, F.col("conv_id")))
+    windows = chat_windows.format_windows(unnamed, tokenizer_file("byte_bpe_50k.json"), budget=300, history=60)
+    assert {r.conv_id: r.n_turns for r in chat_windows.read_back(windows.coalesce(1)).collect()} == {1: 60, None: 4}
 
 
 def test_mix_meets_its_targets(spark):
