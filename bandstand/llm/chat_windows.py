@@ -81,6 +81,25 @@ class Windows:
         return out | {"n_tokens": self.sums[-1], "loss": loss}
 
 
+def count_tokens(turns: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``size``, the tokens of each formatted turn, to rows (conv_id, turn, role, text), wherever they lie."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                marked = [f"{TURN}{escape(r)}{TEXT}{escape(t)}{END}\n" for r, t in zip(*(c.to_pylist() for c in part.columns[2:]))]
+                sizes = [len(x.ids) for x in tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sizes, pa.int64())], [*part.schema.names, "size"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in turns.schema)
+    return turns.mapInArrow(run, f"{kinds}, size bigint")
+
+
 def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, history: int = 256) -> DataFrame:
     """Format rows (conv_id, turn, role, text) into windows of at most ``budget`` tokens.
 
@@ -90,28 +109,24 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hi
     rows are kept, and other columns are ignored.
     """
     slim = turns.select(F.col("conv_id").cast("bigint"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    slim = slim.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    sized = count_tokens(slim, tokenizer_path).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, now = Tokenizer.from_file(tokenizer_path), None
+        now = None
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
-                ids, _, roles, texts = (c.to_pylist() for c in batch.slice(i, 500).columns)
-                marked = [f"{TURN}{escape(r)}{TEXT}{escape(t)}{END}\n" for r, t in zip(roles, texts)]
-                sizes, out = [len(x.ids) for x in tokenizer.encode_batch_fast(marked, add_special_tokens=False)], []
-                for conv_id, *turn in zip(ids, roles, texts, sizes):
+                ids, _, *turn = (c.to_pylist() for c in batch.slice(i, 500).columns)
+                out = []
+                for conv_id, *one in zip(ids, *turn):
                     if now is None or now.conv_id != conv_id:
                         out.append(now and now.close())
                         now = Windows(conv_id, budget, history)
-                    out.append(now.add(tuple(turn)))
+                    out.append(now.add(tuple(one)))
                 yield pa.RecordBatch.from_pylist([x for x in out if x], TYPE)
         if now:
             yield pa.RecordBatch.from_pylist([now.close()], TYPE)
 
-    return slim.mapInArrow(run, SCHEMA)
+    return sized.mapInArrow(run, SCHEMA)
 
 
 def read_back(windows: DataFrame) -> DataFrame:

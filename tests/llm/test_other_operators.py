@@ -45,6 +45,13 @@ def test_windows_hold_each_turn_once(spark):
     assert {r.conv_id: r.n_turns for r in chat_windows.read_back(windows.coalesce(1)).collect()} == {1: 60, None: 4}
 
 
+def test_turns_are_encoded_where_they_lie(spark):
+    rows = spark.createDataFrame([(1, n, "user", "hello") for n in range(40)], "conv_id bigint, turn bigint, role string, text string")
+    windows = chat_windows.format_windows(rows.repartition(4), tokenizer_file("byte_bpe_50k.json"))
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("RepartitionByExpression") < plan.rindex("MapInArrow")
+
+
 def test_mix_meets_its_targets(spark):
     sources = {"a": 300, "b": 400, "c": 40, None: 900}
     rows = [(1000 * n + i, "w " * (1 + i % 7), s) for n, (s, size) in enumerate(sources.items()) for i in range(size)]
