@@ -2,8 +2,8 @@
 
 The pieces and their first weights come from an existing vocabulary; the weights are then fitted to
 the corpus, apart for each language. A forward recursion in log space over all positions of a word sums
-over its segmentations, so that a text's probability does not hang on one way to split it. Frequent
-words are pieces of their own. A document is a mixture over the languages, and each of its words grows
+over its segmentations, so that a text's probability does not hang on one way to split it. All words
+learned from are pieces of their own. A document is a mixture over the languages, and each of its words grows
 likelier with every time that the document has used it.
 
 Memory stays bounded at any corpus size: only words above a fixed share of their language's words are
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,7 @@ class Model:
     counts: np.ndarray
     words: np.ndarray  # words and ends learned from
     documents: np.ndarray
+    spelled: np.ndarray  # share of words that is spelled out in pieces
     distinct: int
 
     @property
@@ -182,43 +184,45 @@ class Model:
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
-DISCOUNT = 0.75  # taken off each frequent word's count, to be spelled out in pieces
+DISCOUNT = 0.75  # taken off each word's count, to be spelled out in pieces
 
 
 def learn(docs: DataFrame, vocabulary_path: str, work: WorkFolder, frequent_share: float = 2e-6, rounds: int = 2) -> tuple[Model, DataFrame]:
-    """Fit the model to all of ``docs`` (lang, text); also give the table (``word``, ``count``) of all words.
+    """Fit the model to all of ``docs`` (lang, text); also give the table (``word``, ``count``, ``by``) of all words.
 
+    ``by`` has the counts by language.
     A word is held by every task if it makes up ``frequent_share`` of its language's words, which at
     most 1 / ``frequent_share`` words of a language can do.
     """
     vocabulary = load_vocabulary(vocabulary_path)
     counted = work.stage(count_words(docs))
-    sizes = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
+    sizes = {r["lang"]: (r["n"], r["distinct"]) for r in counted.groupBy("lang").agg(F.sum("count").alias("n"), F.count("word").alias("distinct")).collect()}
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     documents = {r["lang"]: r["n"] for r in docs.groupBy(lang).agg(F.count(F.lit(1)).alias("n")).collect()}
     langs = sorted(documents) or [""]
     ends = np.array([documents.get(x, 0) for x in langs], float)
-    n = np.array([sizes.get(x, 0) for x in langs]) + ends
+    learned, distinct = np.array([sizes.get(x, (0, 0)) for x in langs]).T
+    n = learned + ends
     least = F.create_map(*[F.lit(x) for lang, size in zip(langs, n) for x in (lang, float(max(2, frequent_share * size)))])
     is_frequent = F.col("count") >= least[F.col("lang")]
 
-    totals = work.stage(counted.groupBy("word").agg(F.sum("count").alias("count"), F.max(is_frequent).alias("frequent"), F.collect_list(F.struct("lang", "count")).alias("by")))
+    number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")) - 1
+    totals = work.stage(counted.groupBy("word").agg(F.sum("count").alias("count"), F.max(is_frequent).alias("frequent"), F.collect_list(F.struct(number.alias("lang"), "count")).alias("by")))
     rows = totals.where("frequent").select("word", "by").collect()
     counts = np.zeros((len(langs), len(rows)))
     for column, row in enumerate(rows):
         for lang, count in row["by"]:
-            counts[langs.index(lang), column] = count
+            counts[lang, column] = count
     frequent = {bytes(r["word"]): i for i, r in enumerate(rows)}
 
-    # Pieces are fitted to what frequent words leave: rare words in full, and the discount of the others.
-    spelled = totals.select("word", F.explode("by").alias("x"), "frequent").select(
-        "x.lang", "word", F.when(F.col("frequent"), F.least(F.lit(DISCOUNT), F.col("x.count"))).otherwise(F.col("x.count")).alias("count")
-    )
+    # Pieces are fitted to the discount, which is what they have to spell.
+    spelled = counted.select("lang", "word", F.least(F.lit(DISCOUNT), "count").alias("count"))
     pieces = np.tile(vocabulary.scores, (len(langs), 1))
     for _ in range(rounds):
         pieces = refit(spelled, langs, pieces, vocabulary_path)
-    distinct = totals.count() + bool(ends.sum())
-    return Model(vocabulary_path, pieces, frequent, counts, n, ends, distinct), totals.select("word", "count")
+    share = 1 - (learned - DISCOUNT * distinct + ends) / np.maximum(n, 1)
+    tokens = totals.count() + bool(ends.sum())
+    return Model(vocabulary_path, pieces, frequent, counts, n, ends, share, tokens), totals.select("word", "count", "by")
 
 
 def refit(spelled: DataFrame, langs: list[str], pieces: np.ndarray, vocabulary_path: str) -> np.ndarray:
@@ -245,50 +249,57 @@ def refit(spelled: DataFrame, langs: list[str], pieces: np.ndarray, vocabulary_p
 
 
 class Scorer:
-    """Scores texts under a model; remembers the probabilities of words it has met."""
+    """Scores texts under a model, in two steps: the words it holds, and the others once their counts are there."""
 
     def __init__(self, model: Model, own_words: float):
         self.model, self.own_words = model, own_words
         self.lattice = Lattice(load_vocabulary(model.vocabulary_path), model.pieces)
-        size = np.maximum(model.words, 1)[:, None]
-        self.whole = np.maximum(model.counts - DISCOUNT, 0) / size
-        self.spelled = 1 - self.whole.sum(1, keepdims=True) - model.documents[:, None] / size
-        self.end = (model.documents + 0.5) / (size[:, 0] + 0.5)
+        self.size = np.maximum(model.words, 1)
+        self.end = (model.documents + 0.5) / (self.size + 0.5)
         self.shares = np.log10((model.documents + 0.5) / (model.documents + 0.5).sum())
-        self.totals = model.counts.sum(0)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.probabilities, self.counts = np.zeros((len(self.shares), 0)), np.zeros(0)
-
-    def meet(self, texts: list[list[bytes]]) -> None:
-        """Work out the probabilities of all new words of some texts at once."""
-        if len(self.known) > HELD_WORDS:
-            self.forget()
-        new = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found = np.exp(self.lattice.log_probabilities(new)) * self.spelled
-        at = np.array([self.model.frequent.get(w, -1) for w in new], np.int64)
-        found[:, at >= 0] += self.whole[:, at[at >= 0]]
-        self.probabilities = np.concatenate([self.probabilities, np.maximum(found, 1e-300)], 1)
-        self.counts = np.append(self.counts, np.where(at >= 0, np.append(self.totals, 0)[at], -1))
-
-    def score(self, found: list[bytes]) -> tuple[float, float, int, list[bytes]]:
-        """log10 probability; base score and number of the frequent words and the end; the other words."""
-        at = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-        order, before = np.argsort(at, kind="stable"), np.zeros(len(at))
-        place = np.arange(len(at))
+        self.held, self.totals = list(model.frequent), model.counts.sum(0)
+        self.probabilities = np.full(model.counts.shape, np.nan)
+
+    def weigh(self, found: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """Probabilities of words with these counts, one row for each language."""
+        spelled = np.exp(self.lattice.log_probabilities(found)) * self.model.spelled[:, None]
+        return np.maximum(spelled + np.maximum(counts - DISCOUNT, 0) / self.size[:, None], 1e-300)
+
+    def find(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Columns of the words of some texts, -1 for words not held; works out all new probabilities at once."""
+        out = [np.fromiter(map(self.model.frequent.get, t, repeat(-1)), np.int64, len(t)) for t in texts]
+        used = np.unique(np.concatenate(out))
+        new = used[used >= 0]
+        new = new[np.isnan(self.probabilities[0, new])]
+        self.probabilities[:, new] = self.weigh([self.held[i] for i in new.tolist()], self.model.counts[:, new])
+        return out
+
+    def score(self, found: list[bytes], columns: np.ndarray) -> tuple[np.ndarray, float, int, list[tuple[bytes, int]]]:
+        """log10 probability by language, base score and number of the held words and the end; the other words."""
+        at, own, n = columns[columns >= 0], self.own_words, len(found)
+        order, before, place = np.argsort(at, kind="stable"), np.zeros(len(at)), np.arange(len(at))
         starts = np.append(True, np.diff(at[order]) > 0)[: len(at)]
         before[order] = place - np.maximum.accumulate(np.where(starts, place, 0)) if len(at) else 0
-        own = self.own_words
-        by = np.log10((before + own * self.probabilities[:, at]) / (place + own)).sum(1)
-        by += self.shares + np.log10(self.end * own / (len(at) + own))
-        counts, ends = self.counts[at], int(self.model.documents.sum())
-        frequent = counts >= 0
-        base = self.model.base(counts[frequent]).sum() + self.model.base(ends)
-        rare = [found[i] for i in np.nonzero(~frequent)[0].tolist()]
-        return float(by.max() + np.log10((10 ** (by - by.max())).sum())), float(base), int(frequent.sum()) + (ends > 0), rare
+        by = np.log10(before + own * self.probabilities[:, at]).sum(1) - np.log10(np.arange(n) + own).sum()
+        by += self.shares + np.log10(self.end * own / (n + own))
+        ends = int(self.model.documents.sum())
+        base = self.model.base(self.totals[at]).sum() + self.model.base(ends)
+        rare = Counter([found[i] for i in np.nonzero(columns < 0)[0].tolist()])
+        return by, float(base), len(at) + (ends > 0), list(rare.items())
+
+    def score_counted(self, found: list[bytes], times: np.ndarray, by: pa.ListArray) -> np.ndarray:
+        """What words with the counts ``by`` add to the log10 probabilities of texts that use them so many ``times``."""
+        number = {w: i for i, w in enumerate(dict.fromkeys(found))}
+        at, counts = np.fromiter(map(number.__getitem__, found), np.int64, len(found)), np.zeros((len(self.size), len(number)))
+        sizes, values = by.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), by.flatten()
+        counts[values.field(0).to_numpy(), np.repeat(at, sizes)] = values.field(1).to_numpy()
+        weights = self.own_words * self.weigh(list(number), counts)[:, at]
+        out, own, before = np.zeros(weights.shape), np.arange(len(found)), 0
+        while len(own):
+            out[:, own] += np.log10(before + weights[:, own])
+            before += 1
+            own = own[times[own] > before]
+        return out
 
 
 def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, key: str = "doc_id", own_words: float = 1000) -> DataFrame:
@@ -307,24 +318,38 @@ def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, ke
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [words(t) for t in part.column(1).to_pylist()]
-                scorer.meet(texts)
-                scores, bases, known, rare = zip(*map(scorer.score, texts))
-                columns = [part.column(0), range(row, row + len(texts)), [len(t) + 1 for t in texts], known, bases, scores]
-                columns = [columns[0], *map(pa.array, columns[1:]), pa.array(rare, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, [key, "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                by, bases, known, rare = zip(*map(scorer.score, texts, scorer.find(texts)))
+                columns = [range(row, row + len(texts)), [len(t) + 1 for t in texts], known, bases, [x.tolist() for x in by]]
+                columns = [part.column(0), *map(pa.array, columns), pa.array(rare, pa.map_(pa.binary(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, [key, "row", "n_tokens", "n_known", "base_score", "by_lang", "rare"])
                 row += len(texts)
 
+    langs = [f"lang_{i}" for i in range(len(model.words))]
+
+    def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(held.value, own_words)
+        for batch in batches:
+            rows, found, times, counts, by = batch.columns
+            times, counts = times.to_numpy(), counts.fill_null(0).to_numpy()
+            columns = [times * scorer.model.base(counts), np.where(counts > 0, times, 0), *scorer.score_counted(found.to_pylist(), times, by)]
+            yield pa.RecordBatch.from_arrays([rows, *map(pa.array, columns)], ["row", "more", "also", *langs])
+
     kind = slim.schema[0].dataType.simpleString()
-    scored = work.stage(slim.mapInArrow(run, f"`{key}` {kind}, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<binary>"))
-    count = F.coalesce("count", F.lit(0))
-    share = F.log10((count + 0.5) / F.lit(model.total + 0.5 * (model.distinct + 1)))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(totals, "word", "left")
-    rare = rare.groupBy("row").agg(F.sum(share).alias("more"), F.count_if(count > 0).alias("also"))
-    return scored.join(rare, "row", "left").select(
+    scored = f"`{key}` {kind}, row bigint, n_tokens bigint, n_known bigint, base_score double, by_lang array<double>, rare map<binary,bigint>"
+    scored = work.stage(slim.mapInArrow(run, scored))
+    # A merge join sorts by word, so that a task works out the segmentations of a word about once.
+    rare = scored.select("row", F.explode("rare").alias("word", "times")).join(totals.hint("merge"), "word", "left")
+    rare = rare.select("row", "word", "times", "count", "by")
+    rare = rare.mapInArrow(run_rare, ", ".join(["row bigint, more double, also bigint", *(f"{x} double" for x in langs)]))
+    rare = rare.groupBy("row").agg(*(F.sum(x).alias(x) for x in ["more", "also", *langs]))
+    by = F.array(*[F.col("by_lang")[i] + F.coalesce(x, F.lit(0.0)) for i, x in enumerate(langs)])
+    found = scored.join(rare, "row", "left").withColumn("by", by).withColumn("top", F.array_max("by"))
+    likely = F.aggregate("by", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("top")))
+    return found.select(
         key,
         "n_tokens",
         (F.col("n_known") + F.coalesce("also", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("top") + F.log10(likely)).alias("score"),
     )

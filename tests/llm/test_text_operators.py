@@ -206,6 +206,15 @@ def test_likelihood_against_token_counts(spark, odd):
         assert r.train_tokens == total and r.base_score == pytest.approx(base) and -math.inf < r.score < 0
 
 
+def test_every_learned_count_enters_the_score(spark):
+    docs, found = table(spark, "documents").limit(300).cache(), []
+    for share in (1e-9, 0.01):  # nearly all words held by every task, or nearly none
+        with WorkFolder(spark, "test") as work:
+            model, totals = subword_lattice.learn(docs, tokenizer_file("piece_bpe_32k.model"), work, frequent_share=share)
+            found.append({r.doc_id: r.score for r in subword_lattice.score(docs, model, totals, work).collect()})
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_stored_tokens(spark, odd, scratch_dir):
     from tokenizers import Tokenizer
 
