@@ -9,11 +9,14 @@ from bandstand.llm import (
     chat_windows,
     compression_language,
     curriculum,
+    main_text,
     merge_dropout,
+    merkle_manifest,
     odd_sketch,
     pivot_search,
     quality_trees,
     subword_lattice,
+    token_alignment,
     token_parquet,
 )
 from bandstand.llm.common import fold, tokenizer_file
@@ -84,3 +87,36 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     folder = work_dir(turns.sparkSession, "windows")
     chat_windows.format_windows(turns, tokenizer_file("byte_bpe_50k.json")).write.parquet(folder)
     return chat_windows.read_back(turns.sparkSession.read.parquet(folder))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ids of two tokenizers cover each other in every document, with a checksum of the groups."""
+    docs = read_table(spark, tables_dir, "documents")
+    with WorkFolder(spark, "alignment") as work:
+        found = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), work)
+        checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+        return found.withColumn("groups_sha256", checksum).drop("groups").checkpoint()
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def checked_manifest(docs: DataFrame, text_now: str = "text") -> DataFrame:
+    """A Merkle manifest of documents, one tree for each source, checked against their texts as they are now.
+
+    The manifest covers ``text``. ``folded_root`` is where each document's witness leads from what column
+    ``text_now`` holds, and ``verified`` says whether that is the manifest's root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    leaf = merkle_manifest.leaf_digest(*map(F.col, [*columns, "text"]))
+    now = merkle_manifest.leaf_digest(*map(F.col, [*columns, text_now]))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), now.alias("now"))
+    with WorkFolder(docs.sparkSession, "manifest") as work:
+        rows = merkle_manifest.build(leaves, work, tree="source", key="doc_id")
+        rows = rows.withColumn("folded_root", merkle_manifest.fold(F.col("now"), F.col("steps")))
+        proof = merkle_manifest.witness_digest(F.col("steps")).alias("proof_sha256")
+        same = (F.col("folded_root") == F.col("root")).alias("verified")
+        return rows.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", same).checkpoint()
