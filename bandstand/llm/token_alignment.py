@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -25,25 +25,37 @@ from bandstand.session import WorkFolder
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VISIBLE = r"\w!-~¡-¬®-¿‐-‧‰-⁞"
 #: Where neither tokenizer can join what stands before and after, whatever else the text holds.
-BREAK = re.compile(r"(?<=[!-~À-ɏ])(?=[ \n][!-~À-ɏ])")
-HELD_CHARS = 12_000_000  # of words that a task remembers
+BREAK = re.compile(rf"(?<=[{VISIBLE}])(?=[ \n][{VISIBLE}])")
+HELD_CHARS = 9_000_000  # of words that a task remembers
 PAIR = 1 << 15  # a pair of ids is one number: the byte-level id times this, plus the piece id
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
-    """Cut two id lists where both end, and give (end, a ids, b ids, links) of each group."""
+def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[tuple[int, ...]], list[int], list[int]]:
+    """Cut two lists of ids where both end.
+
+    Gives the groups as (first a, end of a, first b, end of b), all links, and how many there are up to each
+    group's end.
+    """
     a_at, b_at = {end: i for i, end in enumerate(a_ends, 1)}, {end: i for i, end in enumerate(b_ends, 1)}
-    a = b = 0
+    groups, links, link_ends, a, b = [], [], [], 0, 0
     for end in sorted(a_at.keys() & b_at.keys()):
-        i, j, links = a_at[end], b_at[end], []
-        x, y = a, b
-        while x < i:  # the token that ends first is done; both end together only at the group's end
-            links.append(a_ids[x] * PAIR + b_ids[y])
-            x, y = (x + 1, y + (a_ends[x] == b_ends[y])) if a_ends[x] <= b_ends[y] else (x, y + 1)
-        yield end, a_ids[a:i], b_ids[b:j], links
+        i, j = a_at[end], b_at[end]
+        if i == a + 1:
+            links += [a_ids[a] * PAIR + y for y in b_ids[b:j]]
+        elif j == b + 1:
+            links += [x * PAIR + b_ids[b] for x in a_ids[a:i]]
+        else:
+            x, y = a, b
+            while x < i and y < j:  # the token that ends first has no further link
+                links.append(a_ids[x] * PAIR + b_ids[y])
+                x, y = (x + 1, y) if a_ends[x] <= b_ends[y] else (x, y + 1)
+        groups.append((a, i, b, j))
+        link_ends.append(len(links))
         a, b = i, j
+    return groups, links, link_ends
 
 
 def is_plain(word: str) -> bool:
@@ -88,21 +100,66 @@ class Pair:
         return a_ids, list(accumulate(map(len, a_parts))), b_ids, list(accumulate(map(len, b_parts)))
 
 
+def put(array: np.ndarray, at: int, more: np.ndarray) -> np.ndarray:
+    """Write ``more`` from row ``at`` on, into a larger array if there is no room."""
+    if at + len(more) > len(array):
+        array = np.concatenate([array[:at], np.zeros((at + 2 * len(more), *array.shape[1:]), array.dtype)])
+    array[at : at + len(more)] = more
+    return array
+
+
+class PairCounts:
+    """Looks up how often pairs of ids are linked, and which are the most frequent of their B id."""
+
+    def __init__(self, pairs: np.ndarray, links: np.ndarray, best: np.ndarray):
+        self.pairs, self.values = pairs, np.stack([best, links], 1).astype(np.int64)
+
+    def held(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair stands, and whether it does."""
+        at = np.minimum(np.searchsorted(self.pairs, pairs), max(0, len(self.pairs) - 1))
+        return at, self.pairs[at] == pairs if len(self.pairs) else np.zeros(len(pairs), bool)
+
+    def sums(self, pairs: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """(best, links) added up over the pairs before each end."""
+        at, held = self.held(pairs)
+        found = self.values[at] * held[:, None] if len(self.pairs) else np.zeros((len(pairs), 2), np.int64)
+        totals = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(found, 0)])
+        return totals[ends] - totals[ends - sizes]
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up, and lists those in ``new``."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class Aligner:
     """Aligns texts word by word and remembers the words.
 
-    ``sums`` has a row of counts for each known word; ``links`` and ``ends`` hold the words' links in a row.
-    ``score`` gives the last two counts from a word's links.
+    ``sums`` has a row of counts for each known word; ``links`` holds the words' links one after the other, up to
+    ``ends``. The last two counts come from ``counts``, once they are known.
     """
 
-    def __init__(self, pair: Pair, score=None):
-        self.pair, self.score = pair, score
+    def __init__(self, pair: Pair):
+        self.pair, self.counts, self.counted = pair, None, None
         self.clear()
 
     def clear(self) -> None:
-        self.known, self.groups, self.chars, self.lost = {}, [], 0, set()
+        self.known, self.groups, self.chars, self.lost, self.n_links = Numbers(), [], 0, set(), 0
         self.sums, self.links, self.ends = np.zeros((0, 6), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def count_with(self, counts: PairCounts, name: str) -> None:
+        """Take the last two counts of all words from ``counts``, which go by a ``name``."""
+        if name != self.counted:
+            self.counts, self.counted, n = counts, name, len(self.known)
+            self.sums[:n, 4:] = counts.sums(self.links[: self.n_links], self.ends[:n], self.sums[:n, 3])
+
     @staticmethod
     def cut(text: str | None) -> list[str]:
         """Words of a text, each with the line break before it.
@@ -112,58 +169,53 @@ class Aligner:
         """
         if not text:
             return []
-        words = text.replace("\n", " \n").split(" ")
-        if all(map(is_plain, set(words))):
-            return words
+        blanks = text.replace("\n", " ")
+        if blanks.isprintable() and "  " not in blanks and " " not in (blanks[0], blanks[-1]):
+            return text.replace("\n", " \n").split(" ")
         return [w[1:] if w[0] == " " and w[1:2] != "\n" and is_plain(w[1:]) else w for w in BREAK.split(" " + text)]
 
     def number(self, texts: list[str | None]) -> list[np.ndarray]:
         """Numbers of each text's words."""
-        cut = [self.cut(t) for t in texts]
-        new = set().union(*cut).difference(self.known)
-        plain = list(filter(is_plain, new))
-        for i in range(0, len(plain), 5000):
-            self.learn(plain[i : i + 5000])
-        for word in new.difference(plain):
-            self.learn([word])
         get = self.known.__getitem__
-        return [np.fromiter(map(get, words), np.int64, len(words)) for words in cut]
+        numbers = [np.fromiter(map(get, words), np.int64, len(words)) for words in map(self.cut, texts)]
+        new, self.known.new = self.known.new, []
+        for plain, run in groupby(new, is_plain):
+            words, step = list(run), 5000 if plain else 1
+            for i in range(0, len(words), step):
+                self.learn(words[i : i + step])
+        return numbers
 
     def learn(self, words: list[str]) -> None:
+        """Align words that have just been numbered, in that order."""
         texts = [w if w[0] in " \n" else " " + w for w in words]
         found = self.pair.encode(texts)
         if found is None and len(words) > 1:
             self.learn(words[: len(words) // 2])
             self.learn(words[len(words) // 2 :])
             return
-        first, sums, links, groups = len(self.known), np.zeros((len(words), 6), np.int64), [], [[] for _ in words]
-        self.known.update(zip(words, range(first, first + len(words))))
+        first, sums = len(self.groups), np.zeros((len(words), 6), np.int64)
         self.chars += sum(map(len, words))
         if found is None:
             self.lost.add(first)
-        else:
-            ends, at, sizes = list(accumulate(len(t.encode()) for t in texts)), 0, []
-            counts = [[0, 0, 0, 0] for _ in words]
-            for end, a, b, linked in align(*found):
-                while end > ends[at]:
-                    at += 1
-                groups[at].append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-                links += linked
-                count = counts[at]
-                count[0] += len(a)
-                count[1] += len(b)
-                count[2] += 1
-                count[3] += len(linked)
-            sums[:, :4] = counts
-        self.groups += map(";".join, groups)
-        links = np.array(links, np.int64)
-        ends = np.cumsum(sums[:, 3])
-        if self.score:
-            totals = np.concatenate([[[0, 0]], np.cumsum(self.score(links), 0)])
-            sums[:, 4:] = totals[ends] - totals[ends - sums[:, 3]]
-        self.sums = np.concatenate([self.sums, sums])
-        self.ends = np.concatenate([self.ends, len(self.links) + ends])
-        self.links = np.concatenate([self.links, links])
+            self.groups.append("")
+            self.ends, self.sums = put(self.ends, first, np.array([self.n_links])), put(self.sums, first, sums)
+            return
+        a_ids, a_ends, b_ids, b_ends = found
+        groups, links, link_ends = align(*found)
+        ends = np.cumsum([len(t.encode()) for t in texts])
+        group_ends = np.searchsorted(np.array(a_ends)[[i - 1 for _, i, _, _ in groups]], ends, "right")
+        a_texts, b_texts = list(map(str, a_ids)), list(map(str, b_ids))
+        parts = [f"{','.join(a_texts[a:i])}|{','.join(b_texts[b:j])}" for a, i, b, j in groups]
+        self.groups += [";".join(parts[a:b]) for a, b in pairwise([0, *group_ends.tolist()])]
+        tops = [np.searchsorted(a_ends, ends, "right"), np.searchsorted(b_ends, ends, "right"), group_ends]
+        tops.append(np.array(link_ends)[group_ends - 1])
+        sums[:, :4] = np.diff(np.stack(tops, 1), axis=0, prepend=0)
+        links, link_ends = np.array(links, np.int64), tops[3]
+        if self.counts:
+            sums[:, 4:] = self.counts.sums(links, link_ends, sums[:, 3])
+        self.sums, self.ends = put(self.sums, first, sums), put(self.ends, first, self.n_links + link_ends)
+        self.links = put(self.links, self.n_links, links)
+        self.n_links += len(links)
 
     def links_of(self, words: np.ndarray) -> np.ndarray:
         """The links of the given words, word by word."""
@@ -176,25 +228,9 @@ class Aligner:
 
 
 @lru_cache(1)
-def load_pair(byte_path: str, piece_path: str) -> Pair:
-    return Pair(byte_path, piece_path)
-
-
-@lru_cache(1)
-def load_aligner(byte_path: str, piece_path: str, use: str, table=None) -> Aligner:
-    """One for each worker process and use, so that later tasks find the words of earlier ones."""
-    score = None
-    if table:
-        keys, counts, best = table.value
-
-        def score(links: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return np.zeros((len(links), 2), np.int64)
-            at = np.minimum(np.searchsorted(keys, links), len(keys) - 1)
-            held = keys[at] == links
-            return np.stack([best[at] & held, counts[at] * held], 1).astype(np.int64)
-
-    return Aligner(load_pair(byte_path, piece_path), score)
+def load_aligner(byte_path: str, piece_path: str) -> Aligner:
+    """One for each worker process, so that later tasks find the words of earlier ones."""
+    return Aligner(Pair(byte_path, piece_path))
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch], size: int = 200) -> Iterator[pa.RecordBatch]:
@@ -204,10 +240,9 @@ def _text_slices(batches: Iterator[pa.RecordBatch], size: int = 200) -> Iterator
 
 def count_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """How many links of all texts hold each pair of ids: (``pair``, ``links``)."""
-    use = uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = load_aligner(byte_path, piece_path, use), np.zeros(0, np.int64)
+        aligner, seen = load_aligner(byte_path, piece_path), np.zeros(0, np.int64)
 
         def found() -> pa.RecordBatch:
             words = np.nonzero(seen)[0]
@@ -261,11 +296,12 @@ def align_texts(
     frequent = _frequent(pairs, held_pairs)
     held = frequent.toArrow().sort_by("pair")
     complete = held.num_rows == pairs.count()
-    table = docs.sparkSession.sparkContext.broadcast(tuple(held[c].to_numpy() for c in ("pair", "links", "best")))
-    use = uuid4().hex
+    counts = docs.sparkSession.sparkContext.broadcast(PairCounts(*(held[c].to_numpy() for c in ("pair", "links", "best"))))
+    name = uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load_aligner(byte_path, piece_path, use, table)
+        aligner = load_aligner(byte_path, piece_path)
+        aligner.count_with(counts.value, name)
         for batch in _text_slices(batches):
             if aligner.chars > HELD_CHARS:
                 aligner.clear()
@@ -275,7 +311,7 @@ def align_texts(
             rest = [None] * len(words)
             if not complete:
                 links = [aligner.links_of(w) for w in words]
-                rest = [x[~np.isin(x, table.value[0])] for x in links]
+                rest = [x[~counts.value.held(x)[1]] for x in links]
             columns = [batch.column(0), *map(pa.array, sums.T), groups, pa.array(rest, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [key, *COUNTS, "groups", "rest"])
 
