@@ -89,3 +89,28 @@ class Lookup:
             more = (self.keys[at[going]] != keys[going]) & self.used[at[going]]
             going = tuple(g[more] for g in going)
         return np.where((self.keys[at] == keys) & self.used[at], out, self.missing)
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up, and lists those in ``new``."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
+def put(array: np.ndarray, at: int, more: np.ndarray) -> np.ndarray:
+    """Write ``more`` from row ``at`` on, into a larger array if there is no room."""
+    if at + len(more) > len(array):
+        array = np.concatenate([array[:at], np.zeros((at + 2 * len(more), *array.shape[1:]), array.dtype)])
+    array[at : at + len(more)] = more
+    return array
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs of neighbours, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)

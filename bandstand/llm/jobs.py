@@ -104,7 +104,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.extract(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def checked_manifest(docs: DataFrame, text_now: str = "text") -> DataFrame:
+def checked_manifest(docs: DataFrame, text_now: str = "text", block_height: int = merkle_manifest.BLOCK_HEIGHT) -> DataFrame:
     """A Merkle manifest of documents, one tree for each source, checked against their texts as they are now.
 
     The manifest covers ``text``. ``folded_root`` is where each document's witness leads from what column
@@ -115,7 +115,7 @@ def checked_manifest(docs: DataFrame, text_now: str = "text") -> DataFrame:
     now = merkle_manifest.leaf_digest(*map(F.col, [*columns, text_now]))
     leaves = docs.select("doc_id", "source", leaf.alias("leaf"), now.alias("now"))
     with WorkFolder(docs.sparkSession, "manifest") as work:
-        rows = merkle_manifest.build(leaves, work, tree="source", key="doc_id")
+        rows = merkle_manifest.build(leaves, work, tree="source", key="doc_id", block_height=block_height)
         rows = rows.withColumn("folded_root", merkle_manifest.fold(F.col("now"), F.col("steps")))
         proof = merkle_manifest.witness_digest(F.col("steps")).alias("proof_sha256")
         same = (F.col("folded_root") == F.col("root")).alias("verified")

@@ -125,7 +125,8 @@ class PageLines(HTMLParser):
         noise = self.top.noise
         if tag in ARTICLES and noise not in COMMENTS:
             noise = ""  # what was left open before an article does not hold it
-        noise = noise or noise_of(tag, dict(attrs), self.top.article is not None)
+        own = noise_of(tag, dict(attrs), self.top.article is not None) if attrs or not noise else ""
+        noise = own if own in COMMENTS else noise or own
         self.links += tag == "a"
         self.top = Element(tag, self.top, noise, self.top.article)
         if tag in ARTICLES and not noise:
@@ -160,6 +161,8 @@ def read_lines(html: str) -> list[Line]:
     parser = PageLines()
     for i in range(0, len(html), PIECE):
         parser.feed(html[i : i + PIECE])
+    if parser.rawdata.startswith("<!--"):
+        parser.rawdata = ""  # a comment that is never closed hides the rest, as in browsers
     parser.close()
     parser.end_line()
     return parser.lines

@@ -11,6 +11,7 @@ A digest is the lowercase hex sha256 of its inputs in order, where digests count
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from bandstand.session import WorkFolder
 
 WIDTH = 3
-BLOCK_HEIGHT = 8  # a block holds WIDTH ** BLOCK_HEIGHT leaves
+BLOCK_HEIGHT = 8
 STEP = pa.struct([("left", pa.string()), ("right", pa.string())])
 STEPS = "array<struct<left: string, right: string>>"
 
@@ -73,13 +74,13 @@ class OpenTree:
         return next(run[0][0] for run in self.open if run)
 
 
-def _build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_blocks(height: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add witness and block root to rows (tree, block, place, digest) that arrive block by block."""
     held, now, tree = [], None, OpenTree()
 
     def finish() -> pa.RecordBatch:
         # Only a tree's first block can be its only one, and then the tree ends where one node is left.
-        root = tree.close(BLOCK_HEIGHT if now[1] else None)
+        root = tree.close(height if now[1] else None)
         rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         steps = [[{"left": a, "right": b} for a, b in w] for w in tree.witnesses]
         more = [pa.array(steps, pa.list_(STEP)), pa.array([root] * len(steps))]
@@ -101,16 +102,16 @@ def _build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield finish()
 
 
-def _climb(leaves: DataFrame, work: WorkFolder) -> DataFrame:
+def _climb(leaves: DataFrame, work: WorkFolder, height: int) -> DataFrame:
     """Add ``steps`` and ``root`` to leaves (tree, place, digest, ...); places count from 0 in each tree."""
-    block = F.floor(F.col("place") / WIDTH**BLOCK_HEIGHT).cast("bigint")
+    block = F.floor(F.col("place") / WIDTH**height).cast("bigint")
     rows = leaves.withColumn("block", block).repartition("tree", "block").sortWithinPartitions("tree", "block", "place")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    rows = work.stage(rows.mapInArrow(_build_blocks, f"{kinds}, steps {STEPS}, block_root string"))
+    rows = work.stage(rows.mapInArrow(partial(_build_blocks, height), f"{kinds}, steps {STEPS}, block_root string"))
     if rows.where("block > 0").isEmpty():
         return rows.withColumnRenamed("block_root", "root").drop("block")
-    tops = rows.where(F.col("place") % WIDTH**BLOCK_HEIGHT == 0)
-    tops = _climb(tops.select("tree", F.col("block").alias("place"), F.col("block_root").alias("digest")), work)
+    tops = rows.where(F.col("place") % WIDTH**height == 0)
+    tops = _climb(tops.select("tree", F.col("block").alias("place"), F.col("block_root").alias("digest")), work, height)
     tops = tops.select(F.col("tree").alias("t"), F.col("place").alias("b"), F.col("steps").alias("more"), "root")
     found = rows.join(tops, F.col("tree").eqNullSafe(F.col("t")) & (F.col("block") == F.col("b")))
     return found.withColumn("steps", F.concat("steps", "more")).drop("t", "b", "more", "block", "block_root")
@@ -128,17 +129,19 @@ def _place_in_tree(rows: DataFrame, order: list[str], work: WorkFolder) -> DataF
     return placed.withColumn("place", F.col("at") + F.col("shift")).drop("t", "p", "at", "shift")
 
 
-def build(leaves: DataFrame, work: WorkFolder, tree: str, key: str, digest: str = "leaf") -> DataFrame:
+def build(leaves: DataFrame, work: WorkFolder, tree: str, key: str, digest: str = "leaf", block_height: int = BLOCK_HEIGHT) -> DataFrame:
     """Add ``subroot``, ``root`` and ``steps`` to rows that have a ``digest``, one tree for each value of ``tree``.
 
     Leaves ascend by ``key`` (NULL first), rows with the same key by digest. Trees ascend by name, NULL first.
     ``steps`` is the witness: the digests left and right of each node from the leaf to the root. Equal rows are
-    leaves of their own, all other columns are kept, and an empty table gives an empty manifest.
+    leaves of their own, all other columns are kept, and an empty table gives an empty manifest. One task holds a
+    block of ``WIDTH ** block_height`` leaves at a time.
     """
-    inner = leaves.select(F.col(tree).alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), F.struct(*(f"`{c}`" for c in leaves.columns)).alias("row"))
-    inner = _climb(_place_in_tree(inner, ["key", "digest"], work), work)
+    row = F.struct(*(f"`{c}`" for c in leaves.columns)).alias("row")
+    inner = leaves.select(F.col(tree).alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), row)
+    inner = _climb(_place_in_tree(inner, ["key", "digest"], work), work, block_height)
     roots = inner.where("place = 0").select(F.lit(0).alias("tree"), F.col("tree").alias("name"), F.col("root").alias("digest"))
-    roots = _climb(_place_in_tree(roots, ["name"], work), work)
+    roots = _climb(_place_in_tree(roots, ["name"], work), work, block_height)
     roots = roots.select("name", F.col("steps").alias("more"), F.col("root").alias("top"))
     found = inner.join(roots, F.col("tree").eqNullSafe(F.col("name")))
     return found.select("row.*", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("steps", "more").alias("steps"))

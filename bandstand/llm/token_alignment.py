@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandstand.llm.common import Numbers, put, runs
 from bandstand.session import WorkFolder
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -100,14 +101,6 @@ class Pair:
         return a_ids, list(accumulate(map(len, a_parts))), b_ids, list(accumulate(map(len, b_parts)))
 
 
-def put(array: np.ndarray, at: int, more: np.ndarray) -> np.ndarray:
-    """Write ``more`` from row ``at`` on, into a larger array if there is no room."""
-    if at + len(more) > len(array):
-        array = np.concatenate([array[:at], np.zeros((at + 2 * len(more), *array.shape[1:]), array.dtype)])
-    array[at : at + len(more)] = more
-    return array
-
-
 class PairCounts:
     """Looks up how often pairs of ids are linked, and which are the most frequent of their B id."""
 
@@ -127,18 +120,6 @@ class PairCounts:
         return totals[ends] - totals[ends - sizes]
 
 
-class Numbers(dict):
-    """Numbers words in the order in which they are first looked up, and lists those in ``new``."""
-
-    def __init__(self):
-        self.new = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
-
-
 class Aligner:
     """Aligns texts word by word and remembers the words.
 
@@ -220,8 +201,7 @@ class Aligner:
     def links_of(self, words: np.ndarray) -> np.ndarray:
         """The links of the given words, word by word."""
         sizes = self.sums[words, 3]
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return self.links[np.repeat(self.ends[words] - sizes, sizes) + steps]
+        return self.links[runs(self.ends[words] - sizes, sizes)]
 
     def is_lost(self, words: np.ndarray) -> bool:
         return bool(self.lost) and not self.lost.isdisjoint(words.tolist())

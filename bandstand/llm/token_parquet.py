@@ -8,7 +8,6 @@ without the ids. Ids are dictionary-encoded, or delta-encoded for vocabularies w
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -18,51 +17,80 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandstand.llm.common import per_batch
+from bandstand.llm.common import Numbers, per_batch, put, runs
 
-LETTERS = "a-zß-öø-ÿ"
-#: Words, full stops and commas after them, and whatever else stands between blanks.
-CHUNK = re.compile(rf"(?<![^ \n])[{LETTERS}]+(?=[.,]?(?:[ \n]|\Z))|(?<=[{LETTERS}])[.,](?=[ \n]|\Z)|[^ \n]+")
 HELD_CHUNKS = 900_000
 BREAK = "<|endoftext|>"  # a special token of the vocabulary, used to encode many chunks in one call
 
 
 class ChunkEncoder:
-    """Encodes with a vocabulary that drops white space and case, so a chunk's ids never depend on its neighbours."""
+    """Encodes with a vocabulary that drops white space and case, so a chunk's ids never depend on its neighbours.
 
-    def __init__(self, path: str):
+    A chunk is what stands between blanks and line breaks. Known chunks have numbers; ``ids`` holds their ids one
+    after the other, from ``starts`` on and as many as ``sizes``. A line break stands for the end of a text.
+    """
+
+    def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         self.mark = self.tokenizer.token_to_id(BREAK)
         if self.tokenizer.encode("A b", add_special_tokens=False).ids != self.tokenizer.encode("a\nb", add_special_tokens=False).ids:
             raise ValueError("the vocabulary must drop white space and case")
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.n_ids = Numbers(), 1
+        self.known.update({"\n": 0, "": 1})
+        self.ids, self.starts, self.sizes = np.array([self.end_id], np.int32), np.array([0, 1]), np.array([1, 0])
 
-    def ids(self, text: str) -> list[int]:
+    def ids_of(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        # Special tokens match in their own case only, so a text that may hold one keeps its case.
-        chunks = [CHUNK.findall(t if "<|" in t else t.encode().lower().decode()) if t else [] for t in texts]
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` after it, and how many each text has."""
         if len(self.known) > HELD_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*chunks).difference(self.known))
-        for own in (new[i : i + 5000] for i in range(0, len(new), 5000)):
-            plain = [c for c in own if "<|" not in c and "|>" not in c]
-            ids = np.array(self.ids(BREAK.join(["", *plain])), np.uint32)
-            marks = np.append(np.nonzero(ids == self.mark)[0], len(ids)).tolist()
-            data = ids.tobytes()
-            self.known.update((c, data[4 * a + 4 : 4 * b]) for c, a, b in zip(plain, marks, marks[1:]))
-            self.known.update((c, np.array(self.ids(c), np.uint32).tobytes()) for c in set(own).difference(plain))
-        end, get = np.uint32(end_id).tobytes(), self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, c)) + end, np.uint32) for c in chunks]
+            self.clear()
+        get, numbers = self.known.__getitem__, []
+        for text in texts:
+            # Special tokens match in their own case only, so a text that may hold one keeps its case.
+            text = text or ""
+            chunks = (text if "<|" in text else text.encode().lower().decode()).replace("\n", " ").split(" ")
+            numbers.append(np.fromiter(map(get, [*chunks, "\n"]), np.int64, len(chunks) + 1))
+        new, self.known.new = self.known.new, []
+        for i in range(0, len(new), 5000):
+            self.learn(new[i : i + 5000])
+        chunks = np.concatenate(numbers)
+        sizes = self.sizes[chunks]
+        ends = np.cumsum([len(n) for n in numbers])
+        return self.ids[runs(self.starts[chunks], sizes)], np.add.reduceat(sizes, np.append(0, ends[:-1]))
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode chunks that have just been numbered, in that order. Those with a special token go alone."""
+        plain = [c for c in chunks if "<|" not in c and "|>" not in c]
+        ids = np.array(self.ids_of(BREAK.join(["", *plain])), np.int32)
+        marks = np.nonzero(ids == self.mark)[0]
+        found = [np.delete(ids, marks)]
+        sizes = dict(zip(plain, (np.diff(np.append(marks, len(ids))) - 1).tolist()))
+        starts = dict(zip(plain, (marks - np.arange(len(marks))).tolist()))
+        for chunk in chunks if len(plain) < len(chunks) else []:
+            if chunk not in sizes:
+                starts[chunk] = sum(map(len, found))
+                found.append(np.array(self.ids_of(chunk), np.int32))
+                sizes[chunk] = len(found[-1])
+        first = self.known[chunks[0]]
+        self.starts = put(self.starts, first, self.n_ids + np.array([starts[c] for c in chunks]))
+        self.sizes = put(self.sizes, first, np.array([sizes[c] for c in chunks]))
+        ids = np.concatenate(found)
+        self.ids = put(self.ids, self.n_ids, ids)
+        self.n_ids += len(ids)
 
 
 @lru_cache(1)
-def load_encoder(path: str) -> ChunkEncoder:
+def load_encoder(path: str, end_id: int) -> ChunkEncoder:
     """One for each worker process, so that later tasks find the chunks of earlier ones."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, end_id)
 
 
 def write_tokens(
@@ -84,17 +112,16 @@ def write_tokens(
     slim = docs.select(key, "text").repartitionByRange(key).sortWithinPartitions(key)
 
     def make():
-        encoder, part, start = load_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, start = load_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal start
-            texts, ids = batch.column(1), []
-            for i in range(0, len(texts), 1000):
-                ids += encoder.encode(texts[i : i + 1000].to_pylist(), end_id)
-            sizes = np.array([len(x) for x in ids], np.int64)
+            texts = batch.column(1)
+            found = [encoder.encode(texts[i : i + 1000].to_pylist()) for i in range(0, len(texts), 1000)]
+            ids, sizes = map(np.concatenate, zip(*found))
             ends = np.cumsum(sizes)
-            lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.concatenate(ids).view(np.int32))
-            out = [batch.column(0), np.full(len(ids), part, np.int32), start + ends - sizes, sizes]
+            lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+            out = [batch.column(0), np.full(len(sizes), part, np.int32), start + ends - sizes, sizes]
             start += int(ends[-1])
             return pa.RecordBatch.from_arrays([out[0], *map(pa.array, out[1:]), lists], [key, "part", "part_start", "n_tokens", "token_ids"])
 
