@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ def strict_int(text: Column, pattern: str = r"^[+-]?[0-9]+\z") -> Column:
     return F.when(text.rlike(pattern), text.try_cast("int"))
 
 
+WHOLE = r"^[+-]?[0-9]+\z"
+
+
+def readable(types: Mapping[str, str], place: Sequence[str] = ()) -> Column:
+    """A filter that keeps every row, but stops the job at text that is not a number of the column's type.
+
+    ``types`` maps text columns to the numeric types they are read as. '' and NULL are not numbers. The error
+    names the column, its text and the columns in ``place``. As a filter it also runs in a job that reads none
+    of the columns.
+    """
+    check = F.lit(True)
+    for name, kind in types.items():
+        text = F.col(name)
+        whole = kind in ("int", "bigint", "smallint", "tinyint")
+        good = text.rlike(WHOLE if whole else NUMBER) & text.try_cast(kind).isNotNull()
+        where = [F.concat(F.lit(f" {c} "), F.coalesce(F.col(c).cast("string"), F.lit("NULL"))) for c in place]
+        message = F.concat(F.lit(f"{name} is not a number: '"), F.coalesce(text, F.lit("NULL")), F.lit("'"), *where)
+        check = F.when(F.coalesce(good, F.lit(False)), check).otherwise(F.raise_error(message).cast("boolean"))
+    return check
+
+
 def whole_decimal(x: Column) -> Column:
     """Store a number at scale 0, rounding half away from zero (decimal(18,0)).
 

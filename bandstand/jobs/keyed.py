@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bandstand.operators.merges import last_per_key, upsert_last_wins
+from bandstand.operators.merges import last_per_key
 from bandstand.operators.sinks import write_keyed_table
-from bandstand.pipelines.batches import apply_batches, date_in_name
+from bandstand.pipelines.batches import date_in_name, merge_batches
 from bandstand.pipelines.keyed_load import extract_round_trip
+from bandstand.pipelines.keyed_store import KeyedStore
 from bandstand.plans import keyed
-from bandstand.session import work_dir
+from bandstand.session import WorkFolder, work_dir
 from bandstand.sources.tables import read_table
 
-# A batch of at most this many keys (counted) is broadcast into its merge step.
-BATCH_BROADCAST_KEYS = 2_000_000
-
 
 def _rows(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "event_rows")
@@ -67,22 +66,54 @@ def event_row_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.event_row_rejects(_rows(spark, tables_dir))
 
 
-def session_items_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert each day's extract into the (session_id, item_in_session) table, in date order,
-    later rows replacing earlier ones; returns the final table."""
+def keyed_store(spark: SparkSession, name: str, path: str) -> KeyedStore:
+    """The stored table ``name`` of :data:`keyed.KEYED_TABLES` at ``path``, in folders by its partition key."""
+    spec = keyed.KEYED_TABLES[name]
+    return KeyedStore(spark, path, spec["columns"], spec["partition"] + spec["clustering"], spec["partition"])
+
+
+def merge_days(store: KeyedStore, typed: DataFrame, name: str) -> DataFrame:
+    """Merge the daily files of a typed extract into a stored table in date order; later rows replace earlier ones."""
+    values = keyed.KEYED_TABLES[name]["values"]
+    days = typed.withColumn("_batch", date_in_name())
+    return merge_batches(store, last_per_key(days, ["_batch", *store.key], keyed.WRITE_ORDER, values), "_batch", update=values)
+
+
+def session_items_daily_upsert(spark: SparkSession, tables_dir: str, stored_at: str | None = None) -> DataFrame:
+    """Upsert each day's extract into the stored (session_id, item_in_session) table, in date order,
+    later rows replacing earlier ones; returns the final table.
+
+    The table at ``stored_at`` is continued; by default a new one is started."""
     typed = keyed.typed_extract(keyed.event_extract(_rows(spark, tables_dir), keep_order=True))
-    spec = keyed.KEYED_TABLES["plays_by_session"]
-    key = spec["partition"] + spec["clustering"]
-    typed = typed.withColumn("_batch", date_in_name())
-    reduced = last_per_key(typed, ["_batch", *key], keyed.WRITE_ORDER, [*spec["values"], *keyed.WRITE_ORDER])
-    empty = spark.createDataFrame(
-        [], "session_id bigint, item_in_session int, artist_name string, song_title string, song_length float"
-    )
-
-    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
-        return upsert_last_wins(table, batch, key, keyed.WRITE_ORDER, broadcast_batch=small)
-
-    return apply_batches(empty, reduced, "_batch", merge, BATCH_BROADCAST_KEYS)
+    store = keyed_store(spark, "plays_by_session", stored_at or work_dir(spark, "session-items"))
+    return merge_days(store, typed, "plays_by_session")
+
+
+def keyed_store_answers(spark: SparkSession, tables_dir: str, stored_at: str | None = None) -> DataFrame:
+    """Merge each day's events into the three stored keyed tables, then answer one lookup from each.
+
+    The lookups are those of ``session_item_lookup``, ``session_playlist`` and ``song_listeners`` with their
+    default parameters. Each first finds its key, then reads the one folder that holds it. ``lookup`` names the
+    lookup that a row answers. The tables under ``stored_at`` are continued; by default new ones are started.
+    """
+    root = stored_at or work_dir(spark, "keyed-store")
+    with WorkFolder(spark, "extract") as work:
+        typed = work.stage(keyed.typed_extract(keyed.event_extract(_rows(spark, tables_dir), keep_order=True)))
+        stores = {name: keyed_store(spark, name, f"{root}/{name}") for name in keyed.KEYED_TABLES}
+        for name, store in stores.items():
+            merge_days(store, typed, name)
+    items, users, songs = (stores[n] for n in ("plays_by_session", "plays_by_user_session", "listeners_by_song"))
+    session = items.read().where("item_in_session = 4").agg(F.min("session_id")).first()[0]
+    own = users.read().where("user_id = 5").agg(F.min("session_id")).first()[0]
+    title = next((r[0] for r in keyed.most_listened_title(songs.read()).collect()), None)
+    answers = {
+        "session_item_lookup": keyed.session_item_lookup(items.find(session_id=session), session),
+        "session_playlist": keyed.session_playlist(users.find(user_id=5, session_id=own), 5, own),
+        "song_listeners": keyed.song_listeners(songs.find(song_title=title), title),
+    }
+    found = [rows.select(F.lit(name).alias("lookup"), "*") for name, rows in answers.items()]
+    found = found[0].unionByName(found[1], allowMissingColumns=True).unionByName(found[2], allowMissingColumns=True)
+    return found.select("lookup", "item_in_session", "artist_name", "song_title", "song_length", "user_id", "first_name", "last_name")
 
 
 def extract_csv_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandstand.operators.keys import serial_key
-from bandstand.operators.merges import first_per_key, insert_if_absent, upsert_columns
+from bandstand.operators.merges import first_per_key
 from bandstand.operators.sinks import conform_to_table, tables_reset, write_parquet
-from bandstand.pipelines.batches import apply_batches, date_in_name
+from bandstand.pipelines.batches import date_in_name, merge_batches
+from bandstand.pipelines.keyed_store import KeyedStore
 from bandstand.plans import listening, star
 from bandstand.schemas import TIME_COLUMNS
 from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
-# A batch of at most this many keys (counted) is broadcast into its merge step.
-BATCH_BROADCAST_KEYS = 2_000_000
-
 
 def _songs(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "song_files")
@@ -127,13 +125,14 @@ def matched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch merges and keys
 
-def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge each day's plays into the user table in date order: new users inserted from their
-    first play of the day, existing users take only the level of their last play."""
+def users_daily_merge(spark: SparkSession, tables_dir: str, stored_at: str | None = None) -> DataFrame:
+    """Merge each day's plays into the stored user table in date order: new users inserted from their
+    first play of the day, existing users take only the level of their last play.
+
+    The table at ``stored_at`` is continued; by default a new one is started."""
     p = star.plays(_events(spark, tables_dir)).withColumn("user_id", star.user_id()).where(F.col("user_id").isNotNull())
     order = F.struct(*[F.col(c) for c in star.ARRIVAL_ORDER])
-    # One row per (day, user): the first play's names and the last play's level, with the
-    # order values the merge needs to pick them again.
+    # One row per (day, user): the first play's names and the last play's level.
     reduced = (
         p.withColumn("_batch", date_in_name())
         .groupBy("_batch", "user_id")
@@ -141,31 +140,26 @@ def users_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.min_by(F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender"), order).alias("_f"),
             F.max_by(F.col("level"), order).alias("level"),
         )
-        .select("_batch", "user_id", "_f.first_name", "_f.last_name", "_f.gender", "level", F.lit(0).alias("_o"))
+        .select("_batch", "user_id", "_f.first_name", "_f.last_name", "_f.gender", "level")
     )
-    empty = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")
-
-    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
-        return upsert_columns(table, batch, ["user_id"], ["level"], ["_o"])
-
-    return apply_batches(empty, reduced, "_batch", merge)
+    columns = "user_id int, first_name string, last_name string, gender string, level string"
+    users = KeyedStore(spark, stored_at or work_dir(spark, "users"), columns, ["user_id"])
+    return merge_batches(users, reduced, "_batch", update=["level"])
 
 
-def songs_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def songs_insert_if_absent(spark: SparkSession, tables_dir: str, stored_at: str | None = None) -> DataFrame:
     """Merge sixteen batches of song files (by the character after 'song_data/', 0-9 then A-F)
-    into the song table, inserting only song ids not already present."""
+    into the stored song table, inserting only song ids not already present.
+
+    The table at ``stored_at`` is continued; by default a new one is started."""
     recs = star.first_song_records(_songs(spark, tables_dir)).select(*star.SONG_COLUMNS, *star.CATALOG_ORDER)
     recs = recs.withColumn("year", F.col("year").cast("int")).withColumn(
         "_batch", F.substring(F.substring_index(F.col("file_name"), "song_data/", -1), 1, 1)
     )
-    reduced = first_per_key(recs, ["_batch", "song_id"], star.CATALOG_ORDER, [*star.SONG_COLUMNS[1:], *star.CATALOG_ORDER])
-    empty = spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double")
-
-    def merge(table: DataFrame, batch: DataFrame, small: bool) -> DataFrame:
-        return insert_if_absent(table, batch, ["song_id"], star.CATALOG_ORDER, broadcast_batch=small)
-
-    # text order of the labels is the batch order: 0-9, then A-F
-    return apply_batches(empty, reduced, "_batch", merge, BATCH_BROADCAST_KEYS)
+    reduced = first_per_key(recs, ["_batch", "song_id"], star.CATALOG_ORDER, star.SONG_COLUMNS[1:])
+    columns = "song_id string, title string, artist_id string, year int, duration double"
+    songs = KeyedStore(spark, stored_at or work_dir(spark, "songs"), columns, ["song_id"])
+    return merge_batches(songs, reduced, "_batch")  # text order of the labels is the batch order: 0-9, then A-F
 
 
 def play_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,54 +1,38 @@
-"""Apply keyed merges batch by batch, as a recurring load does.
+"""Merge batches into stored tables one by one, as a recurring load does.
 
 The input is first reduced, in one aggregation over all batches, to at most one row per
 (batch, key) - the only row a merge can use from a batch - and that reduced input is written
-once, split into one folder per batch, so each step reads only its own folder. The loop then
-merges one small batch at a time into the table; each step's
-table is checkpointed to the session's checkpoint folder, so lineage stays short and a lost
-executor recomputes one step, not the whole history. Only the batch labels (one per day or
-file group, not per row) reach the driver, to order the steps.
+once, split into one folder per batch, so each step reads only its own folder. Each step then
+rewrites only the parts of the table that hold the batch's keys. Only the batch labels (one per
+day or file group, not per row) and the numbers of those parts reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandstand.pipelines.keyed_store import KeyedStore
 from bandstand.session import WorkFolder
 
 
-def batch_sizes(batches: DataFrame, batch_col: str) -> list[tuple]:
-    """(label, rows) of every batch in label order - one short row per batch, one job."""
-    counted = batches.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(batch_col)
-    return [(r[0], r[1]) for r in counted.collect()]
+def merge_batches(store: KeyedStore, batches: DataFrame, batch_col: str, update: Sequence[str] = ()) -> DataFrame:
+    """Merge ``batches`` into ``store`` in the order of their labels, and return the table.
 
-
-def apply_batches(
-    table: DataFrame,
-    batches: DataFrame,
-    batch_col: str,
-    merge: Callable[[DataFrame, DataFrame, bool], DataFrame],
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
-    """Fold ``merge(table, batch, small)`` over the batches in label order, from ``table``.
-
-    ``batches`` holds every batch's rows with their label in ``batch_col`` (text). ``small``
-    tells the merge that the batch has at most ``max_broadcast_rows`` rows (counted), so it may
-    broadcast the batch.
+    ``batches`` holds at most one row for each label in ``batch_col`` (text) and key. Rows with an empty or NULL
+    label are the first batch.
     """
     spark = batches.sparkSession
     with WorkFolder(spark, "batches") as work:
         batches.write.partitionBy(batch_col).parquet(f"{work.path}/rows")
         # the declared schema keeps the labels as text (no partition type inference)
         by_batch = spark.read.schema(batches.schema).parquet(f"{work.path}/rows")
-        for label, rows in batch_sizes(by_batch, batch_col):
-            # an empty label is stored as NULL; its rows are the first batch
-            batch = by_batch.where(F.col(batch_col).eqNullSafe(F.lit(label))).drop(batch_col)
-            small = max_broadcast_rows is not None and rows <= max_broadcast_rows
-            table = merge(table, batch, small).checkpoint(eager=True)
-    return table
+        touched = by_batch.groupBy(batch_col).agg(F.collect_set(store.bucket_of()).alias("touched")).orderBy(batch_col)
+        for label, buckets in touched.collect():
+            store.merge(by_batch.where(F.col(batch_col).eqNullSafe(F.lit(label))), update, touched=buckets)
+    return store.read()
 
 
 def date_in_name(col: str = "file_name"):

@@ -14,24 +14,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandstand.functions.casts import readable
 from bandstand.operators.merges import last_per_key
 from bandstand.schemas import EVENT_CSV_FIELDS, EXTRACT_FIELDS
 
 WRITE_ORDER = ["file_name", "line_no"]
 
-# Key, clustering columns and value columns of the three keyed tables.
+# Columns, key, clustering columns and value columns of the three keyed tables.
 KEYED_TABLES = {
     "plays_by_session": {
+        "columns": "session_id bigint, item_in_session int, artist_name string, song_title string, song_length float",
         "partition": ["session_id"],
         "clustering": ["item_in_session"],
         "values": ["artist_name", "song_title", "song_length"],
     },
     "plays_by_user_session": {
+        "columns": "user_id int, session_id bigint, item_in_session int, artist_name string, song_title string, "
+        "first_name string, last_name string",
         "partition": ["user_id", "session_id"],
         "clustering": ["item_in_session"],
         "values": ["artist_name", "song_title", "first_name", "last_name"],
     },
     "listeners_by_song": {
+        "columns": "song_title string, user_id int, first_name string, last_name string",
         "partition": ["song_title"],
         "clustering": ["user_id"],
         "values": ["first_name", "last_name"],
@@ -48,15 +53,22 @@ def event_extract(event_rows: DataFrame, keep_order: bool = False) -> DataFrame:
     return event_rows.where(F.col("artist") != F.lit("")).select(*cols)
 
 
+NUMBERS = {"sessionId": "bigint", "itemInSession": "int", "userId": "int", "length": "float"}
+
+
 def typed_extract(extract: DataFrame) -> DataFrame:
-    """The extract with the keyed tables' names and types; text stays as read."""
-    return extract.select(
-        F.col("sessionId").try_cast("bigint").alias("session_id"),
-        F.col("itemInSession").try_cast("int").alias("item_in_session"),
-        F.col("userId").try_cast("int").alias("user_id"),
+    """The extract with the keyed tables' names and types; text stays as read.
+
+    Text that is not a number where one belongs stops the job with its file and line.
+    """
+    number = {c: F.col(c).try_cast(kind) for c, kind in NUMBERS.items()}  # the filter has seen that none fails
+    return extract.where(readable(NUMBERS, WRITE_ORDER)).select(
+        number["sessionId"].alias("session_id"),
+        number["itemInSession"].alias("item_in_session"),
+        number["userId"].alias("user_id"),
         F.col("artist").alias("artist_name"),
         F.col("song").alias("song_title"),
-        F.col("length").try_cast("float").alias("song_length"),
+        number["length"].alias("song_length"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         *WRITE_ORDER,

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from bandstand.functions import casts
 from bandstand.jobs import star as jobs
 from bandstand.operators.lookup import decode_codes
-from bandstand.pipelines.batches import apply_batches
+from bandstand.pipelines.batches import merge_batches
+from bandstand.pipelines.keyed_store import KeyedStore
 from bandstand.plans import arrivals, codes, keyed
 from bandstand.session import WorkFolder
 from tests.conftest import data_root
 
 
-def test_batches_keep_rows_without_a_label(spark):
+def test_batches_keep_rows_without_a_label(spark, scratch_dir):
     rows = spark.createDataFrame([("", 1), (None, 2), ("2026-03-01", 3)], "_batch string, k int")
-    out = apply_batches(spark.createDataFrame([], "k int"), rows, "_batch", lambda table, batch, small: table.union(batch))
+    out = merge_batches(KeyedStore(spark, f"{scratch_dir}/t", "k int", ["k"]), rows, "_batch")
     assert sorted(r.k for r in out.collect()) == [1, 2, 3]
 
 
