@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +102,8 @@ def keyed_store_answers(spark: SparkSession, tables_dir: str, stored_at: str | N
     with WorkFolder(spark, "extract") as work:
         typed = work.stage(keyed.typed_extract(keyed.event_extract(_rows(spark, tables_dir), keep_order=True)))
         stores = {name: keyed_store(spark, name, f"{root}/{name}") for name in keyed.KEYED_TABLES}
-        for name, store in stores.items():
-            merge_days(store, typed, name)
+        with ThreadPoolExecutor(len(stores)) as pool:  # small merges of different tables share the cluster
+            list(pool.map(lambda name: merge_days(stores[name], typed, name), stores))
     items, users, songs = (stores[n] for n in ("plays_by_session", "plays_by_user_session", "listeners_by_song"))
     session = items.read().where("item_in_session = 4").agg(F.min("session_id")).first()[0]
     own = users.read().where("user_id = 5").agg(F.min("session_id")).first()[0]

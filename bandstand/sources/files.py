@@ -2,13 +2,12 @@
 
 Two reading modes:
 
-* **Numbered** (``read_json_lines``, ``read_csv_lines``): each file is read as one text value and
-  split into lines, so every record carries ``file_name`` (path relative to the root) and
-  ``line_no`` (1-based). Record order inside a file decides which copy of a key comes first,
-  so the merging loads need it. One file is one task, so this mode suits trees of many
-  bounded files (one-song files, daily log shards), which is how these sources arrive.
-* **Split** (``read_json_tree``): Spark's splittable JSON reader with a declared schema, for
-  large files when line numbers are not needed; ``file_name`` is still attached.
+* **Numbered** (``read_json_lines``, ``read_csv_lines``): every record carries ``file_name`` (path
+  relative to the root) and ``line_no`` (1-based). Record order inside a file decides which copy of a
+  key comes first, so the merging loads need it. A large file is still read by many tasks: lines are
+  numbered inside each block of a file, and the lines of the blocks before it are added.
+* **Plain** (``read_json_tree``): Spark's JSON reader with a declared schema, for when line numbers are
+  not needed; it reads the files once and keeps no copy. ``file_name`` is still attached.
 
 Both take a declared schema: no inference job runs, and typing is explicit.
 """
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,20 +34,35 @@ def relative_name(file_path: Column, root: str) -> Column:
     return file_path.substr(start, F.lit(1 << 30))
 
 
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+
 def _numbered_lines(spark: SparkSession, root: str, glob: str, base: str | None = None) -> DataFrame:
-    reader = spark.read
+    """Lines of all files with ``file_name`` and ``line_no``.
+
+    The lines are checkpointed with their place among the rows of their task. So the blocks, the places and the
+    counts come from one and the same read, whatever happens to executors later on.
+    """
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    # text() sets wholetext itself, so it must be passed here rather than as an option.
-    raw = reader.text(root, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
-    lines = raw.select(
-        relative_name(F.col("_path"), base or root).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
+    lines = reader.text(root).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
     )
-    return lines.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
+    lines = lines.checkpoint()
+    blocks = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    blocks = blocks.select("_path", "_block", (before - F.col("_first") + 1).alias("_shift")).checkpoint()
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    return lines.join(blocks, ["_path", "_block"]).select(
+        relative_name(F.col("_path"), base or root).alias("file_name"),
+        (F.col("_at") + F.col("_shift")).alias("line_no"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
     )
 
 

@@ -131,3 +131,20 @@ def test_fixed_depth_glob_with_and_without_schema(spark, scratch_dir):
     assert [(r.song_id, r.year) for r in inferred.collect()] == [("S1", 1999)]
     declared = read_json_glob(spark, f"{root}/song_data/*/*/*/*.json", SONG_RECORD)
     assert declared.first().title is None and declared.first().file_path.endswith("TR1.json")
+
+
+def test_one_file_is_numbered_by_many_tasks(spark, scratch_dir):
+    lines = [f'{{"a": {i}, "pad": "{"é" * (i % 90)}"}}' if i % 7 else "" for i in range(1, 3001)]
+    for name, end in (("one.json", "\n"), ("two.json", "\r\n")):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as file:
+            file.write(end.join(lines))
+    open(os.path.join(scratch_dir, "empty.json"), "w").close()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_json_lines(spark, scratch_dir, StructType.fromDDL("a bigint"))
+        assert found.select(F.spark_partition_id()).distinct().count() > 8
+        got = sorted((r.file_name, r.line_no, r.a) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(name, i, i) for name in ("one.json", "two.json") for i in range(1, 3001) if i % 7]
