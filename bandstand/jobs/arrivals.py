@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.operators import quality
+from bandstand.operators.sinks import write_parquet
 from bandstand.pipelines.mart import build_mart, mart_checks
 from bandstand.plans import arrivals as A
 from bandstand.plans import codes as C
+from bandstand.session import work_dir
 from bandstand.sources.tables import read_table
 
 
@@ -113,3 +115,18 @@ def visa_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_visitors_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors present in each state on each day, with that day's arrivals and departures."""
     return A.daily_visitors_present(clean_arrivals(spark, tables_dir))
+
+
+def entry_airport_visitors(spark: SparkSession, tables_dir: str, left_out_at: str | None = None) -> DataFrame:
+    """Air visitors per airport of entry and year, compared with the population of the airport's city.
+
+    Visitors whose port leads to no listed airport are written to ``left_out_at``, counted per port.
+    """
+    found, left_out = A.entry_airport_visitors(
+        clean_arrivals(spark, tables_dir),
+        read_table(spark, tables_dir, "port_airports"),
+        clean_airports(spark, tables_dir),
+        city_population_dim(spark, tables_dir),
+    )
+    write_parquet(left_out, left_out_at or work_dir(spark, "left-out"))
+    return found

@@ -218,3 +218,13 @@ def weekly_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played songs that the catalog does not match, with the reason and the plays lost."""
     return listening.catalog_gap_report(_events(spark, tables_dir), _songs(spark, tables_dir))
+
+
+def song_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, thumbs and playlist additions per song, credited to the last play before them."""
+    return listening.song_feedback(_events(spark, tables_dir))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners of each starting week who return in each later week."""
+    return listening.listener_retention(_events(spark, tables_dir))

@@ -287,3 +287,25 @@ def daily_visitors_present(arrivals: DataFrame) -> DataFrame:
     filled = days.withColumn("first", F.col("day")).withColumn("day", F.explode(F.sequence("day", F.date_sub("next", 1))))
     on_day = lambda c: F.when(F.col("day") == F.col("first"), F.col(c)).otherwise(F.lit(0).cast("bigint")).alias(c)
     return filled.select("us_state", "day", "present", on_day("arrived"), on_day("departed"))
+
+
+def entry_airport_visitors(
+    arrivals: DataFrame, port_airports: DataFrame, airports: DataFrame, cities: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Air visitors per airport of entry and year over the population of the airport's city, and who is left out.
+
+    The second table has (``entry_point``, ``visitors``) of the arrivals whose port leads to no listed airport.
+    Arrivals are read once: their totals per port and year, a few rows for each port, are stored and serve both.
+    """
+    air = arrivals.where(F.col("mode_transport") == 1)
+    totals = air.groupBy("entry_point", F.col("year").cast("int").alias("year")).agg(F.sum("col_one").alias("visitors")).checkpoint()
+    listed = airports.select("ident", "airport_type", "airport_name", "us_state", "us_city_name")
+    ports = port_airports.select(F.col("port_code").alias("entry_point"), "ident").join(listed, "ident")
+    population = cities.groupBy("us_state", "us_city_name").agg(F.max("total_pop").alias("total_pop"))
+    entries = totals.join(ports, "entry_point").groupBy(*listed.columns, "year").agg(F.sum("visitors").cast("bigint").alias("total_visitors"))
+    found = entries.join(population, ["us_state", "us_city_name"], "left").select(
+        "ident", "year", "airport_type", "airport_name", "us_state", "us_city_name", "total_visitors", "total_pop",
+        safe_ratio(F.col("total_visitors"), F.col("total_pop")).alias("ratio"),
+    )
+    left_out = totals.join(ports, "entry_point", "left_anti").groupBy("entry_point").agg(F.sum("visitors").cast("bigint").alias("visitors"))
+    return found, left_out

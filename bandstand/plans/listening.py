@@ -70,3 +70,33 @@ def catalog_gap_report(events: DataFrame, song_files: DataFrame) -> DataFrame:
     return near.groupBy(F.col("artist").alias("artist_name"), F.col("song").alias("song_title"), "reason").agg(
         F.sum("n").alias("plays"), F.min("gap").alias("nearest_gap")
     )
+
+
+FEEDBACK = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
+
+
+def song_feedback(events: DataFrame) -> DataFrame:
+    """Plays, thumbs and playlist additions per song played.
+
+    The log names no song with a thumb or an addition, so it counts for the last play before it in its session.
+    What comes before a session's first play is left out. Repeated deliveries count once.
+    """
+    once = event_log_once(events).where(F.col("page").isin("NextSong", *FEEDBACK.values()))
+    so_far = Window.partitionBy("sessionId").orderBy("itemInSession", "ts", *PLACE)
+    play = F.when(F.col("page") == "NextSong", F.struct("artist", "song"))
+    credited = once.select("page", F.last(play, ignorenulls=True).over(so_far).alias("play")).where("play is not null")
+    counts = {"plays": "NextSong", **FEEDBACK}
+    return credited.groupBy(F.col("play.artist").alias("artist_name"), F.col("play.song").alias("song_title")).agg(
+        *(F.count_if(F.col("page") == page).alias(name) for name, page in counts.items())
+    )
+
+
+def listener_retention(events: DataFrame) -> DataFrame:
+    """How many listeners who started in each week play again in each later week; weeks start on Monday, in UTC."""
+    week = F.to_date(F.date_trunc("week", F.to_date(epoch_millis(F.col("ts"))).cast("timestamp_ntz"))).alias("week_start")
+    weeks = star.plays(events).select(star.user_id().alias("user_id"), week).where("user_id is not null").distinct()
+    first = F.min("week_start").over(Window.partitionBy("user_id")).alias("cohort_week")
+    counted = weeks.select("week_start", first).groupBy("cohort_week", "week_start").agg(F.count(F.lit(1)).alias("listeners"))
+    size = F.max(F.when(F.col("week_start") == F.col("cohort_week"), F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    counted = counted.withColumn("cohort_size", size)
+    return counted.select("cohort_week", "week_start", "cohort_size", "listeners", (F.col("listeners") / F.col("cohort_size")).alias("retention"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ["song_files", "listen_events", "event_rows", "arrivals", "city_demographics", "airport_codes", "code_lines", "visa_codes"]
+RAW = ["song_files", "listen_events", "event_rows", "arrivals", "city_demographics", "airport_codes", "code_lines", "port_airports", "visa_codes"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
