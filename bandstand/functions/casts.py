@@ -70,6 +70,6 @@ def safe_ratio(a: Column, b: Column) -> Column:
 
 
 def approx_age(year: Column, birth_year: Column) -> Column:
-    """year - birth_year when that difference is positive, else NULL."""
+    """year - birth_year when that difference is positive, else NULL; so is the age of a NaN year."""
     diff = year - birth_year
-    return F.when(diff > 0, diff)
+    return F.when((diff > 0) & ~F.isnan(diff), diff)

@@ -51,8 +51,10 @@ def airport_visits_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_visitor_ratio(spark: SparkSession, tables_dir: str, year: int = 2016, mode: int = 1,
                           airport_type: str = "large_airport") -> DataFrame:
-    """Large airports ranked by state air visitors over city population."""
-    monthly = arrivals_monthly_dim(spark, tables_dir)
+    """Large airports ranked by state air visitors over city population.
+
+    The monthly totals are stored first, since two steps need them, so the arrivals are read once."""
+    monthly = arrivals_monthly_dim(spark, tables_dir).checkpoint()
     cities = city_population_dim(spark, tables_dir)
     fact = A.airport_visits_fact(monthly, A.airport_city_dim(clean_airports(spark, tables_dir), cities))
     return A.airport_visitor_ratio(fact, monthly, cities, year, mode, airport_type)

@@ -6,9 +6,10 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bandstand.functions.casts import WHOLE
 from bandstand.operators.sinks import write_parquet
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
 from bandstand.session import WorkFolder
@@ -25,9 +26,13 @@ SONG_STAGE_COLUMNS = [
 
 @dataclass
 class StageReport:
+    """What a staging load read and wrote; the event load also counts its records and those it set aside."""
+
     files_read: int
     staged_path: str
     rejects_path: str | None = None
+    records: int | None = None
+    rejected: int | None = None
 
 
 def song_records(spark: SparkSession, song_root: str) -> DataFrame:
@@ -49,7 +54,7 @@ def stage_song_catalog(spark: SparkSession, song_root: str, staging_path: str) -
 
 
 def _user_id_text_ok(c):
-    return (c == F.lit("")) | (c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("int").isNotNull())
+    return (c == F.lit("")) | (c.rlike(WHOLE) & c.try_cast("int").isNotNull())
 
 
 def typed_events(raw: DataFrame) -> DataFrame:
@@ -65,31 +70,42 @@ def typed_events(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def _accepted() -> Column:
+    return F.coalesce(_user_id_text_ok(F.col("userId")), F.lit(False))
+
+
 def split_event_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted raw rows, rejects) where a reject's userId is neither '' nor an int."""
-    ok = F.coalesce(_user_id_text_ok(F.col("userId")), F.lit(False))
-    rejects = raw.where(~ok).select(
+    rejects = raw.where(~_accepted()).select(
         "file_name", "line_no", F.lit("userId").alias("field"),
         F.coalesce(F.col("userId"), F.col("_line")).alias("value"),
     )
-    return raw.where(ok), rejects
+    return raw.where(_accepted()), rejects
 
 
 def stage_event_log(
     spark: SparkSession, log_root: str, staging_path: str, rejects_path: str, glob: str = "*.json", base: str | None = None
 ) -> tuple[DataFrame, StageReport]:
-    """Replace the event staging table with the typed records; write rejected records aside."""
-    raw = read_json_lines(spark, log_root, LOG_RECORD, glob=glob, base=base)
-    files = raw.select("file_name").distinct().count()
-    log.info("event log: %d files read from %s", files, log_root)
-    accepted, rejects = split_event_rejects(raw)
-    write_parquet(rejects, rejects_path)
-    write_parquet(typed_events(accepted), staging_path)
-    return spark.read.parquet(staging_path), StageReport(files, staging_path, rejects_path)
-
-
-# The dated source prefix of the log tree: one folder per month, one file set per day.
-DAILY_LOG_TEMPLATE = "log_data/{year:04d}/{month:02d}/{date}-events-*.json"
+    """Replace the event staging table with the typed records; write rejected records aside.
+
+    Each record is parsed once. The pass that parses it also counts records and rejects.
+    """
+    seen = Observation("event log")
+    with WorkFolder(spark, "event-log") as work:
+        parsed = read_json_lines(spark, log_root, LOG_RECORD, glob=glob, base=base)
+        counts = F.count(F.lit(1)).alias("records"), F.count_if(~_accepted()).alias("rejected")
+        raw = work.stage(parsed.observe(seen, *counts))
+        files = raw.select("file_name").distinct().count()
+        accepted, rejects = split_event_rejects(raw)
+        write_parquet(rejects, rejects_path)
+        write_parquet(typed_events(accepted), staging_path)
+    report = StageReport(files, staging_path, rejects_path, seen.get["records"], seen.get["rejected"])
+    log.info("event log: %d files read from %s, %d of %d records set aside", files, log_root, report.rejected, report.records)
+    return spark.read.parquet(staging_path), report
+
+
+# The dated source path of the log tree: one folder per month, and files that have the day in their name.
+DAILY_LOG_TEMPLATE = "log_data/{year:04d}/{month:02d}/*{date}*.json"
 
 
 def daily_source_path(log_root: str, run_date: dt.date | str, template: str = DAILY_LOG_TEMPLATE) -> str:

@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bandstand.functions import epoch_hour
+from bandstand.pipelines.storage import read_or_empty
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD
 
@@ -91,8 +93,8 @@ def hourly_play_counts(
 
 
 def hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Plays and distinct non-empty listeners per hour from the counts sink."""
-    counts = spark.read.parquet(sink)
+    """Plays and distinct non-empty listeners per hour from the counts sink; no rows before the first play."""
+    counts = read_or_empty(spark, sink, StructType.fromDDL("hour_start timestamp_ntz, userId string, plays bigint"))
     by_user = counts.groupBy("hour_start", "userId").agg(F.sum("plays").alias("plays"))
     return by_user.groupBy("hour_start").agg(
         F.sum("plays").cast("bigint").alias("plays"),

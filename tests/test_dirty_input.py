@@ -45,6 +45,13 @@ def test_a_label_ends_at_its_quote(spark):
     assert [tuple(r) for r in table.collect()] == [("x", "1", "A")]
 
 
+def test_lists_go_on_over_ranges_of_lines(spark):
+    lines = ["1 = 'before'", "value a", *(f"{i} = 'a{i}'" for i in range(400)), "9 = 'last';", "5 = 'between'", "value $b 'x'='y';", "6 = 'x'", "value c", "1 = 'never closed'"]
+    table = codes.code_label_table(spark.createDataFrame(list(enumerate(lines, 1)), "line_no bigint, line string").repartition(5))
+    assert sorted(map(tuple, table.collect())) == sorted([("a", str(i), f"a{i}") for i in range(400)] + [("a", "9", "last")])
+    assert "NestedLoop" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_unknown_code_stops_a_count(spark):
     rows = spark.createDataFrame([("A",), ("?",)], "c string")
     labels = spark.createDataFrame([("A", "a")], "code string, label string")
