@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandstand.operators import quality
-from bandstand.operators.merges import insert_if_absent, upsert_columns
 from bandstand.operators.sinks import tables_reset, write_parquet
+from bandstand.pipelines.keyed_store import BUCKET, KeyedStore
 from bandstand.pipelines.staging import song_records, typed_events, typed_song_stage
-from bandstand.pipelines.storage import append_table, read_or_empty, replace_table
+from bandstand.pipelines.storage import append_table, read_or_empty
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
 from bandstand.session import WorkFolder
@@ -49,6 +49,8 @@ def star_upsert_load(
 ) -> tuple[DataFrame, LoadReport]:
     """Merge song files, then log files, into the five tables under ``warehouse``.
 
+    A merge rewrites only the parts of a dimension that hold keys of the batch.
+
     Returns the songplays table after the load and a report of the files read.
     """
     w = warehouse.rstrip("/")
@@ -77,10 +79,10 @@ def _merge_into_star(spark: SparkSession, records: DataFrame, events: DataFrame,
         F.col("artist_longitude").alias("longitude"),
         *star.CATALOG_ORDER,
     )
-    songs0 = read_or_empty(spark, f"{w}/songs", song_rows.select(*star.SONG_COLUMNS).schema)
-    songs = replace_table(insert_if_absent(songs0, song_rows, ["song_id"], star.CATALOG_ORDER), f"{w}/songs")
-    artists0 = read_or_empty(spark, f"{w}/artists", artist_rows.select(*star.ARTIST_COLUMNS).schema)
-    artists = replace_table(insert_if_absent(artists0, artist_rows, ["artist_id"], star.CATALOG_ORDER), f"{w}/artists")
+    songs = KeyedStore(spark, f"{w}/songs", song_rows.select(*star.SONG_COLUMNS).schema, ["song_id"])
+    songs.merge(song_rows, order=star.CATALOG_ORDER)
+    artists = KeyedStore(spark, f"{w}/artists", artist_rows.select(*star.ARTIST_COLUMNS).schema, ["artist_id"])
+    artists.merge(artist_rows, order=star.CATALOG_ORDER)
 
     # Then the log.
     plays = star.plays(events)
@@ -90,16 +92,14 @@ def _merge_into_star(spark: SparkSession, records: DataFrame, events: DataFrame,
         .select("user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
                 "gender", "level", *star.ARRIVAL_ORDER)
     )
-    users0 = read_or_empty(spark, f"{w}/users", user_rows.select(*star.USER_COLUMNS).schema)
-    replace_table(upsert_columns(users0, user_rows, ["user_id"], ["level"], star.ARRIVAL_ORDER), f"{w}/users")
-
+    users = KeyedStore(spark, f"{w}/users", user_rows.select(*star.USER_COLUMNS).schema, ["user_id"])
+    users.merge(user_rows, update=["level"], order=star.ARRIVAL_ORDER)
     time_rows = star.time_of_plays(events)
-    time0 = read_or_empty(spark, f"{w}/time", time_rows.schema)
-    replace_table(time0.unionByName(time_rows.join(time0.select("start_time"), "start_time", "left_anti")), f"{w}/time")
+    KeyedStore(spark, f"{w}/time", time_rows.schema, ["start_time"]).merge(time_rows)
 
     existing = read_or_empty(spark, f"{w}/songplays", _fact_schema())
     next_id = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("_next")).first()["_next"] + 1
-    fact = star.songplays_first_match(events, None, songs=songs, artists=artists, start=next_id)
+    fact = star.songplays_first_match(events, None, songs=songs.read(), artists=artists.read(), start=next_id)
     append_table(fact, f"{w}/songplays")
     return spark.read.parquet(f"{w}/songplays"), LoadReport(n_song_files, n_log_files)
 
@@ -113,7 +113,7 @@ def _fact_schema() -> StructType:
 
 def star_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     w = warehouse.rstrip("/")
-    return {t: spark.read.parquet(f"{w}/{t}") for t in STAR_TABLES}
+    return {t: spark.read.parquet(f"{w}/{t}").drop(BUCKET) for t in STAR_TABLES}
 
 
 def tables_not_empty(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -158,15 +158,12 @@ def star_staged_load(spark: SparkSession, song_root: str, log_root: str, db: str
     existing = read_or_empty(spark, f"{d}/songplays", _fact_schema())
     base = existing.agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0)).alias("_b")).first()["_b"]
     fact = star.songplays_staged(ev, cat).withColumn("songplay_id", F.col("songplay_id") + F.lit(base))
-    run_path = f"{d}/_runs/songplays-{base}"
-    write_parquet(fact, run_path)
-    appended = spark.read.parquet(run_path)
-    append_table(appended, f"{d}/songplays")
+    append_table(fact, f"{d}/songplays")
     append_table(star.users_distinct(ev), f"{d}/users")
     append_table(star.songs_rows(cat), f"{d}/songs")
     append_table(star.artists_rows(cat), f"{d}/artists")
     append_table(star.time_of_all_events(ev), f"{d}/time")
-    return appended
+    return spark.read.parquet(f"{d}/songplays").where(F.col("songplay_id") >= base)
 
 
 # ---------------------------------------------------------------- lake export

@@ -173,15 +173,15 @@ def read_json_by_paths(
     spark: SparkSession, root: str, columns: list[tuple[str, str]], paths: list[str], glob: str = "*.json"
 ) -> DataFrame:
     """Bulk load where the nth JSONPath (for example ``$.artist`` or ``$.meta.id``) feeds the
-    nth column, whatever the key names; values are cast to the column types."""
+    nth column, whatever the key names; values are cast to the column types.
+
+    Each line is parsed once, into a variant that all columns are taken from."""
     if len(paths) != len(columns):
         raise ValueError(f"{len(paths)} JSONPaths for {len(columns)} columns")
     lines = _numbered_lines(spark, root, glob).where(F.trim(F.col("line")) != "")
-    return lines.select(
-        "file_name",
-        "line_no",
-        *[F.get_json_object(F.col("line"), p).try_cast(t).alias(c) for (c, t), p in zip(columns, paths)],
-    )
+    records = lines.select("file_name", "line_no", F.try_parse_json("line").alias("_record"))
+    values = [F.try_variant_get("_record", p, "string").try_cast(t).alias(c) for (c, t), p in zip(columns, paths)]
+    return records.select("file_name", "line_no", *values)
 
 
 def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:

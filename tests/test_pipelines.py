@@ -2,10 +2,14 @@
 
 import json
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from bandstand.operators.sinks import write_keyed_table
 from bandstand.pipelines import star_loads
 from bandstand.plans import star
-from bandstand.schemas import SONG_RECORD
+from bandstand.schemas import LOG_RECORD, SONG_RECORD
 from bandstand.sources.files import read_json_tree
 from bandstand.streaming import plays as streaming
 
@@ -97,3 +101,51 @@ def test_streams_one_file_per_batch_equal_one_batch(spark, scratch_dir):
     batch_events = spark.read.schema(streaming.LOG_RECORD).json(f"{logs}/{streaming.LOG_GLOB}")
     want = sorted(map(tuple, star.songplays_hashed_keys(batch_events, catalog).collect()), key=repr)
     assert sorted(map(tuple, spark.read.parquet(out).collect()), key=repr) == want
+
+
+def _sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_lake_export_writes_all_five_tables(spark, scratch_dir):
+    songs, logs, _ = _trees(scratch_dir)
+    fact = star_loads.star_lake_export(spark, songs, logs, f"{scratch_dir}/lake")
+    catalog, events = read_json_tree(spark, songs, SONG_RECORD), read_json_tree(spark, logs, LOG_RECORD)
+    want = {
+        "songs": star.songs_distinct(catalog),
+        "artists": star.artists_rows(catalog),
+        "users": star.users_distinct(events, with_id=False),
+        "time": star.time_lake(events),
+    }
+    for table, rows in want.items():
+        stored = spark.read.parquet(f"{scratch_dir}/lake/{table}").select(*rows.columns)
+        assert _sorted_rows(stored) == _sorted_rows(rows), table
+    assert fact.count() == 2 and os.path.isdir(f"{scratch_dir}/lake/songs/year=0/artist_id=A1")
+
+
+def test_staged_load_appends_again(spark, scratch_dir):
+    songs, logs, _ = _trees(scratch_dir)
+    db, tables = f"{scratch_dir}/db", ("songs", "artists", "users", "time", "songplays")
+    first = star_loads.star_staged_load(spark, songs, logs, db).count()
+    before = {t: _sorted_rows(spark.read.parquet(f"{db}/{t}")) for t in tables}
+    assert [len(before[t]) for t in tables] == [3, 3, 1, 1, first]
+    second = star_loads.star_staged_load(spark, songs, logs, db)
+    ids = [r.songplay_id for r in spark.read.parquet(f"{db}/songplays").select("songplay_id").collect()]
+    assert len(ids) == len(set(ids)) == first + second.count()
+    for table in ("songs", "users"):  # staging now holds everything twice, and all of it is appended
+        rows = _sorted_rows(spark.read.parquet(f"{db}/{table}"))
+        assert set(rows) == set(before[table]) and len(rows) == (9 if table == "songs" else 2)
+
+
+def test_keyed_tables_are_stored_in_key_order(spark, scratch_dir):
+    rows = spark.createDataFrame([(s, i, f"t{s}") for s in range(40) for i in range(5)], "session_id bigint, item int, title string").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that this small table has several files
+    try:
+        write_keyed_table(rows, f"{scratch_dir}/t", ["session_id"], ["item"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [pq.read_table(f).to_pylist() for f in Path(f"{scratch_dir}/t").glob("part-*.parquet")]
+    keys = [[(r["session_id"], r["item"]) for r in f] for f in files]
+    assert all(k == sorted(k) for k in keys) and len(keys) > 1
+    ends = sorted((k[0], k[-1]) for k in keys)
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
