@@ -44,18 +44,33 @@ def learn_dictionaries(labelled: DataFrame, per_language: int = 400, sample_char
 
     The sample is bounded: ``sample_chars`` characters of each of ``per_language`` different texts,
     drawn in the order of a hash of the text. The hash also picks the place of the characters, so that
-    headers which many texts share do not fill the sample. Rows without language or text teach nothing.
+    headers which many texts share do not fill the sample. Rows without language or text teach nothing. The
+    texts are counted first, so that only about twice as many as needed are ranked.
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
-    sample = labelled.where("lang is not null and text is not null").select(
-        "lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"), draw.alias("draw")
-    ).distinct()
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    texts: dict[str, list[bytes]] = {}
-    for row in ranked.where(F.col("rank") <= per_language).orderBy("lang", "rank").collect():
-        texts.setdefault(row["lang"], []).append(letters(row["text"]))
-    return {lang: b" ".join(found) for lang, found in texts.items()}
+    known = labelled.where("lang is not null and text is not null")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n")).collect()  # one row for each language
+
+    def take(shares: dict[str, float]) -> dict[str, list[bytes]]:
+        """The first texts of each language, looked for among the given share of the hashes."""
+        limits = F.create_map(*(F.lit(x) for lang, share in shares.items() for x in (lang, int(share * 2**64) - 2**63 - 1)))
+        sample = known.where(draw <= limits[F.col("lang")]).select(
+            "lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"), draw.alias("draw")
+        )
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+        texts: dict[str, list[bytes]] = {}
+        for row in sample.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("lang", "rank").collect():
+            texts.setdefault(row["lang"], []).append(letters(row["text"]))
+        return texts
+
+    if not sizes:
+        return {}
+    shares = {lang: min(1.0, 2 * per_language / max(1, n)) for lang, n in sizes}
+    texts = take(shares)
+    if short := {lang: 1.0 for lang, share in shares.items() if share < 1 and len(texts.get(lang, [])) < per_language}:
+        texts |= take(short)
+    return {lang: b" ".join(found) for lang, found in sorted(texts.items())}
 
 
 class Classifier:
@@ -104,7 +119,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose language is told with at least ``min_margin``."""
+    """The rows of ``docs``, all columns unchanged, whose language is told with at least ``min_margin``.
+
+    Texts that are NULL or have no letter go.
+    """
     at = docs.columns.index("text")
 
     def make():

@@ -70,7 +70,7 @@ def test_each_occurrence_is_split_anew():
 def test_copies_are_split_by_their_place(spark, scratch_dir):
     import corpus_pipeline
 
-    docs = make_docs(spark, ["understandable internationalisation of words"]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    docs = make_docs(spark, ["understandable internationalisation of words"]).withColumn("place", F.lit("kept apart")).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(12))))
     found = []
     for files in (1, 3):
         docs.repartitionByRange(files, "n").write.parquet(f"{scratch_dir}/{files}")
@@ -172,6 +172,16 @@ def test_dictionaries_hold_each_text_once_and_more_than_headers(spark):
     assert sum(name(i) in found for i in range(60)) > 40
 
 
+def test_the_sample_is_the_same_however_it_is_found(spark):
+    rows = [(i, f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)} " * 9, "en" if i % 50 else "de", "", 1) for i in range(676)]
+    docs = spark.createDataFrame([*rows, *rows[:3] * 99], SCHEMA)
+    found = compression_language.learn_dictionaries(docs, per_language=30)
+    first = docs.select("lang", "text", F.xxhash64("text").alias("h")).distinct().orderBy("h").collect()
+    for lang in ("en", "de"):
+        texts = [compression_language.letters(r.text) for r in first if r.lang == lang][:30]
+        assert found[lang] == b" ".join(texts)
+
+
 def test_lattice_adds_up_all_segmentations():
     words = subword_lattice.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     lattice = subword_lattice.Lattice(words, words.scores[None])
