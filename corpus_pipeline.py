@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandstand.llm import compression_language, curriculum, merge_dropout, odd_sketch, quality_trees
 from bandstand.llm.common import number_rows, tokenizer_file
-from bandstand.session import work_dir
+from bandstand.session import WorkFolder
 from bandstand.sources.tables import read_table
 
 
@@ -39,7 +39,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The place in the training order tells copies apart, so that each is split in its own way.
     """
-    return merge_dropout.encode(number_rows(docs, "place"), tokenizer_file("piece_bpe_32k.model"), copy="place")
+    place = "place"
+    while place in docs.columns:
+        place += "_"
+    return merge_dropout.encode(number_rows(docs, place), tokenizer_file("piece_bpe_32k.model"), copy=place)
 
 
 STAGES = [
@@ -52,9 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and give the encoded corpus."""
-    folder, docs = work_dir(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents`` and give the encoded corpus.
+
+    A stage's input is deleted once its output is written; the last output stays.
+    """
+    work, docs = WorkFolder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{n}")
-        docs = spark.read.parquet(f"{folder}/{n}")
+        docs = work.stage(stage(spark, docs, sf_dir))
+        if n:
+            work.drop(n)
     return docs
