@@ -99,6 +99,13 @@ class WorkFolder:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def __exit__(self, *error) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def drop(self, table: int) -> None:
+        """Delete a staged table that is no longer needed, by its number from 1."""
+        self._delete(f"{self.path}/{int(table)}")
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __exit__(self, *error) -> None:
+        self._delete(self.path)
