@@ -9,7 +9,7 @@ from bandstand.functions.casts import (
     strict_int,
     whole_decimal,
 )
-from bandstand.functions.text import not_blank, split_item, strip_pattern
+from bandstand.functions.text import split_item, strip_pattern
 from bandstand.functions.time import (
     WEEKDAY_CONVENTIONS,
     calendar_parts,
@@ -30,7 +30,6 @@ __all__ = [
     "epoch_seconds",
     "lenient_double",
     "lenient_int",
-    "not_blank",
     "play_hash_key",
     "safe_ratio",
     "sas_date",

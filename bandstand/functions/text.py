@@ -16,11 +16,6 @@ def split_item(s: Column, sep: str, index: int) -> Column:
     return F.get(F.split(s, _literal_regex(sep)), index)
 
 
-def not_blank(s: Column) -> Column:
-    """True where the text is not NULL and not ''."""
-    return s.isNotNull() & (s != "")
-
-
 def _literal_regex(sep: str) -> str:
     import re
 

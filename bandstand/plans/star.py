@@ -1,7 +1,7 @@
 """The song-play star schema: songs, artists, users, time and the songplays fact.
 
 Four loads build the schema with different semantics; the builders below take options so one
-set of functions serves all of them (see ``PRESETS``):
+set of functions serves all of them (the README has a table of them):
 
 * ``upsert``  - first record per song/artist id, one row per user with the latest level,
   millisecond times with Monday = 0, a dense serial play key and at most one song match.
@@ -36,13 +36,6 @@ ARRIVAL_ORDER = ["ts", "sessionId", "itemInSession", "file_name", "line_no"]
 # Order of song records: the file listing order, then the line in the file.
 CATALOG_ORDER = ["file_name", "line_no"]
 
-PRESETS = {
-    "upsert": {"time_precision": "millis", "weekday": "monday0", "whole_seconds": False},
-    "staged": {"time_precision": "seconds", "weekday": "sunday0", "whole_seconds": True},
-    "lake": {"time_precision": "seconds", "weekday": "sunday1", "whole_seconds": False},
-    "refresh": {"time_precision": "seconds", "weekday": "sunday0", "whole_seconds": True},
-}
-
 
 def plays(events: DataFrame) -> DataFrame:
     """Song plays: events whose page is exactly 'NextSong'. Repeated deliveries stay."""
