@@ -62,14 +62,15 @@ def top_products(
     """Give ``query_id``, ``rank``, ``id`` and ``score`` of the k largest inner products of each query.
 
     Both tables have (id, vector) with whole ids. A row is no candidate of a query with its own id; ties go to
-    smaller ids. Unusable vectors take no part, and neither do those of another length than the query's.
+    smaller ids. Rows without an id and unusable vectors take no part, and neither do those of another length than
+    the query's.
     Queries are taken in blocks of about ``query_block``, each against all rows. A first look at
     ``sample`` rows gives every query a score that its list reaches for sure, so that tasks pass on little.
     """
     spark = vectors.sparkSession
     with WorkFolder(spark, "search") as work:
-        rows = work.stage(vectors.where(usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector")))
-        asked = work.stage(queries.where(usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector")))
+        rows = work.stage(vectors.where(F.col("id").isNotNull() & usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector")))
+        asked = work.stage(queries.where(F.col("id").isNotNull() & usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector")))
         blocks = -(-asked.count() // query_block)
         drawn = rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}

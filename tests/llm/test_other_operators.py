@@ -15,7 +15,7 @@ def test_top_products_by_force(spark):
     rng = np.random.default_rng(2)
     x = np.floor(8 * rng.standard_normal((300, 6)))
     x[40:80] = x[0]  # many ties
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1.0, math.nan] * 3), (902, [1.0, None] * 3), (903, [1.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1.0, math.nan] * 3), (902, [1.0, None] * 3), (903, [1.0]), (None, [1.0] * 6)]
     vectors = spark.createDataFrame(rows, "id bigint, vector array<double>")
     found = pivot_search.top_products(vectors, vectors.where("id % 7 = 0"), k=9, query_block=20, sample=50).collect()
     want = set()
