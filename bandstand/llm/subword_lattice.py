@@ -1,12 +1,11 @@
 """Language-model scores that add up every segmentation of a text into vocabulary pieces.
 
 The pieces and their first weights come from an existing vocabulary; the weights are then fitted to
-the corpus, apart for each language. A forward recursion in log space over all positions of a word sums
-over its segmentations, so that a text's probability does not hang on one way to split it. All words
-learned from are pieces of their own. A document is a mixture over the languages, and each of its words grows
-likelier with every time that the document has used it.
+the corpus, apart for each language. Every word learned from is an arc of its own in the lattice, beside
+its pieces. A forward recursion in log space over all positions of a word sums over its segmentations, so
+that a text's probability does not hang on one way to split it. A document is a mixture over the languages.
 
-Memory stays bounded at any corpus size: only words above a fixed share of their language's words are
+Memory grows with the number of languages only: words above a fixed share of their language's words are
 held by every task. Counts of all other words stay in a table and reach the documents by a join.
 """
 
@@ -22,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandstand.llm.common import Lookup, mix64, words
@@ -31,6 +30,7 @@ from bandstand.session import WorkFolder
 HELD_WORDS = 300_000  # words a task remembers between batches
 CODE_POINTS = 0x110000
 CELLS = 2_000_000  # positions worked on at a time
+KEPT_CELLS = 8_000_000  # word probabilities a task remembers, over all languages
 
 
 @dataclass
@@ -84,13 +84,17 @@ class Lattice:
             out.append(np.where(found == self.unknown, self.vocabulary.size, found) if k else found)
         return out
 
-    def forward(self, steps: list[np.ndarray]) -> np.ndarray:
-        """Log probability of what lies before each position, summed over all ways to get there."""
+    def forward(self, steps: list[np.ndarray], enter: float = 0.0, whole: np.ndarray | None = None) -> np.ndarray:
+        """Log probability of what lies before each position, summed over all ways to get there.
+
+        ``whole`` has the log weight of each row's arc from start to end, ``enter`` that of taking pieces instead.
+        """
         n = steps[0].shape[1]
         done = np.full((steps[0].shape[0], n + 1), -np.inf)
-        done[:, 0] = 0
+        done[:, 0] = enter
         for j in range(1, n + 1):
-            ways = np.stack([done[:, j - k] + steps[k - 1][:, j - k] for k in range(1, min(j, len(steps)) + 1)])
+            ways = [done[:, j - k] + steps[k - 1][:, j - k] for k in range(1, min(j, len(steps)) + 1)]
+            ways = np.stack(ways if whole is None or j < n else [*ways, whole])
             top = ways.max(0)
             done[:, j] = top + np.log(np.exp(ways - top).sum(0))
         return done
@@ -105,13 +109,16 @@ class Lattice:
             for part in np.split(own, range(max(1, CELLS // n // 16), len(own), max(1, CELLS // n // 16))):
                 yield part, points[starts[part][:, None] + np.arange(n)]
 
-    def log_probabilities(self, found: list[bytes]) -> np.ndarray:
-        """Natural logarithms, one row for each language."""
+    def log_probabilities(self, found: list[bytes], enter: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """Natural logarithms, one row for each language.
+
+        ``whole`` has the log weights of the words' own arcs, ``enter`` those of spelling a word in pieces.
+        """
         out = np.zeros((len(self.scores), len(found)))
         for own, points in self.blocks(found):
             arcs = self.arcs(points)
-            for row, scores in zip(out, self.scores):
-                row[own] = self.forward([scores[a] for a in arcs])[:, -1]
+            for row, scores, first, arc in zip(out, self.scores, enter, whole):
+                row[own] = self.forward([scores[a] for a in arcs], first, arc[own])[:, -1]
         return out
 
     def expected_counts(self, found: list[bytes], counts: np.ndarray, language: int = 0) -> np.ndarray:
@@ -162,14 +169,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 
+def by_language(by: pa.ListArray, languages: int) -> np.ndarray:
+    """Lists of (language number, count) as a table with a row for each language and a column for each list."""
+    out, sizes, values = np.zeros((languages, len(by))), by.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), by.flatten()
+    out[values.field(0).to_numpy(), np.repeat(np.arange(len(by)), sizes)] = values.field(1).to_numpy()
+    return out
+
+
 @dataclass
 class Model:
     """What every task needs to score texts. Rows of the arrays stand for languages."""
 
     vocabulary_path: str
     pieces: np.ndarray  # log weights
-    frequent: dict[bytes, int]  # column of ``counts``
-    counts: np.ndarray
+    frequent: dict[bytes, int]  # place in ``totals`` and ``by``
+    totals: np.ndarray
+    by: pa.ListArray  # (language number, count) where it is not zero
     words: np.ndarray  # words and ends learned from
     documents: np.ndarray
     spelled: np.ndarray  # share of words that is spelled out in pieces
@@ -208,12 +223,9 @@ def learn(docs: DataFrame, vocabulary_path: str, work: WorkFolder, frequent_shar
 
     number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")) - 1
     totals = work.stage(counted.groupBy("word").agg(F.sum("count").alias("count"), F.max(is_frequent).alias("frequent"), F.collect_list(F.struct(number.alias("lang"), "count")).alias("by")))
-    rows = totals.where("frequent").select("word", "by").collect()
-    counts = np.zeros((len(langs), len(rows)))
-    for column, row in enumerate(rows):
-        for lang, count in row["by"]:
-            counts[lang, column] = count
-    frequent = {bytes(r["word"]): i for i, r in enumerate(rows)}
+    held = totals.where("frequent").select("word", "count", "by").toArrow().combine_chunks()
+    frequent = {word: i for i, word in enumerate(held["word"].to_pylist())}
+    by = pa.concat_arrays(held["by"].chunks) if frequent else pa.array([], held["by"].type)
 
     # Pieces are fitted to the discount, which is what they have to spell.
     spelled = counted.select("lang", "word", F.least(F.lit(DISCOUNT), "count").alias("count"))
@@ -222,7 +234,7 @@ def learn(docs: DataFrame, vocabulary_path: str, work: WorkFolder, frequent_shar
         pieces = refit(spelled, langs, pieces, vocabulary_path)
     share = 1 - (learned - DISCOUNT * distinct + ends) / np.maximum(n, 1)
     tokens = totals.count() + bool(ends.sum())
-    return Model(vocabulary_path, pieces, frequent, counts, n, ends, share, tokens), totals.select("word", "count", "by")
+    return Model(vocabulary_path, pieces, frequent, held["count"].to_numpy(), by, n, ends, share, tokens), totals.select("word", "count", "by")
 
 
 def refit(spelled: DataFrame, langs: list[str], pieces: np.ndarray, vocabulary_path: str) -> np.ndarray:
@@ -255,59 +267,76 @@ class Scorer:
         self.model, self.own_words = model, own_words
         self.lattice = Lattice(load_vocabulary(model.vocabulary_path), model.pieces)
         self.size = np.maximum(model.words, 1)
+        self.enter = np.log(np.maximum(model.spelled, 1e-300))
         self.end = (model.documents + 0.5) / (self.size + 0.5)
         self.shares = np.log10((model.documents + 0.5) / (model.documents + 0.5).sum())
-        self.held, self.totals = list(model.frequent), model.counts.sum(0)
-        self.probabilities = np.full(model.counts.shape, np.nan)
+        self.held = list(model.frequent)
+        self.slots = np.full(len(self.held), -1)  # of held words in ``known``
+        self.known = np.zeros((len(self.size), 0))
 
-    def weigh(self, found: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Probabilities of words with these counts, one row for each language."""
-        spelled = np.exp(self.lattice.log_probabilities(found)) * self.model.spelled[:, None]
-        return np.maximum(spelled + np.maximum(counts - DISCOUNT, 0) / self.size[:, None], 1e-300)
+    def weigh(self, found: list[bytes], by: pa.ListArray) -> np.ndarray:
+        """log10 probabilities of words with the counts ``by``, one row for each language."""
+        with np.errstate(divide="ignore"):  # a word that a language lacks has no arc there
+            whole = np.log(np.maximum(by_language(by, len(self.size)) - DISCOUNT, 0) / self.size[:, None])
+        return self.lattice.log_probabilities(found, self.enter, whole) / np.log(10)
 
     def find(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Columns of the words of some texts, -1 for words not held; works out all new probabilities at once."""
+        """Places of the words of some texts, -1 for words not held; works out all new probabilities at once."""
         out = [np.fromiter(map(self.model.frequent.get, t, repeat(-1)), np.int64, len(t)) for t in texts]
         used = np.unique(np.concatenate(out))
-        new = used[used >= 0]
-        new = new[np.isnan(self.probabilities[0, new])]
-        self.probabilities[:, new] = self.weigh([self.held[i] for i in new.tolist()], self.model.counts[:, new])
+        used = used[used >= 0]
+        if self.known.size > KEPT_CELLS:
+            self.slots[:], self.known = -1, self.known[:, :0]
+        new = used[self.slots[used] < 0]
+        if len(new):
+            self.slots[new] = self.known.shape[1] + np.arange(len(new))
+            more = self.weigh([self.held[i] for i in new.tolist()], self.model.by.take(pa.array(new)))
+            self.known = np.concatenate([self.known, more], 1)
         return out
 
-    def score(self, found: list[bytes], columns: np.ndarray) -> tuple[np.ndarray, float, int, list[tuple[bytes, int]]]:
-        """log10 probability by language, base score and number of the held words and the end; the other words."""
-        at, own, n = columns[columns >= 0], self.own_words, len(found)
+    def score(self, found: list[bytes], places: np.ndarray) -> tuple[np.ndarray, float, int, list[tuple[bytes, int]]]:
+        """log10 probabilities, base score and number of the held words and the end; the other words.
+
+        The probabilities by language come first, then those that also weigh the text's own usage.
+        """
+        at, own, n = places[places >= 0], self.own_words, len(found)
         order, before, place = np.argsort(at, kind="stable"), np.zeros(len(at)), np.arange(len(at))
         starts = np.append(True, np.diff(at[order]) > 0)[: len(at)]
         before[order] = place - np.maximum.accumulate(np.where(starts, place, 0)) if len(at) else 0
-        by = np.log10(before + own * self.probabilities[:, at]).sum(1) - np.log10(np.arange(n) + own).sum()
-        by += self.shares + np.log10(self.end * own / (n + own))
+        words = self.known[:, self.slots[at]]
+        adapted = np.log10(before + own * 10**words).sum(1) - np.log10(np.arange(n) + own).sum() + np.log10(own / (n + own))
+        by = np.concatenate([words.sum(1), adapted]) + np.tile(self.shares + np.log10(self.end), 2)
         ends = int(self.model.documents.sum())
-        base = self.model.base(self.totals[at]).sum() + self.model.base(ends)
-        rare = Counter([found[i] for i in np.nonzero(columns < 0)[0].tolist()])
+        base = self.model.base(self.model.totals[at]).sum() + self.model.base(ends)
+        rare = Counter([found[i] for i in np.nonzero(places < 0)[0].tolist()])
         return by, float(base), len(at) + (ends > 0), list(rare.items())
 
     def score_counted(self, found: list[bytes], times: np.ndarray, by: pa.ListArray) -> np.ndarray:
-        """What words with the counts ``by`` add to the log10 probabilities of texts that use them so many ``times``."""
-        number = {w: i for i, w in enumerate(dict.fromkeys(found))}
-        at, counts = np.fromiter(map(number.__getitem__, found), np.int64, len(found)), np.zeros((len(self.size), len(number)))
-        sizes, values = by.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), by.flatten()
-        counts[values.field(0).to_numpy(), np.repeat(at, sizes)] = values.field(1).to_numpy()
-        weights = self.own_words * self.weigh(list(number), counts)[:, at]
-        out, own, before = np.zeros(weights.shape), np.arange(len(found)), 0
+        """What words with the counts ``by`` add to both log10 probabilities of texts that use them so many ``times``."""
+        number: dict[bytes, int] = {}
+        at = np.array([number.setdefault(w, len(number)) for w in found], np.int64)
+        words = self.weigh(list(number), by.take(pa.array(np.unique(at, return_index=True)[1])))[:, at]
+        adapted, own, before = np.zeros(words.shape), np.arange(len(found)), 0
         while len(own):
-            out[:, own] += np.log10(before + weights[:, own])
+            adapted[:, own] += np.log10(before + self.own_words * 10 ** words[:, own])
             before += 1
             own = own[times[own] > before]
-        return out
+        return np.concatenate([words * times, adapted])
+
+
+def mixture(by: Column) -> Column:
+    """log10 of the sum of probabilities given as log10."""
+    top = F.array_max(by)
+    return top + F.log10(F.aggregate(by, F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - top)))
 
 
 def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, key: str = "doc_id", own_words: float = 1000) -> DataFrame:
-    """Give ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every whole text.
+    """Give ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``adapted_score`` of every whole text.
 
-    Tokens are the words and one end. ``score`` is the model's log10 probability; ``base_score`` adds up
-    the log10 of smoothed token shares, to compare it with. ``own_words`` is how many words of a text
-    its own usage takes to weigh as much as the corpus. NULL text counts as empty. One row comes out for
+    Tokens are the words and one end. ``score`` is the log10 probability summed over the lattice; ``base_score``
+    adds up the log10 of smoothed token shares, to compare it with. In ``adapted_score`` a word also grows
+    likelier with every time that the text has used it: ``own_words`` is how many words of a text its own usage
+    takes to weigh as much as the corpus. NULL text counts as empty. One row comes out for
     each row of ``docs``; other columns are ignored.
     """
     slim, held = docs.select(key, "text"), docs.sparkSession.sparkContext.broadcast(model)
@@ -324,7 +353,7 @@ def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, ke
                 yield pa.RecordBatch.from_arrays(columns, [key, "row", "n_tokens", "n_known", "base_score", "by_lang", "rare"])
                 row += len(texts)
 
-    langs = [f"lang_{i}" for i in range(len(model.words))]
+    sums = [f"sum_{i}" for i in range(2 * len(model.words))]
 
     def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(held.value, own_words)
@@ -332,7 +361,7 @@ def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, ke
             rows, found, times, counts, by = batch.columns
             times, counts = times.to_numpy(), counts.fill_null(0).to_numpy()
             columns = [times * scorer.model.base(counts), np.where(counts > 0, times, 0), *scorer.score_counted(found.to_pylist(), times, by)]
-            yield pa.RecordBatch.from_arrays([rows, *map(pa.array, columns)], ["row", "more", "also", *langs])
+            yield pa.RecordBatch.from_arrays([rows, *map(pa.array, columns)], ["row", "more", "also", *sums])
 
     kind = slim.schema[0].dataType.simpleString()
     scored = f"`{key}` {kind}, row bigint, n_tokens bigint, n_known bigint, base_score double, by_lang array<double>, rare map<binary,bigint>"
@@ -340,16 +369,16 @@ def score(docs: DataFrame, model: Model, totals: DataFrame, work: WorkFolder, ke
     # A merge join sorts by word, so that a task works out the segmentations of a word about once.
     rare = scored.select("row", F.explode("rare").alias("word", "times")).join(totals.hint("merge"), "word", "left")
     rare = rare.select("row", "word", "times", "count", "by")
-    rare = rare.mapInArrow(run_rare, ", ".join(["row bigint, more double, also bigint", *(f"{x} double" for x in langs)]))
-    rare = rare.groupBy("row").agg(*(F.sum(x).alias(x) for x in ["more", "also", *langs]))
-    by = F.array(*[F.col("by_lang")[i] + F.coalesce(x, F.lit(0.0)) for i, x in enumerate(langs)])
-    found = scored.join(rare, "row", "left").withColumn("by", by).withColumn("top", F.array_max("by"))
-    likely = F.aggregate("by", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("top")))
+    rare = rare.mapInArrow(run_rare, ", ".join(["row bigint, more double, also bigint", *(f"{x} double" for x in sums)]))
+    rare = rare.groupBy("row").agg(*(F.sum(x).alias(x) for x in ["more", "also", *sums]))
+    by = F.array(*[F.col("by_lang")[i] + F.coalesce(x, F.lit(0.0)) for i, x in enumerate(sums)])
+    found = scored.join(rare, "row", "left").withColumn("by", by)
     return found.select(
         key,
         "n_tokens",
         (F.col("n_known") + F.coalesce("also", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        (F.col("top") + F.log10(likely)).alias("score"),
+        mixture(F.slice("by", 1, len(model.words))).alias("score"),
+        mixture(F.slice("by", len(model.words) + 1, len(model.words))).alias("adapted_score"),
     )

@@ -182,23 +182,53 @@ def test_the_sample_is_the_same_however_it_is_found(spark):
         assert found[lang] == b" ".join(texts)
 
 
-def test_lattice_adds_up_all_segmentations():
-    words = subword_lattice.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    lattice = subword_lattice.Lattice(words, words.scores[None])
+def spelled_by_force(lattice, word, language=0):
+    """Probability of a word's pieces, summed over its segmentations one by one."""
 
     def weight(text):
         hashes, points = np.zeros((1, 1), np.uint64), np.array([[ord(c) for c in text]])
         for k in range(points.shape[1]):
             hashes = subword_lattice.extend(hashes, points[:, k : k + 1])
-        at = int(words.lookup.find(hashes)[0, 0])
-        return 0.0 if at == lattice.unknown and len(text) > 1 else math.exp(lattice.scores[0, at])
+        at = int(lattice.vocabulary.lookup.find(hashes)[0, 0])
+        return 0.0 if at == lattice.unknown and len(text) > 1 else math.exp(lattice.scores[language, at])
 
     def by_force(text):
         return sum(weight(text[:k]) * by_force(text[k:]) for k in range(1, len(text) + 1)) if text else 1.0
 
-    found = ["the", "thtionea", "éa", "x͸y"]
-    for word, got in zip(found, lattice.log_probabilities([w.encode() for w in found])[0]):
-        assert got == pytest.approx(math.log(by_force(" " + word)))
+    return by_force(" " + word)
+
+
+def test_lattice_adds_up_all_segmentations():
+    words = subword_lattice.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    lattice = subword_lattice.Lattice(words, words.scores[None])
+    found, arcs = ["the", "thtionea", "éa", "x͸y"], [0.1, 0, 1e-9, 0]
+    with np.errstate(divide="ignore"):
+        got = lattice.log_probabilities([w.encode() for w in found], np.log([0.25]), np.log([arcs]))[0]
+    assert got == pytest.approx([math.log(0.25 * spelled_by_force(lattice, w) + arc) for w, arc in zip(found, arcs)])
+
+
+def test_score_is_the_probability_of_all_segmentations(spark):
+    texts = ["a b a", "on a hat", "a hat on", "éa a", "", None, "hat " * 30]
+    docs = make_docs(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 3, "x").otherwise("y"))
+    learned, counts = {"x": texts[:3], "y": texts[3:]}, {}
+    for lang, own in learned.items():
+        counts[lang] = Counter(w for t in own for w in (t or "").split())
+    for share in (1e-9, 1.0):  # words held by every task, or joined
+        with WorkFolder(spark, "test") as work:
+            model, totals = subword_lattice.learn(docs, tokenizer_file("piece_bpe_32k.model"), work, frequent_share=share)
+            new = make_docs(spark, [*texts, "hat xon a a"])
+            rows = subword_lattice.score(new, model, totals, work).orderBy("doc_id").collect()
+        lattice = subword_lattice.Lattice(subword_lattice.load_vocabulary(model.vocabulary_path), model.pieces)
+        for r, text in zip(rows, [*texts, "hat xon a a"], strict=True):
+            total = 0
+            for k, (lang, own) in enumerate(learned.items()):
+                n = counts[lang].total() + len(own)
+                spelled = sum(min(c, 0.75) for c in counts[lang].values()) / n
+                p = (len(own) + 0.5) / (len(texts) + 1) * (len(own) + 0.5) / (n + 0.5)
+                for w in (text or "").split():
+                    p *= max(counts[lang][w] - 0.75, 0) / n + spelled * spelled_by_force(lattice, w, k)
+                total += p
+            assert r.score == pytest.approx(math.log10(total))
 
 
 def test_likelihood_against_token_counts(spark, odd):
