@@ -87,7 +87,7 @@ def time_per_fact_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_plays(spark: SparkSession, tables_dir: str, user: int = 5) -> DataFrame:
     """One user's plays with the user's dimension row."""
     events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
-    return star.user_plays(star.songplays_first_match(events, songs), star.users_last_level(events), user)
+    return star.user_plays(star.songplays_first_match(events, songs, user=user), star.users_last_level(events), user)
 
 
 def plays_by_weekday(spark: SparkSession, tables_dir: str, below_user: int = 20) -> DataFrame:

@@ -228,17 +228,28 @@ def songplays_first_match(
     artists: DataFrame | None = None,
     start: int = 1,
     with_ids: bool = True,
+    user: int | None = None,
 ) -> DataFrame:
     """One row per play with a dense serial key in arrival order and at most one song match.
 
     ``songs`` and ``artists`` default to the first-record dimensions of ``song_files``.
     ``start`` is the first id (the largest id of an existing table plus one, to continue it).
     With ``with_ids=False`` the key is left NULL, for queries whose result does not use it.
+    ``user`` keeps only one user's plays, with the keys they have among all plays.
     """
     songs = songs if songs is not None else songs_first_per_id(song_files)
     artists = artists if artists is not None else artists_first_per_id(song_files)
     # Only the fact's columns, the match keys and the order travel through the numbering.
     p = plays(events).select(*FACT_SOURCE_COLUMNS, "song", "artist", "length", *ARRIVAL_ORDER)
+    if user is not None:
+        p = p.withColumn("_own", user_id() == user)
+        if with_ids:
+            # All plays are numbered, but only the user's carry more than their place in the order.
+            carried = [c for c in p.columns if c not in ("ts", "sessionId")]
+            row = F.when(F.col("_own"), F.struct("ts", "sessionId", *carried)).alias("_row")
+            p = serial_key(p.select(*ARRIVAL_ORDER, row), ARRIVAL_ORDER, "_id", start).select("_id", "_row.*")
+        mine = first_match_lookup(p.where("_own"), songs, artists)
+        return _fact_columns(mine, F.col("_id") if with_ids else F.lit(None).cast("bigint"), "millis")
     matched = first_match_lookup(p, songs, artists).drop("song", "artist", "length")
     if with_ids:
         keyed = serial_key(matched, ARRIVAL_ORDER, "_id", start)

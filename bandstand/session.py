@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits the plays of a hit song over several tasks in micro-batches too.
+    "spark.sql.adaptive.streaming.stateless.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     # Small shuffles are not merged into one task: a write split into thousands of folders
     # stays spread over the cores. Large shuffles are still sized by the 64MB advisory size.

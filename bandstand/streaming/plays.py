@@ -3,7 +3,8 @@
 * ``incremental_play_load`` appends refresh song-play rows for newly arrived log files. The
   file source records processed files in the checkpoint and the Parquet sink commits each
   micro-batch exactly once, so a stopped run resumes where it left off without losing or
-  repeating rows. The catalog join is stream-static and stateless.
+  repeating rows. The catalog join is stream-static and stateless, so adaptive execution
+  plans it per micro-batch and splits a hit song's plays over several tasks.
 * ``hourly_play_counts`` writes each micro-batch's own play count per (UTC hour, user) to a
   folder of its batch id, replacing any partial earlier attempt of that batch; reading adds
   the batches up. The stream keeps no state, and a late event counts in its own hour whenever

@@ -74,6 +74,32 @@ def test_incremental_stream_resumes_and_equals_batch(spark, scratch_dir):
     assert got == want and len(got) == 7
 
 
+def test_hit_song_in_a_stream_is_shared_by_several_tasks(spark, scratch_dir):
+    songs, logs, _ = _trees(scratch_dir)
+    for n in range(8):  # made-up plays, half of them of one song
+        recs = [_play(1772330000000 + i, n, i, "Tide" if i % 2 else f"Other {i}", "Ana", 200.1) for i in range(400)]
+        _write(f"{logs}/log_data/2026/03/2026-03-0{n + 1}-events-000.json", recs)
+    low = {  # a few kilobytes already count as skewed
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    catalog, out = read_json_tree(spark, songs, SONG_RECORD), f"{scratch_dir}/plays"
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        streaming.incremental_play_load(spark, logs, catalog, out, f"{scratch_dir}/ckpt").awaitTermination()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    hits = spark.read.parquet(out).where("song_id is not null")
+    by_task = [r["count"] for r in hits.groupBy("_metadata.file_name").count().collect()]
+    assert sum(by_task) == 2 * 8 * 200 and max(by_task) < sum(by_task) / 2  # each play matches two catalog rows
+
+
 def test_hourly_counts_stream_counts_late_events_once(spark, scratch_dir):
     _songs, logs, day2 = _trees(scratch_dir)
     sink, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
