@@ -119,6 +119,11 @@ def daily_visitors_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_visitors_present(clean_arrivals(spark, tables_dir))
 
 
+def visitor_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors, median stay and favourite state per year and country of residence."""
+    return A.visitor_origins(clean_arrivals(spark, tables_dir), code_label_table(spark, tables_dir))
+
+
 def entry_airport_visitors(spark: SparkSession, tables_dir: str, left_out_at: str | None = None) -> DataFrame:
     """Air visitors per airport of entry and year, compared with the population of the airport's city.
 

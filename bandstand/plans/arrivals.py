@@ -309,3 +309,21 @@ def entry_airport_visitors(
     )
     left_out = totals.join(ports, "entry_point", "left_anti").groupBy("entry_point").agg(F.sum("visitors").cast("bigint").alias("visitors"))
     return found, left_out
+
+
+def visitor_origins(arrivals: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Per year and country of residence: visitors, median stay in days and the state that drew most.
+
+    Stays without both dates, or that end before they begin, do not count for the median. Arrivals are first
+    counted per state and length of stay, so a country with most of them is few rows when it reaches one task.
+    """
+    country = ["year", "country_res"]
+    days = F.date_diff(F.to_date("date_depart"), F.to_date("date_arrival"))
+    stays = arrivals.select(*country, "us_state", F.when(days >= 0, days).alias("days"), "col_one")
+    stays = stays.groupBy(*country, "us_state", "days").agg(F.sum("col_one").alias("visitors"), F.count(F.lit(1)).alias("n"))
+    total = stays.groupBy(*country).agg(F.sum("visitors").alias("visitors"), F.percentile("days", F.lit(0.5), F.col("n")).alias("median_stay"))
+    states = stays.groupBy(*country, "us_state").agg(F.sum("visitors").alias("drawn"))
+    top = states.groupBy(*country).agg(F.min(F.struct(-F.col("drawn"), "us_state"))["us_state"].alias("top_state"))
+    names = code_labels.where(F.col("list_name") == "cntryl").groupBy("code").agg(F.min("label").alias("country_name"))
+    found = total.join(top, country).withColumn("code", F.col("country_res").cast("bigint").cast("string"))
+    return found.join(names, "code", "left").select(*country, "country_name", "visitors", "median_stay", "top_state")
