@@ -10,7 +10,9 @@ from bandstand.operators.sinks import read_quoted_csv, write_quoted_csv
 from bandstand.pipelines.staging import split_event_rejects, typed_events
 from bandstand.schemas import LOG_RECORD, SONG_RECORD
 from bandstand.sources.files import (
+    _numbered_lines,
     list_files,
+    pack_lines,
     read_csv_lines,
     read_json_by_name,
     read_json_by_paths,
@@ -46,6 +48,29 @@ def test_json_lines_keep_file_and_line_and_skip_other_files(spark, scratch_dir):
         "song_data/A/B/C/TR1.json", "song_data/A/TR2.json"]
 
 
+def test_packed_tree_reads_like_its_files(spark, scratch_dir):
+    root, packed = os.path.join(scratch_dir, "songs"), os.path.join(scratch_dir, "songs.packed")
+    a, b = json.dumps({"song_id": "S1", "title": "Tide ", "year": 0}), json.dumps({"song_id": "S2", "title": "Ün\\n\"q\"", "year": 5})
+    _write(f"{root}/song_data/A/TR1.json", f"{a}\n{b}\n")
+    _write(f"{root}/song_data/A/TR2.json", f"\n\n{b}\r\n{{broken\n")
+    _write(f"{root}/song_data/B/TR3.json", "\n" * 9_999 + f"{a}\n{b}\n" + "\n" * 15_000 + f"{a}\n")
+    _write(f"{root}/song_data/readme.txt", "not json\n")
+    lines = _numbered_lines(spark, root, "*")
+    pack_lines(lines.where("line != ''").unionByName(lines.where("line_no = 1 and line != ''")), packed)
+    reads = [
+        lambda r: read_json_lines(spark, r, SONG_RECORD),
+        lambda r: read_json_tree(spark, r, SONG_RECORD),
+        lambda r: read_json_by_name(spark, r, [("song_id", "string"), ("year", "int")]),
+        lambda r: read_json_by_paths(spark, r, [("id", "string")], ["$.song_id"]),
+        lambda r: list_files(spark, r, "*.json").select("file_name"),
+    ]
+    for read in reads:
+        plain, same = read(root), read(packed)
+        assert plain.columns == same.columns
+        assert sorted(map(repr, plain.collect())) == sorted(map(repr, same.collect()))
+    assert list_files(spark, packed, "*.json").count() == 3
+
+
 def test_user_id_as_number_text_and_empty(spark, scratch_dir):
     root = os.path.join(scratch_dir, "logs")
     recs = [{"userId": "7", "ts": 1}, {"userId": "", "ts": 2}, {"userId": "x7", "ts": 3}, {"userId": 7, "ts": 4},
