@@ -74,3 +74,11 @@ def test_text_that_is_no_number_stops_even_a_count(spark, field, text):
     typed = keyed.typed_extract(keyed.event_extract(spark.createDataFrame([row]), keep_order=True))
     with pytest.raises(Exception, match=rf"(?s){field} is not a number: '{text}' file_name day.csv line_no 7"):
         typed.count()
+
+
+def test_merge_moves_the_table_once(spark, scratch_dir):
+    store = KeyedStore(spark, f"{scratch_dir}/t", "k int, v string", ["k"])
+    store.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    merged = store._merged(spark.createDataFrame([(2, "c")], "k int, v string"), ["v"], [], list(range(16)))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.k, r.v) for r in merged.collect()) == [(1, "a"), (2, "c")]
