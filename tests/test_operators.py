@@ -136,3 +136,15 @@ def test_expected_value_checks_compare_null_safely(spark):
     ])
     got = {r.check: r.passed for r in res.collect()}
     assert got == {"null_v": False, "rows": True, "max_missing": True}
+
+
+def test_many_small_folders_are_shared_by_the_tasks(spark, scratch_dir):
+    from pathlib import Path
+
+    from bandstand.operators.sinks import write_small_folders
+
+    rows = spark.range(400).selectExpr("id", "id % 200 AS folder")
+    write_small_folders(rows, f"{scratch_dir}/t", ["folder"])
+    files = list(Path(f"{scratch_dir}/t").glob("folder=*/part-*"))
+    assert len({f.name.split("-")[1] for f in files}) > 4
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/t").collect()) == list(range(400))
