@@ -5,12 +5,13 @@ import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from bandstand.operators.sinks import write_keyed_table
-from bandstand.pipelines import star_loads
+from bandstand.pipelines import staging, star_loads
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD, SONG_RECORD
-from bandstand.sources.files import read_json_tree
+from bandstand.sources.files import _numbered_lines, pack_lines, read_json_tree
 from bandstand.streaming import plays as streaming
 
 
@@ -175,3 +176,51 @@ def test_keyed_tables_are_stored_in_key_order(spark, scratch_dir):
     assert all(k == sorted(k) for k in keys) and len(keys) > 1
     ends = sorted((k[0], k[-1]) for k in keys)
     assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+
+
+def _packed(spark, songs):
+    packed = f"{songs}.packed"
+    pack_lines(_numbered_lines(spark, songs, "*.json"), packed)
+    return packed
+
+
+def _upsert(spark, songs, logs, out):
+    return star_loads.star_upsert_load(spark, songs, logs, out)[0]
+
+
+def _not_empty(spark, songs, logs, out):
+    star_loads.star_upsert_load(spark, songs, logs, out)
+    return star_loads.tables_not_empty(spark, out)
+
+
+def _refresh(load):
+    return lambda spark, songs, logs, out: load(spark, songs, logs, "packed_" + os.path.basename(out).replace("-", "_"), out)
+
+
+def _bulk(spark, songs, logs, out):
+    staging.bulk_load(spark, songs, logs, [f"$.{name}" for name in LOG_RECORD.fieldNames()], out)
+    return spark.read.parquet(f"{out}/staging_songs")
+
+
+def _streamed(spark, songs, logs, out):
+    catalog, report = staging.stage_song_catalog(spark, songs, f"{out}/songs")
+    assert report.files_read == 2
+    streaming.incremental_play_load(spark, logs, catalog, f"{out}/plays", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/plays")
+
+
+PACKED_LOADS = {
+    "incremental_play_load": _streamed,
+}
+
+
+@pytest.mark.parametrize("load", PACKED_LOADS)
+def test_packed_catalog_loads_like_its_files(spark, scratch_dir, load):
+    songs, logs, _ = _trees(scratch_dir)
+    plain, packed = (
+        PACKED_LOADS[load](spark, root, logs, f"{scratch_dir}/{name}_{load}_{os.path.basename(scratch_dir)[-8:]}")
+        for name, root in (("plain", songs), ("packed", _packed(spark, songs)))
+    )
+    assert plain.columns == packed.columns
+    ids = ["songplay_id"] if load == "star_staged_load" else []  # its ids are open
+    assert sorted(map(repr, plain.drop(*ids).collect())) == sorted(map(repr, packed.drop(*ids).collect()))
