@@ -212,6 +212,7 @@ def _streamed(spark, songs, logs, out):
 PACKED_LOADS = {
     "incremental_play_load": _streamed,
     "refresh_key_audit": _refresh(star_loads.refresh_key_audit),
+    "staging_bulk_load": _bulk,
 }
 
 
