@@ -214,6 +214,7 @@ PACKED_LOADS = {
     "refresh_key_audit": _refresh(star_loads.refresh_key_audit),
     "staging_bulk_load": _bulk,
     "star_staged_load": star_loads.star_staged_load,
+    "star_upsert_load": _upsert,
 }
 
 
