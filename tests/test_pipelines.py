@@ -215,6 +215,7 @@ PACKED_LOADS = {
     "staging_bulk_load": _bulk,
     "star_staged_load": star_loads.star_staged_load,
     "star_upsert_load": _upsert,
+    "star_upsert_rerun": star_loads.star_upsert_rerun,
 }
 
 
