@@ -216,6 +216,7 @@ PACKED_LOADS = {
     "star_staged_load": star_loads.star_staged_load,
     "star_upsert_load": _upsert,
     "star_upsert_rerun": star_loads.star_upsert_rerun,
+    "tables_not_empty": _not_empty,
 }
 
 
