@@ -217,6 +217,7 @@ PACKED_LOADS = {
     "star_upsert_load": _upsert,
     "star_upsert_rerun": star_loads.star_upsert_rerun,
     "tables_not_empty": _not_empty,
+    "star_checked_refresh": _refresh(star_loads.star_checked_refresh),
 }
 
 
