@@ -270,6 +270,12 @@ def test_stored_tokens(spark, odd, scratch_dir):
         start += len(ids)
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = token_parquet.ChunkEncoder(tokenizer_file("word_bpe_49k.json"), end_id=1)
+    encoder.encode(["Stone, stone. stone", "stone! l'été. (stone)"])
+    assert [c for c in encoder.known if "stone" in c] == ["stone", "(stone)"]
+
+
 def test_separators_across_blocks(spark, scratch_dir):
     rng, want = random.Random(5), []
     os.makedirs(f"{scratch_dir}/flat")
