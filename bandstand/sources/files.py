@@ -39,6 +39,11 @@ def relative_name(file_path: Column, root: str) -> Column:
     return file_path.substr(start, F.lit(1 << 30))
 
 
+def _without_return(line: Column) -> Column:
+    """A line without the carriage return that ends it in some files; few lines need the slow replacement."""
+    return F.when(F.contains(line, F.lit("\r")), F.regexp_replace(line, "\r$", "")).otherwise(line)
+
+
 PACKED = ".packed"
 PACK_LINES = 10_000  # lines of a file that are kept in one row; a longer file takes several rows
 
@@ -78,7 +83,7 @@ def _packed_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
         "file_name", "first_line", F.posexplode(F.split("text", "\n", -1)).alias("_at", "line")
     )
     return lines.select(
-        "file_name", (F.col("first_line") + F.col("_at")).alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+        "file_name", (F.col("first_line") + F.col("_at")).alias("line_no"), _without_return(F.col("line")).alias("line")
     )
 
 
@@ -113,7 +118,7 @@ def _numbered_lines(spark: SparkSession, root: str, glob: str, base: str | None
     return lines.join(blocks, ["_path", "_block"]).select(
         relative_name(F.col("_path"), base or root).alias("file_name"),
         (F.col("_at") + F.col("_shift")).alias("line_no"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+        _without_return(F.col("value")).alias("line"),
     )
 
 
