@@ -149,7 +149,7 @@ def bulk_load(
     write_parquet(read_json_by_name(spark, song_root, SONG_STAGE_COLUMNS).drop("file_name", "line_no"), f"{s}/staging_songs")
 
     texts = [(c, "string") for c, _ in BULK_EVENT_COLUMNS]
-    typed, faults = [], [F.when(F.col("_record").isNull(), F.struct(F.lit("").alias("column"), F.lit(None).cast("string").alias("value")))]
+    typed, faults = [], [F.when(~F.col("_readable"), F.struct(F.lit("").alias("column"), F.lit(None).cast("string").alias("value")))]
     for name, kind in BULK_EVENT_COLUMNS:
         text = F.col(name)
         if kind == "string":
@@ -162,7 +162,7 @@ def bulk_load(
         typed.append(value.alias(name))
         faults.append(F.when(bad, F.struct(F.lit(name).alias("column"), text.alias("value"))))
     with WorkFolder(spark, "bulk-load") as work:
-        raw = read_json_by_paths(spark, log_root, [*texts, ("_record", "string")], [*paths, "$"])
+        raw = read_json_by_paths(spark, log_root, texts, paths, readable="_readable")
         checked = work.stage(raw.select("file_name", "line_no", *typed, F.array_compact(F.array(*faults)).alias("_faults")))
         refused = checked.select("file_name", "line_no", F.explode("_faults").alias("f")).select("file_name", "line_no", "f.*")
         write_parquet(refused, f"{s}/refused_events")

@@ -230,17 +230,25 @@ def read_json_by_name(
 
 
 def read_json_by_paths(
-    spark: SparkSession, root: str, columns: list[tuple[str, str]], paths: list[str], glob: str = "*.json"
+    spark: SparkSession,
+    root: str,
+    columns: list[tuple[str, str]],
+    paths: list[str],
+    glob: str = "*.json",
+    readable: str | None = None,
 ) -> DataFrame:
     """Bulk load where the nth JSONPath (for example ``$.artist`` or ``$.meta.id``) feeds the
     nth column, whatever the key names; values are cast to the column types.
 
-    Each line is parsed once, into a variant that all columns are taken from."""
+    Each line is parsed once, into a variant that all columns are taken from. ``readable`` names a further
+    column that tells whether the line is JSON, and not just ``null``."""
     if len(paths) != len(columns):
         raise ValueError(f"{len(paths)} JSONPaths for {len(columns)} columns")
     lines = _numbered_lines(spark, root, glob).where(F.trim(F.col("line")) != "")
     records = lines.select("file_name", "line_no", F.try_parse_json("line").alias("_record"))
     values = [F.try_variant_get("_record", p, "string").try_cast(t).alias(c) for (c, t), p in zip(columns, paths)]
+    if readable:
+        values.append((F.col("_record").isNotNull() & ~F.is_variant_null("_record")).alias(readable))
     return records.select("file_name", "line_no", *values)
 
 

@@ -118,6 +118,13 @@ def test_load_by_name_and_by_paths(spark, scratch_dir):
     assert sorted(((r.who, r.when) for r in got), key=repr) == sorted([("deep", 5), (None, 6)], key=repr)
 
 
+def test_load_by_paths_tells_readable_lines(spark, scratch_dir):
+    """A flag is enough to refuse a line; writing each record back as text for that doubled the time of a load."""
+    _write(f"{scratch_dir}/logs/1.json", '{"ts": 5}\nnot a record\nnull\n{}\n')  # made up for this test
+    got = read_json_by_paths(spark, f"{scratch_dir}/logs", [("ts", "bigint")], ["$.ts"], readable="ok").collect()
+    assert sorted((r.line_no, r.ts, r.ok) for r in got) == [(1, 5, True), (2, None, False), (3, None, False), (4, None, True)]
+
+
 def test_code_list_text_file(spark, scratch_dir):
     from bandstand.plans.codes import code_label_table
     from bandstand.sources.files import read_numbered_text
