@@ -75,11 +75,15 @@ def play_hash_key(session_id: Column, start_time: Column) -> Column:
 
     It repeats for plays of one session in one second; NULL if either input is NULL.
     """
-    # The text is assembled from calendar fields of the wall-clock time, so no session time
-    # zone is involved (a DST gap of the session zone cannot shift it).
-    text = F.format_string(
+    # A cast to text gives the wall-clock time, so no session time zone is involved (a DST gap of the
+    # session zone cannot shift it). Formatting the calendar fields costs far more than the hash, so it
+    # is left to years that the cast writes in another way.
+    year = F.year(start_time)
+    fields = F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
-        F.year(start_time), F.month(start_time), F.dayofmonth(start_time),
+        year, F.month(start_time), F.dayofmonth(start_time),
         F.hour(start_time), F.minute(start_time), F.second(start_time),
     )
+    plain = F.substring(start_time.cast("timestamp_ntz").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
+    text = F.when(year.between(1000, 9999), plain).otherwise(fields)
     return F.md5(F.concat(session_id.cast("string"), text))

@@ -81,6 +81,14 @@ def test_play_hash_key_is_md5_of_session_and_second(spark):
     assert got[1] is None
 
 
+def test_play_hash_key_of_any_year_and_of_part_of_a_second(spark):
+    df = spark.sql("""SELECT * FROM VALUES (timestamp_ntz'2026-03-01 01:02:03.456'), (timestamp_ntz'0987-01-02 03:04:05'),
+                      (timestamp_ntz'+12026-01-02 03:04:05') AS t(t)""")
+    got = [r[0] for r in df.select(play_hash_key(F.lit(7), F.col("t"))).collect()]
+    texts = ["2026-03-01 01:02:03", "0987-01-02 03:04:05", "12026-01-02 03:04:05"]
+    assert got == [hashlib.md5(f"7{t}".encode()).hexdigest() for t in texts]
+
+
 def test_text_helpers_and_ratio_and_age(spark):
     df = spark.createDataFrame([("US-CA-US-", "-162.3, 36.9", 10, 0, 2016.0, 1980.0), ("US-NY", "12", 3, 4, 2016.0, 2017.0)],
                                "r string, c string, a int, b int, y double, by double")
