@@ -5,9 +5,11 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from bandstand.jobs import keyed as jobs
 from bandstand.pipelines.keyed_store import KeyedStore
+from bandstand.pipelines.storage import read_or_empty
 from bandstand.plans import keyed
 from tests.conftest import data_root
 
@@ -36,6 +38,13 @@ def test_a_merge_rewrites_only_the_folders_of_its_keys(spark, scratch_dir):
     assert len(folders) == 8 and {n.split("/")[0] for n in kept} == folders - {f"key_bucket={k}" for k in folder_of(store, 7)}
 
 
+def test_a_table_that_does_not_exist_yet_is_empty_and_costs_no_task(spark, scratch_dir):
+    schema = StructType.fromDDL("k int, name string, t timestamp_ntz")
+    empty = read_or_empty(spark, f"{scratch_dir}/none", schema)
+    assert empty.schema == schema and empty.count() == 0
+    assert "ExistingRDD" not in empty._jdf.queryExecution().executedPlan().toString()
+
+
 def folder_of(store, k):
     return {r[0] for r in store.spark.createDataFrame([(k,)], "k int").select(store.bucket_of()).collect()}
 
