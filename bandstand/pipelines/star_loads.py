@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 from bandstand.operators import quality
 from bandstand.operators.sinks import tables_reset, write_parquet, write_small_folders
 from bandstand.pipelines.keyed_store import BUCKET, KeyedStore
-from bandstand.pipelines.staging import song_records, typed_events, typed_song_stage
+from bandstand.pipelines.staging import typed_events, typed_song_stage
 from bandstand.pipelines.storage import append_table, read_or_empty
 from bandstand.plans import star
 from bandstand.schemas import LOG_RECORD, SONG_RECORD, STAGED_EVENT_COLUMNS
 from bandstand.session import WorkFolder
-from bandstand.sources.files import read_json_lines, read_json_tree
+from bandstand.sources.files import read_json_tree, stage_json_lines
 
 log = logging.getLogger("bandstand")
 
@@ -58,8 +58,8 @@ def star_upsert_load(
     # feed several tables, later reads prune columns, and a lost executor costs a re-read of
     # staged blocks rather than a re-parse of the raw files.
     with WorkFolder(spark, "merge-input") as work:
-        records = work.stage(song_records(spark, song_root))
-        events = work.stage(read_json_lines(spark, log_root, LOG_RECORD).drop("_line"))
+        records = stage_json_lines(spark, song_root, SONG_RECORD, work.stage)
+        events = stage_json_lines(spark, log_root, LOG_RECORD, work.stage)
         return _merge_into_star(spark, records, events, w)
 
 

@@ -19,6 +19,7 @@ Opening a file costs far more than reading a record, so a tree of very many smal
 from __future__ import annotations
 
 import fnmatch
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -99,16 +100,24 @@ def _numbered_lines(spark: SparkSession, root: str, glob: str, base: str | None
     """
     if is_packed(root):
         return _packed_lines(spark, root, glob)
+    return _with_numbers(_placed_lines(spark, root, glob).checkpoint(), base or root).select("file_name", "line_no", "line")
+
+
+def _placed_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Lines of all files with their file, block and place among the rows of their task."""
     reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    lines = reader.text(root).select(
-        F.col("value"),
+    return reader.text(root).select(
+        _without_return(F.col("value")).alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_at"),
     )
-    lines = lines.checkpoint()
+
+
+def _with_numbers(lines: DataFrame, base: str) -> DataFrame:
+    """Stored rows of ``_placed_lines``, one for each line, with ``file_name`` and ``line_no`` in place of their places."""
     blocks = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
@@ -116,9 +125,9 @@ def _numbered_lines(spark: SparkSession, root: str, glob: str, base: str | None
     if blocks.count() <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
     return lines.join(blocks, ["_path", "_block"]).select(
-        relative_name(F.col("_path"), base or root).alias("file_name"),
+        relative_name(F.col("_path"), base).alias("file_name"),
         (F.col("_at") + F.col("_shift")).alias("line_no"),
-        _without_return(F.col("value")).alias("line"),
+        *(c for c in lines.columns if c not in ("_path", "_block", "_at")),
     )
 
 
@@ -151,6 +160,22 @@ def read_json_lines(
     return parsed.select("file_name", "line_no", *[F.col("_r")[f.name].alias(f.name) for f in schema.fields], "_line")
 
 
+def stage_json_lines(
+    spark: SparkSession, root: str, schema: StructType, stage: Callable[[DataFrame], DataFrame], glob: str = "*.json"
+) -> DataFrame:
+    """The records of ``read_json_lines``, without ``_line``, stored by ``stage``, which returns the stored table.
+
+    The text is read once and not kept: records are parsed and stored with their places, and numbered from those.
+    """
+    if is_packed(root):
+        return stage(read_json_lines(spark, root, schema, glob).drop("_line"))
+    parsed = _placed_lines(spark, root, glob).select(
+        "_path", "_block", "_at", (F.trim(F.col("line")) != "").alias("_filled"), F.from_json("line", schema).alias("_r")
+    )
+    stored = stage(parsed.select("_path", "_block", "_at", "_filled", *[F.col("_r")[f.name].alias(f.name) for f in schema.fields]))
+    return _with_numbers(stored, root).where("_filled").drop("_filled")
+
+
 def read_json_tree(spark: SparkSession, root: str, schema: StructType, glob: str = "*.json") -> DataFrame:
     """Splittable read of every JSON-lines file under ``root``, with ``file_name``."""
     if is_packed(root):

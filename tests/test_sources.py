@@ -18,6 +18,7 @@ from bandstand.sources.files import (
     read_json_by_paths,
     read_json_lines,
     read_json_tree,
+    stage_json_lines,
 )
 
 
@@ -48,6 +49,30 @@ def test_json_lines_keep_file_and_line_and_skip_other_files(spark, scratch_dir):
         "song_data/A/B/C/TR1.json", "song_data/A/TR2.json"]
 
 
+def test_records_are_parsed_and_stored_once_and_numbered_from_the_store(spark, scratch_dir):
+    root, packed = os.path.join(scratch_dir, "songs"), os.path.join(scratch_dir, "songs.packed")
+    a, b = json.dumps({"song_id": "S1", "title": "Tide ", "year": 0}), json.dumps({"song_id": "S2", "year": 5})
+    _write(f"{root}/song_data/A/TR1.json", f"\n{a}\n  \n{b}\r\n{{broken\n\r\n{a}\n")  # the broken line is made up for the test
+    _write(f"{root}/song_data/B/TR2.json", "".join(f"{a}\n\n" for _ in range(2_000)))
+    pack_lines(_numbered_lines(spark, root, "*.json"), packed)
+    want = sorted(map(repr, read_json_lines(spark, root, SONG_RECORD).drop("_line").collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")  # the large file is read in several blocks
+    try:
+        for tree in (root, packed):
+            stored = []
+
+            def stage(df):
+                stored.append(f"{scratch_dir}/stored-{os.path.basename(tree)}")
+                df.write.parquet(stored[-1])
+                return spark.read.parquet(stored[-1])
+
+            got = stage_json_lines(spark, tree, SONG_RECORD, stage)
+            assert sorted(map(repr, got.select("file_name", "line_no", *SONG_RECORD.fieldNames()).collect())) == want
+            assert len(stored) == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_packed_tree_reads_like_its_files(spark, scratch_dir):
     root, packed = os.path.join(scratch_dir, "songs"), os.path.join(scratch_dir, "songs.packed")
     a, b = json.dumps({"song_id": "S1", "title": "Tide ", "year": 0}), json.dumps({"song_id": "S2", "title": "Ün\\n\"q\"", "year": 5})
