@@ -221,6 +221,17 @@ PACKED_LOADS = {
 }
 
 
+def test_tables_are_the_same_only_with_equal_rows_equally_often(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "k int, v string")
+
+    a = table((1, "x"), (1, "x"), (2, None))
+    assert star_loads.same_rows(a, table((2, None), (1, "x"), (1, "x")))
+    assert not star_loads.same_rows(a, table((1, "x"), (2, None)))
+    assert not star_loads.same_rows(a, table((1, "x"), (1, "x"), (2, "")))
+    assert not star_loads.same_rows(table((1, "x")), table())
+
+
 @pytest.mark.parametrize("load", PACKED_LOADS)
 def test_packed_catalog_loads_like_its_files(spark, scratch_dir, load):
     songs, logs, _ = _trees(scratch_dir)
